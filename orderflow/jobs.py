@@ -169,7 +169,7 @@ def validate_from_logs(spark: SparkSession, data_dir: str, out_dir: str | None =
     write_table(logs.ingest_verdicts(verdict_raw).where(F.col("reject_reason").isNotNull()), f"{out}/verdict_rejects")
     quorums = sessions.verdict_quorums(logs.keyed_verdicts(verdict_raw))
     validated = write_table(validation.validate_orders(quorums, logs.accepted_orders(order_raw)), f"{out}/validated")
-    messages = sinks.encode_orders(validated).withColumn("session_start", validated["session_start"])
+    messages = sinks.encode_orders(validated, ("session_start",))
     append_new(messages, f"{out}/orders_log", ["src_partition", "src_offset", "session_start"])
     return validated.select("key", "session_start", "partition", "offset", "order_id", "state", "ts")
 
@@ -364,7 +364,7 @@ def settle_validated_orders(spark: SparkSession, data_dir: str, out_dir: str | N
     led = ledger.debit_ledger(validated, wallets, order=("ts", "partition", "offset", "session_start"))
     led = write_table(led.withColumn("state", F.lit(S.FINISHED)), f"{out}/ledger")
     write_table(ledger.closing_wallets(wallets, led), f"{out}/wallets")
-    messages = sinks.encode_orders(led).withColumn("session_start", led["session_start"])
+    messages = sinks.encode_orders(led, ("session_start",))
     append_new(messages, f"{out}/orders_log", ["src_partition", "src_offset", "session_start"])
     return led.select("key", "session_start", "partition", "offset", "state", "amount", "applied", "balance_after")
 
@@ -411,7 +411,7 @@ def run_order_replay(spark: SparkSession, input_dir: str, output_dir: str, failu
     r = pipeline.order_replay(accepted, products, wallets, failures=failures)
     write_table(sinks.encode_verdicts(r.verdicts), f"{out}/verdict_log")
     transitions = r.transitions.orderBy("partition", "offset", "stage")
-    write_table(sinks.encode_orders(transitions).withColumn("stage", transitions["stage"]), f"{out}/orders_log")
+    write_table(sinks.encode_orders(transitions, ("stage",)), f"{out}/orders_log")
     r.current = write_table(r.current, f"{out}/by_key")
     r.current_by_id = write_table(
         r.current_by_id.repartitionByRange("order_id").sortWithinPartitions("order_id"), f"{out}/by_id"

@@ -51,14 +51,19 @@ def verdict_document() -> Column:
     )
 
 
-def encode_orders(orders: DataFrame) -> DataFrame:
-    """Messages for decoded orders: key = order key, value = Order JSON."""
+def encode_orders(orders: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Messages for decoded orders: key = order key, value = Order JSON.
+
+    ``carry`` names extra columns kept beside the message (such as the
+    identity used to append a message only once).
+    """
     return orders.select(
         order_key().alias("key"),
         order_document().alias("value"),
         F.col("ts"),
         F.col("partition").alias("src_partition"),
         F.col("offset").alias("src_offset"),
+        *carry,
     )
 
 

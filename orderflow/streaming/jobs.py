@@ -1 +1,364 @@
-"""Streaming jobs (filled in below)."""
+"""Structured Streaming jobs of the order service.
+
+Each job reads the raw logs as file streams from their earliest record,
+keeps its progress in a checkpoint, and writes to sinks that are either
+append-only or replaced per micro-batch id, so a restart from the
+checkpoint neither loses nor repeats rows.  The ``(spark, data_dir)`` forms
+run a job to completion (available-now trigger) in a fresh folder under the
+shared folder and return what it wrote; pass ``out_dir`` to resume a run.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from orderflow import schemas as S
+from orderflow.operators import rules, tables
+from orderflow.operators.ledger import opening_balances
+from orderflow.operators.lookup import first_by_name
+from orderflow.session import read_table, run_dir
+from orderflow.sources import logs, sinks, views
+from orderflow.streaming import stateful
+from orderflow.streaming.sources import drain, log_stream, table_path, use_rocksdb_state
+
+LATENESS = "24 hours"
+
+
+def _start(spark: SparkSession, job: str, out_dir: str | None) -> str:
+    use_rocksdb_state(spark)
+    return (out_dir or run_dir(spark, job)).rstrip("/")
+
+
+def _run(stream: DataFrame, out: str, mode: str = "append") -> None:
+    q = (
+        stream.writeStream.format("parquet")
+        .outputMode(mode)
+        .option("path", f"{out}/data")
+        .option("checkpointLocation", f"{out}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    drain(q)
+
+
+def _run_batches(stream: DataFrame, out: str, handler) -> None:
+    q = (
+        stream.writeStream.foreachBatch(handler)
+        .option("checkpointLocation", f"{out}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    drain(q)
+
+
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Replace this micro-batch's folder: a replayed batch overwrites itself."""
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
+def _decoded_orders(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
+    """Decoded order records, one per (partition, offset) over the whole stream."""
+    raw = log_stream(spark, source, max_files)
+    return logs.decode_orders(raw).dropDuplicates(["partition", "offset"])
+
+
+# ---------------------------------------------------------------- push queries
+
+
+def push_query_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Every record of the declared orders view, appended once each."""
+    out = _start(spark, "push_query_orders", out_dir)
+    raw = log_stream(spark, table_path(data_dir, "order_log"), max_files).dropDuplicates(["partition", "offset"])
+    _run(views.declared_orders(raw), out)
+    return spark.read.parquet(f"{out}/data")
+
+
+def push_query_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Every record of the declared verdicts view, appended once each."""
+    out = _start(spark, "push_query_verdicts", out_dir)
+    raw = log_stream(spark, table_path(data_dir, "verdict_log"), max_files).dropDuplicates(["partition", "offset"])
+    _run(views.declared_verdicts(raw), out)
+    return spark.read.parquet(f"{out}/data")
+
+
+# ------------------------------------------------------------------ rules
+
+
+def rule_verdicts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Three verdicts per accepted CREATED record, judged against the static
+    catalog and wallets, appended to a verdict log."""
+    out = _start(spark, "rule_verdicts_stream", out_dir)
+    orders = _decoded_orders(spark, table_path(data_dir, "order_log"), max_files).where(F.col("reject_reason").isNull())
+    verdicts = rules.apply_rules(
+        orders.drop("reject_reason", "_record_key"),
+        read_table(spark, data_dir, "product_catalog"),
+        read_table(spark, data_dir, "wallet_balances"),
+    )
+    _run(verdicts.select(*verdicts.columns, sinks.verdict_document().alias("value")), out)
+    return spark.read.parquet(f"{out}/data").drop("verdict_id", "value")
+
+
+# ---------------------------------------------------------- current tables
+
+
+def current_orders_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Tables by key and by id, kept current per micro-batch.
+
+    Each micro-batch appends its latest record per key and per id to a
+    change log (replaced if the batch is replayed); the current tables are
+    the last change per key / id in log order, whatever the batching.
+    """
+    out = _start(spark, "current_orders_stream", out_dir)
+    raw = log_stream(spark, table_path(data_dir, "order_log"), max_files)
+    cols = ["partition", "offset", "ts", "order_id", "state"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        accepted = logs.decode_orders(batch).where(F.col("reject_reason").isNull())
+        _write_batch(tables.latest_by_key(accepted, cols), f"{out}/by_key_changes", batch_id)
+        _write_batch(tables.latest_by_id(accepted), f"{out}/by_id_changes", batch_id)
+
+    _run_batches(raw, out, handle)
+    return current_by_key(spark, out)
+
+
+def current_by_key(spark: SparkSession, out: str) -> DataFrame:
+    changes = spark.read.parquet(f"{out}/by_key_changes")
+    return tables.last_per(changes, "key", ["partition", "offset", "ts", "order_id", "state"])
+
+
+def current_by_id(spark: SparkSession, out: str) -> DataFrame:
+    changes = spark.read.parquet(f"{out}/by_id_changes")
+    return tables.last_per(changes, "order_id", ["key", "partition", "offset", "ts", "state"])
+
+
+# ------------------------------------------------------ sessions & quorums
+
+
+def _keyed_verdicts(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFrame:
+    raw = log_stream(spark, table_path(data_dir, "verdict_log"), max_files)
+    decoded = logs.decode_verdicts(raw).where(F.col("reject_reason").isNull() & F.col("key").isNotNull())
+    return decoded.withWatermark("ts", LATENESS).dropDuplicatesWithinWatermark(["partition", "offset"])
+
+
+def session_pass_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Passing verdicts per key and 5-minute session, accepting records up to
+    a day late; a session is appended once the watermark closes it."""
+    out = _start(spark, "session_pass_counts_stream", out_dir)
+    v = _keyed_verdicts(spark, data_dir, max_files)
+    counts = v.groupBy("key", F.session_window("ts", "5 minutes").alias("w")).agg(
+        F.min("ts").alias("session_start"),
+        F.max("ts").alias("session_end"),
+        F.count(F.lit(1)).alias("verdicts"),
+        F.count_if(F.col("pass")).alias("passes"),
+    )
+    _run(counts.drop("w"), out)
+    return spark.read.parquet(f"{out}/data")
+
+
+QUORUM_SCHEMA = "key string, session_start_us bigint, quorum_ts_us bigint, passes_at_quorum bigint"
+QUORUM_STATE = "times array<bigint>, passes array<boolean>, emitted array<bigint>"
+
+
+def _quorum_stream(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFrame:
+    v = _keyed_verdicts(spark, data_dir, max_files).select("key", "ts", F.unix_micros("ts").alias("ts_us"), "pass")
+    q = v.groupBy("key").applyInPandasWithState(
+        stateful.quorum_state, QUORUM_SCHEMA, QUORUM_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )
+    return q.select(
+        "key",
+        F.timestamp_micros("session_start_us").alias("session_start"),
+        F.timestamp_micros("quorum_ts_us").alias("quorum_ts"),
+        "passes_at_quorum",
+    )
+
+
+def verdict_quorums_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Each session quorum, emitted in the micro-batch where its third pass arrives."""
+    out = _start(spark, "verdict_quorums_stream", out_dir)
+    _run(_quorum_stream(spark, data_dir, max_files), out)
+    return spark.read.parquet(f"{out}/data")
+
+
+def validate_orders_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Quorums (written by the quorum stream) joined with the CREATED order
+    stream within five minutes; VALIDATED orders are appended."""
+    out = _start(spark, "validate_orders_stream", out_dir)
+    _run(_quorum_stream(spark, data_dir, max_files), f"{out}/quorums")
+    quorums = (
+        spark.readStream.schema(spark.read.parquet(f"{out}/quorums/data").schema)
+        .parquet(f"{out}/quorums/data")
+        .withWatermark("quorum_ts", LATENESS)
+        .select(F.col("key").alias("_qkey"), "session_start", "quorum_ts")
+    )
+    orders = (
+        _decoded_orders(spark, table_path(data_dir, "order_log"), max_files)
+        .where(F.col("reject_reason").isNull() & (F.col("state") == F.lit(S.CREATED)))
+        .withWatermark("ts", LATENESS)
+    )
+    band = F.expr("ts BETWEEN quorum_ts - INTERVAL 5 MINUTES AND quorum_ts + INTERVAL 5 MINUTES")
+    joined = orders.join(quorums, (orders["key"] == quorums["_qkey"]) & band, "inner")
+    validated = joined.select(
+        "key",
+        "session_start",
+        "partition",
+        "offset",
+        "order_id",
+        F.lit(S.VALIDATED).alias("state"),
+        F.greatest("ts", "quorum_ts").alias("ts"),
+    )
+    _run(validated, f"{out}/validated")
+    return spark.read.parquet(f"{out}/validated/data")
+
+
+# ------------------------------------------------------------- the ledger
+
+LEDGER_SCHEMA = "partition int, offset bigint, ts timestamp, user_name string, amount bigint, applied boolean, balance_after bigint"
+RESERVE_SCHEMA = "partition int, offset bigint, product_name string, quantity bigint, accepted boolean, remaining bigint"
+
+
+def wallet_debits_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Debits of VALIDATED records with each user's balance in checkpointed
+    state; writes the ledger and, after draining, the closing balances."""
+    out = _start(spark, "wallet_debits_stream", out_dir)
+    wallets = read_table(spark, data_dir, "wallet_balances")
+    validated = _decoded_orders(spark, table_path(data_dir, "order_log"), max_files).where(
+        F.col("reject_reason").isNull() & (F.col("state") == F.lit(S.VALIDATED))
+    )
+    opening = opening_balances(wallets).select("user_name", "opening")
+    rows = validated.join(opening, "user_name", "left").select(
+        "partition",
+        "offset",
+        "ts",
+        "user_name",
+        "product_price",
+        "quantity",
+        F.coalesce("opening", F.lit(S.OPENING_BALANCE).cast("bigint")).alias("opening"),
+    )
+    ledger = rows.groupBy("user_name").applyInPandasWithState(
+        stateful.debit_state, LEDGER_SCHEMA, "balance bigint", "append", GroupStateTimeout.NoTimeout
+    )
+    _run(ledger, out)
+    result = spark.read.parquet(f"{out}/data")
+    closing = tables.last_per(result.where("applied"), "user_name", ["balance_after"], order=("ts", "partition", "offset"))
+    closing.write.mode("overwrite").parquet(f"{out}/closing_balances")
+    return result.drop("ts")
+
+
+def reserve_stock_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Reservations of VALIDATED records with remaining stock per product in
+    checkpointed state."""
+    out = _start(spark, "reserve_stock_stream", out_dir)
+    stock = first_by_name(read_table(spark, data_dir, "product_catalog"), ["stock"]).select(
+        F.col("name").alias("product_name"), "stock"
+    )
+    validated = _decoded_orders(spark, table_path(data_dir, "order_log"), max_files).where(
+        F.col("reject_reason").isNull() & (F.col("state") == F.lit(S.VALIDATED))
+    )
+    rows = validated.join(stock, "product_name", "left").select(
+        "partition", "offset", "ts", "product_name", "quantity", "stock"
+    )
+    res = rows.groupBy("product_name").applyInPandasWithState(
+        stateful.reserve_state, RESERVE_SCHEMA, "remaining bigint", "append", GroupStateTimeout.NoTimeout
+    )
+    _run(res, out)
+    return spark.read.parquet(f"{out}/data")
+
+
+def order_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """The order service, continuously.
+
+    One query judges and settles CREATED records one user at a time, with
+    balances in checkpointed state, and per micro-batch writes the results,
+    the three verdicts of each record and the VALIDATED / FINISHED
+    transitions.  A second query over the same log keeps the current-table
+    change logs and the quarantine.  Every per-batch output is replaced if
+    its batch is replayed.
+    """
+    out = _start(spark, "order_stream", out_dir)
+    catalog = read_table(spark, data_dir, "product_catalog")
+    wallets = read_table(spark, data_dir, "wallet_balances")
+    source = table_path(data_dir, "order_log")
+    decoded = _decoded_orders(spark, source, max_files)
+    created = decoded.where(F.col("reject_reason").isNull() & (F.col("state") == F.lit(S.CREATED)))
+    judged = rules.with_balance(rules.with_stock(created, catalog), wallets).select(
+        "partition",
+        "offset",
+        "key",
+        "ts",
+        "order_id",
+        "user_name",
+        "product_price",
+        "quantity",
+        "balance",
+        rules.fraud_pass().alias("fraud_pass"),
+        rules.inventory_pass().alias("inventory_pass"),
+    )
+    results = judged.groupBy("user_name").applyInPandasWithState(
+        stateful.serial_state, stateful.SERIAL_SCHEMA, "balance bigint", "append", GroupStateTimeout.NoTimeout
+    )
+
+    def settle(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, f"{out}/results", batch_id)
+        verdicts = batch.select(
+            "partition",
+            "offset",
+            "key",
+            "ts",
+            "order_id",
+            F.inline(
+                F.array(
+                    F.struct(F.lit(0).alias("stage"), F.lit(S.FRAUD_RULE).alias("analysed_from"), F.col("fraud_pass").alias("pass")),
+                    F.struct(F.lit(1).alias("stage"), F.lit(S.INVENTORY_RULE).alias("analysed_from"), F.col("inventory_pass").alias("pass")),
+                    F.struct(F.lit(2).alias("stage"), F.lit(S.CREDIT_RULE).alias("analysed_from"), F.col("credit_pass").alias("pass")),
+                )
+            ),
+        ).withColumn("verdict_id", rules.verdict_id(F.col("stage")))
+        _write_batch(sinks.encode_verdicts(verdicts), f"{out}/verdict_log", batch_id)
+        done = batch.where("finished")
+        transitions = done.select(
+            "key", "partition", "offset", "ts", "order_id", F.inline(
+                F.array(
+                    F.struct(F.lit(1).alias("stage"), F.lit(S.VALIDATED).alias("state")),
+                    F.struct(F.lit(2).alias("stage"), F.lit(S.FINISHED).alias("state")),
+                )
+            )
+        )
+        _write_batch(transitions, f"{out}/transitions", batch_id)
+
+    _run_batches(results, f"{out}/settle", settle)
+
+    raw = log_stream(spark, source, max_files)
+
+    def track(batch: DataFrame, batch_id: int) -> None:
+        decoded_batch = logs.decode_orders(batch)
+        _write_batch(decoded_batch.where(F.col("reject_reason").isNotNull()), f"{out}/rejects", batch_id)
+        accepted = decoded_batch.where(F.col("reject_reason").isNull()).withColumn("stage", F.lit(0))
+        cols = ["partition", "offset", "stage", "ts", "order_id", "state"]
+        _write_batch(tables.last_per(accepted, "key", cols, ("partition", "offset", "stage")), f"{out}/by_key_changes", batch_id)
+
+    _run_batches(raw, f"{out}/track", track)
+    return spark.read.parquet(f"{out}/results").select(
+        "partition", "offset", "key", "user_name", "credit_pass", "finished", "balance_after"
+    )
+
+
+def order_stream_tables(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
+    """Current tables by key and by id of an order_stream output folder:
+    input records and transitions, last per key / id in log order."""
+    cols = ["partition", "offset", "stage", "ts", "order_id", "state"]
+    changes = spark.read.parquet(f"{out}/by_key_changes").select("key", *cols)
+    moves = spark.read.parquet(f"{out}/transitions").select("key", *cols)
+    log = changes.unionByName(moves)
+    order = ("partition", "offset", "stage")
+    return (
+        tables.last_per(log, "key", ["partition", "offset", "stage", "order_id", "state"], order),
+        tables.last_per(log, "order_id", ["key", "partition", "offset", "stage", "state"], order),
+    )
+
+
+def order_stream_closing_balances(spark: SparkSession, out: str) -> DataFrame:
+    """Each user's balance after the last record the stream settled."""
+    results = spark.read.parquet(f"{out}/results")
+    return tables.last_per(results, "user_name", ["balance_after"], order=("batch_id", "ts", "partition", "offset"))
