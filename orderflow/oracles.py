@@ -1,5 +1,7 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return."""
+"""Reference SQL of the jobs that have one, keyed by job name."""
+
+from orderflow import sql
 
 
 def all_oracles() -> dict[str, str]:
-    return {}
+    return {name: sql.query(name) for name in sql.names()}
