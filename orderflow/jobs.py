@@ -408,9 +408,11 @@ def run_order_replay(spark: SparkSession, input_dir: str, output_dir: str, failu
     ingested = write_table(logs.ingest_orders(raw), f"{out}/ingested")
     accepted, bad = logs.split_rejects(ingested)
     write_table(bad, f"{out}/rejects")
-    r = pipeline.order_replay(accepted, products, wallets, failures=failures)
+    r = pipeline.order_replay(
+        accepted, products, wallets, failures=failures, materialize=lambda df, name: write_table(df, f"{out}/_stage/{name}")
+    )
     write_table(sinks.encode_verdicts(r.verdicts), f"{out}/verdict_log")
-    transitions = r.transitions.orderBy("partition", "offset", "stage")
+    transitions = r.transitions.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset", "stage")
     write_table(sinks.encode_orders(transitions, ("stage",)), f"{out}/orders_log")
     r.current = write_table(r.current, f"{out}/by_key")
     r.current_by_id = write_table(

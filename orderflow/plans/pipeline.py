@@ -14,7 +14,7 @@ stage)`` with stage 0 input, 1 VALIDATED, 2 FINISHED, 3 FAILED.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
@@ -49,6 +49,10 @@ def _staged(df: DataFrame, stage: int, state: str | None = None) -> DataFrame:
     return df.select("key", "partition", "offset", F.lit(stage).alias("stage"), "ts", state_col.alias("state"), *cols)
 
 
+def _as_is(df: DataFrame, name: str) -> DataFrame:
+    return df
+
+
 def order_replay(
     accepted: DataFrame,
     catalog: DataFrame,
@@ -57,27 +61,30 @@ def order_replay(
     n: int = 3,
     gap: str = sessions.GAP,
     within_seconds: int = 300,
+    materialize: Callable[[DataFrame, str], DataFrame] = _as_is,
 ) -> Replay:
     """Replay accepted order records through rules, quorum, validation and settlement.
 
     Credit checks use opening balances only; every VALIDATED row (derived or
-    read from the log) is finished and debited.
+    read from the log) is finished and debited.  ``materialize(df, name)``
+    may write an intermediate result and return it read back, so that the
+    stages feeding several outputs are computed once.
     """
-    verdicts = rules.apply_rules(accepted, catalog, wallets)
+    verdicts = materialize(rules.apply_rules(accepted, catalog, wallets), "verdicts")
     quorums = sessions.verdict_quorums(verdicts, n=n, gap=gap)
-    validated = validation.validate_orders(quorums, accepted, within_seconds)
+    validated = materialize(validation.validate_orders(quorums, accepted, within_seconds), "validated")
     derived_validated = _staged(validated, STAGE_VALIDATED, S.VALIDATED)
     input_validated = _staged(accepted.where(F.col("state") == F.lit(S.VALIDATED)), STAGE_INPUT)
     to_finish = derived_validated.unionByName(input_validated)
     finished = to_finish.withColumn("stage", F.lit(STAGE_FINISHED)).withColumn("state", F.lit(S.FINISHED))
     debit = ledger.debit_ledger(to_finish, wallets)
     transitions = derived_validated.unionByName(finished)
-    log = _staged(accepted, STAGE_INPUT).unionByName(transitions)
     failed = None
     if failures:
         failed = _failures(verdicts, validated, accepted)
-        log = log.unionByName(failed)
         transitions = transitions.unionByName(failed)
+    transitions = materialize(transitions, "transitions")
+    log = _staged(accepted, STAGE_INPUT).unionByName(transitions)
     order = ("partition", "offset", "stage")
     current = tables.last_per(log, "key", ["partition", "offset", "stage", "order_id", "state"], order=order)
     current_by_id = tables.last_per(log, "order_id", ["key", "partition", "offset", "stage", "state"], order=order)
