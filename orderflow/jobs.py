@@ -321,15 +321,13 @@ def orders_by_user_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.orders_by_user_product(_requests(spark, data_dir), _current_full(_accepted(spark, data_dir)))
 
 
-def answer_api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    accepted = _accepted(spark, data_dir)
-    current = _current_full(accepted)
-    return lookups.answer_requests(
-        _requests(spark, data_dir),
-        tables.latest_by_id(accepted),
-        current,
-        current.select(*tables.PAYLOAD).distinct(),
-    )
+def answer_api_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay the request log against the current tables, written once."""
+    out = _out(spark, out_dir, "answer_api_requests")
+    accepted = write_table(_accepted(spark, data_dir), f"{out}/accepted")
+    current = write_table(_current_full(accepted), f"{out}/by_key")
+    by_id = write_table(tables.latest_by_id(accepted), f"{out}/by_id")
+    return lookups.answer_requests(_requests(spark, data_dir), by_id, current, current.select(*tables.PAYLOAD).distinct())
 
 
 # -------------------------------------------------------------- the ledger

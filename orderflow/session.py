@@ -72,4 +72,17 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    return spread(spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A large table is read in many splits and is returned as is.  A small file
+    with a single row group is one split, and the per-row decoding after it
+    would run in one task; such scans are redistributed round-robin first.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df

@@ -69,7 +69,11 @@ def order_kind(default_user_name: str = S.DEFAULT_USER_NAME) -> Obj:
 
 
 def distinct_records(raw: DataFrame) -> DataFrame:
-    """One row per record ``(partition, offset)``: whole repeated rows count once."""
+    """One row per record ``(partition, offset)``: whole repeated rows count once.
+
+    Filters on decoded columns belong after this step: the aggregate keeps the
+    optimizer from inlining the whole decoding into a pushed-down filter.
+    """
     return raw.dropDuplicates(["partition", "offset"])
 
 
@@ -153,8 +157,9 @@ def keyed_verdicts(raw: DataFrame) -> DataFrame:
     The copies are removed within the key's partitions, so that the
     per-key work downstream (sessions, counts) needs no second shuffle.
     """
-    decoded = decode_verdicts(raw).where(F.col("reject_reason").isNull() & F.col("key").isNotNull())
-    return decoded.repartition("key").dropDuplicates(["key", "partition", "offset"]).drop("reject_reason")
+    decoded = decode_verdicts(raw.where(F.col("key").isNotNull()))
+    deduped = decoded.repartition("key").dropDuplicates(["key", "partition", "offset"])
+    return deduped.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
 def split_rejects(ingested: DataFrame) -> tuple[DataFrame, DataFrame]:

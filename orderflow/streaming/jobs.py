@@ -115,9 +115,13 @@ def current_orders_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
     cols = ["partition", "offset", "ts", "order_id", "state"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        accepted = logs.decode_orders(batch).where(F.col("reject_reason").isNull())
-        _write_batch(tables.latest_by_key(accepted, cols), f"{out}/by_key_changes", batch_id)
-        _write_batch(tables.latest_by_id(accepted), f"{out}/by_id_changes", batch_id)
+        decoded = logs.distinct_records(logs.decode_orders(batch))
+        accepted = decoded.where(F.col("reject_reason").isNull()).persist()
+        try:
+            _write_batch(tables.latest_by_key(accepted, cols), f"{out}/by_key_changes", batch_id)
+            _write_batch(tables.latest_by_id(accepted), f"{out}/by_id_changes", batch_id)
+        finally:
+            accepted.unpersist()
 
     _run_batches(raw, out, handle)
     return current_by_key(spark, out)
@@ -138,8 +142,9 @@ def current_by_id(spark: SparkSession, out: str) -> DataFrame:
 
 def _keyed_verdicts(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFrame:
     raw = log_stream(spark, table_path(data_dir, "verdict_log"), max_files)
-    decoded = logs.decode_verdicts(raw).where(F.col("reject_reason").isNull() & F.col("key").isNotNull())
-    return decoded.withWatermark("ts", LATENESS).dropDuplicatesWithinWatermark(["partition", "offset"])
+    decoded = logs.decode_verdicts(raw.where(F.col("key").isNotNull()))
+    deduped = decoded.withWatermark("ts", LATENESS).dropDuplicatesWithinWatermark(["partition", "offset"])
+    return deduped.where(F.col("reject_reason").isNull())
 
 
 def session_pass_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -300,6 +305,13 @@ def order_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     )
 
     def settle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            _settle(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _settle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, f"{out}/results", batch_id)
         verdicts = batch.select(
             "partition",
@@ -332,11 +344,12 @@ def order_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     raw = log_stream(spark, source, max_files)
 
     def track(batch: DataFrame, batch_id: int) -> None:
-        decoded_batch = logs.decode_orders(batch)
+        decoded_batch = logs.distinct_records(logs.decode_orders(batch)).persist()
         _write_batch(decoded_batch.where(F.col("reject_reason").isNotNull()), f"{out}/rejects", batch_id)
         accepted = decoded_batch.where(F.col("reject_reason").isNull()).withColumn("stage", F.lit(0))
         cols = ["partition", "offset", "stage", "ts", "order_id", "state"]
         _write_batch(tables.last_per(accepted, "key", cols, ("partition", "offset", "stage")), f"{out}/by_key_changes", batch_id)
+        decoded_batch.unpersist()
 
     _run_batches(raw, f"{out}/track", track)
     return spark.read.parquet(f"{out}/results").select(
