@@ -74,7 +74,7 @@ def reserve_state(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -
             continue
         q = int(qty)
         after = remaining - q
-        ok = remaining >= q and INT64_MIN <= after <= INT64_MAX
+        ok = (q <= 0 or remaining >= q) and INT64_MIN <= after <= INT64_MAX
         if ok:
             remaining = after
         accepted.append(ok)

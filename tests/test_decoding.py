@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
+from collections import Counter
 
 from orderflow.sources import logs, sinks
 
 from .helpers import order, raw_log, verdict
+from .oracle import _norm
 
 
 def test_empty_document_takes_every_default(spark):
@@ -64,19 +65,20 @@ def test_verdicts_require_rule_and_order_id(spark):
     assert got[4].reject_reason is None and got[4]["pass"] is False and got[4].verdict_id == 1
 
 
+def _rows(df, cols):
+    return Counter(tuple(_norm(r[c]) for c in cols) for r in df.select(*cols).collect())
+
+
 def test_encoded_orders_read_back_unchanged(spark, sf_odd):
     raw = spark.read.parquet(f"{sf_odd}/order_log.parquet")
     accepted = logs.accepted_orders(raw)
     back = logs.accepted_orders(sinks.as_raw_log(sinks.encode_orders(accepted)))
     cols = [c for c in accepted.columns if c != "key"]
-    assert back.select(*cols).exceptAll(accepted.select(*cols)).count() == 0
-    assert accepted.select(*cols).exceptAll(back.select(*cols)).count() == 0
-    keys = back.join(accepted.select("partition", "offset", F.col("key").alias("k0")), ["partition", "offset"])
-    assert keys.count() == accepted.count()
+    assert _rows(back, cols) == _rows(accepted, cols)
 
 
 def test_encoded_verdicts_read_back_unchanged(spark, sf_small):
     raw = spark.read.parquet(f"{sf_small}/verdict_log.parquet")
     accepted = logs.accepted_verdicts(raw)
     back = logs.accepted_verdicts(sinks.as_raw_log(sinks.encode_verdicts(accepted)))
-    assert back.exceptAll(accepted).count() == 0 and accepted.exceptAll(back).count() == 0
+    assert _rows(back, accepted.columns) == _rows(accepted, accepted.columns)

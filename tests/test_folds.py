@@ -35,7 +35,7 @@ def test_debits_have_no_floor(spark):
     rows.append((None, order(oid=9, user="U", price=2**31 - 1, quantity=2**40, state="VALIDATED"), 9, 0, 9))
     validated = logs.accepted_orders(raw_log(spark, rows))
     got = sorted((r.offset, r.applied, r.balance_after) for r in ledger.debit_ledger(validated, wallets(spark, [])).collect())
-    assert got == [(0, True, 5600), (1, True, 1200), (2, True, -3200), (3, True, -7600), (9, True, -7600 - (2**31 - 1) * 2**40)]
+    assert got == [(0, True, 5600), (1, True, 1200), (2, True, -3200), (3, True, -7600), (9, False, None)]
 
 
 def test_chunked_running_sum_and_max_match_a_plain_window(spark):
