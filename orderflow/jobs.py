@@ -29,6 +29,15 @@ def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return (out_dir or work_dir(spark, job)).rstrip("/")
 
 
+def _write_ingested(ingested: DataFrame, out: str) -> DataFrame:
+    """Write an ingested log in one pass as two tables: ``status=accepted``
+    (the typed records) and ``status=rejected`` (the quarantine, with reasons).
+    Returns every record, read back."""
+    status = F.when(F.col("reject_reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
+    written = write_table(ingested.withColumn("status", status), f"{out}/ingested", partition_by=["status"])
+    return written.select(*ingested.columns)
+
+
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.accepted_orders(read_table(spark, data_dir, "order_log"))
 
@@ -44,22 +53,13 @@ def ingest_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Decode the orders log; write accepted orders and a quarantine table."""
     out = _out(spark, out_dir, "ingest_orders")
     ingested = logs.ingest_orders(read_table(spark, data_dir, "order_log"), default_user_name)
-    written = write_table(ingested, f"{out}/ingested")
-    ok, bad = logs.split_rejects(written)
-    write_table(ok, f"{out}/accepted")
-    write_table(bad, f"{out}/rejects")
-    return written
+    return _write_ingested(ingested, out)
 
 
 def ingest_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode the verdicts log; write accepted verdicts and a quarantine table."""
     out = _out(spark, out_dir, "ingest_verdicts")
-    ingested = logs.ingest_verdicts(read_table(spark, data_dir, "verdict_log"))
-    written = write_table(ingested, f"{out}/ingested")
-    ok, bad = logs.split_rejects(written)
-    write_table(ok, f"{out}/accepted")
-    write_table(bad, f"{out}/rejects")
-    return written
+    return _write_ingested(logs.ingest_verdicts(read_table(spark, data_dir, "verdict_log")), out)
 
 
 def order_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,22 +396,29 @@ def run_order_replay(spark: SparkSession, input_dir: str, output_dir: str, failu
     """The batch order service: read ``input_dir``, write every output under
     ``output_dir`` (replacing an earlier run) and return the written tables.
 
-    Outputs: rejects/ (quarantine), verdict_log/, orders_log/ (VALIDATED,
-    FINISHED and, with ``failures``, FAILED messages), by_key/, by_id/,
-    ledger/, wallets/ (closing balances).
+    Outputs: ingested/status=accepted and ingested/status=rejected (the
+    quarantine), verdict_log/, orders_log/ (VALIDATED, FINISHED and, with
+    ``failures``, FAILED messages, each with its JSON ``value``), by_key/,
+    by_id/, ledger/, wallets/ (closing balances).
     """
     out = output_dir.rstrip("/")
     raw = read_table(spark, input_dir, "order_log")
     products, wallets = _side(spark, input_dir)
-    ingested = write_table(logs.ingest_orders(raw), f"{out}/ingested")
-    accepted, bad = logs.split_rejects(ingested)
-    write_table(bad, f"{out}/rejects")
-    r = pipeline.order_replay(
-        accepted, products, wallets, failures=failures, materialize=lambda df, name: write_table(df, f"{out}/_stage/{name}")
-    )
-    write_table(sinks.encode_verdicts(r.verdicts), f"{out}/verdict_log")
-    transitions = r.transitions.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset", "stage")
-    write_table(sinks.encode_orders(transitions, ("stage",)), f"{out}/orders_log")
+    ingested = _write_ingested(logs.ingest_orders(raw), out)
+    accepted = ingested.where(F.col("reject_reason").isNull()).drop("reject_reason")
+
+    def materialize(df: DataFrame, name: str) -> DataFrame:
+        # The verdicts and the transitions are written once, as the verdict log
+        # and the output orders log: typed columns beside the JSON message.
+        if name == "verdicts":
+            return write_table(df.withColumn("value", sinks.verdict_document()), f"{out}/verdict_log").drop("value")
+        if name == "transitions":
+            ordered = df.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset", "stage")
+            logged = ordered.withColumn("value", sinks.order_document()).withColumn("message_key", order_key_expr())
+            return write_table(logged, f"{out}/orders_log").drop("value", "message_key")
+        return write_table(df, f"{out}/_stage/{name}")
+
+    r = pipeline.order_replay(accepted, products, wallets, failures=failures, materialize=materialize)
     r.current = write_table(r.current, f"{out}/by_key")
     r.current_by_id = write_table(
         r.current_by_id.repartitionByRange("order_id").sortWithinPartitions("order_id"), f"{out}/by_id"
@@ -433,9 +440,7 @@ def order_replay_with_failures(spark: SparkSession, data_dir: str, out_dir: str
 
 def submission_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     r = run_order_replay(spark, data_dir, _out(spark, out_dir, "submission_outcomes"))
-    accepted = spark.read.parquet(f"{_out(spark, out_dir, 'submission_outcomes')}/ingested").where(
-        F.col("reject_reason").isNull()
-    )
+    accepted = spark.read.parquet(f"{_out(spark, out_dir, 'submission_outcomes')}/ingested/status=accepted")
     return pipeline.submission_outcomes(accepted, r.current)
 
 

@@ -78,23 +78,28 @@ def late_records(raw: DataFrame, log: str, lateness_seconds: int = DAY_SECONDS,
 
 
 def quality_row(ingested: DataFrame, late: DataFrame, log: str, count_non_created: bool) -> DataFrame:
-    """records / accepted / rejected / null_keys / non_created of one ingested log,
-    plus the number of its late records."""
-    non_created = (
-        F.count_if(F.col("reject_reason").isNull() & ~(F.coalesce(F.col("state"), F.lit("")) == F.lit("CREATED")))
+    """records / accepted / rejected / null_keys / late / non_created of one
+    ingested log (with its raw key in ``_record_key``) and its late records,
+    summed in one aggregate over the union of both."""
+    ok = F.col("reject_reason").isNull()
+    flags = ingested.select(
+        F.lit(1).alias("r"),
+        ok.cast("int").alias("a"),
+        (~ok).cast("int").alias("j"),
+        F.col("_record_key").isNull().cast("int").alias("k"),
+        F.lit(0).alias("l"),
+        (ok & ~(F.coalesce(F.col("state"), F.lit("")) == F.lit("CREATED"))).cast("int").alias("n")
         if count_non_created
-        else F.lit(None).cast("bigint")
+        else F.lit(0).alias("n"),
     )
-    counts = ingested.agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
-        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
-        F.count_if(F.col("_record_key").isNull()).alias("null_keys"),
-        non_created.alias("non_created"),
-    )
-    late_n = late.groupBy(F.lit(log).alias("log")).agg(F.count(F.lit(1)).alias("late"))
-    return (
-        counts.withColumn("log", F.lit(log))
-        .join(late_n, "log", "left")
-        .select("log", "records", "accepted", "rejected", "null_keys", F.coalesce("late", F.lit(0)).alias("late"), "non_created")
+    late_flags = late.select(*[F.lit(0).alias(c) for c in "rajk"], F.lit(1).alias("l"), F.lit(0).alias("n"))
+    sums = flags.unionByName(late_flags).agg(*[F.sum(c).cast("bigint").alias(c) for c in "rajkln"])
+    return sums.select(
+        F.lit(log).alias("log"),
+        F.coalesce("r", F.lit(0)).alias("records"),
+        F.coalesce("a", F.lit(0)).alias("accepted"),
+        F.coalesce("j", F.lit(0)).alias("rejected"),
+        F.coalesce("k", F.lit(0)).alias("null_keys"),
+        F.coalesce("l", F.lit(0)).alias("late"),
+        (F.coalesce("n", F.lit(0)) if count_non_created else F.lit(None).cast("bigint")).alias("non_created"),
     )
