@@ -20,7 +20,7 @@ from orderflow.functions.keys import order_key as order_key_expr
 from orderflow.functions.keys import utc_day
 from orderflow.operators import audit, catalog, ledger, lookups, rules, sessions, tables, validation
 from orderflow.plans import pipeline, replays
-from orderflow.plans.outputs import append_new
+from orderflow.plans.outputs import append_new, read_if_exists
 from orderflow.session import read_table, run_dir, work_dir, write_table
 from orderflow.sources import entities, logs, sinks, views
 
@@ -112,7 +112,8 @@ def apply_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     products, wallets = _side(spark, data_dir)
     verdicts = rules.apply_rules(_accepted(spark, data_dir), products, wallets)
     written = write_table(verdicts, f"{out}/verdicts")
-    write_table(sinks.encode_verdicts(written), f"{out}/verdict_log")
+    messages = sinks.encode_verdicts(written, ("stage",))
+    append_new(messages, f"{out}/verdict_log", ["src_partition", "src_offset", "stage"])
     return written.drop("verdict_id")
 
 
@@ -491,11 +492,33 @@ def reprice_products(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return write_table(table, f"{out}/catalog")
 
 
-def apply_product_commands(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def apply_product_commands(spark: SparkSession, data_dir: str, out_dir: str | None = None, resume: bool = False) -> DataFrame:
+    """Replay the catalog command log; write the catalog, the rejects and the
+    progress (last applied seq, largest pos ever held).  With ``resume`` and
+    an earlier run in ``out_dir``, only the commands after the last applied
+    seq are applied, to the catalog that run wrote."""
     out = _out(spark, out_dir, "apply_product_commands")
-    table, rejects = replays.apply_product_commands(*_cat(spark, data_dir))
-    write_table(rejects, f"{out}/rejects")
-    return write_table(table, f"{out}/catalog")
+    initial, commands = _cat(spark, data_dir)
+    progress = read_if_exists(spark, f"{out}/progress") if resume else None
+    version, last_seq, max_pos = 0, None, None
+    if progress is not None:
+        last = progress.orderBy(F.col("version").desc()).first()
+        version, last_seq, max_pos = last["version"] + 1, last["last_seq"], last["max_pos"]
+        initial = spark.read.parquet(f"{out}/catalog/version={last['version']}")
+        commands = commands.where(F.col("seq") > F.lit(last_seq))
+    table, rejects = replays.apply_product_commands(initial, commands, max_pos=max_pos)
+    written = write_table(table, f"{out}/catalog/version={version}")
+    mode = "append" if progress is not None else "overwrite"
+    rejects.write.mode(mode).parquet(f"{out}/rejects")
+    new_last = commands.agg(F.max("seq")).first()[0]
+    adds = commands.where((F.col("op") == "add") & F.col("price").isNotNull() & F.col("quantity").isNotNull()).count()
+    base = max_pos if max_pos is not None else initial.agg(F.coalesce(F.max("pos"), F.lit(-1))).first()[0]
+    pos_ever = base + adds
+    spark.createDataFrame(
+        [(version, new_last if new_last is not None else (last_seq if last_seq is not None else -1), pos_ever)],
+        "version int, last_seq bigint, max_pos bigint",
+    ).write.mode(mode).parquet(f"{out}/progress")
+    return written
 
 
 def _users(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow import schemas as S
-from orderflow.operators.lookup import first_by_name
+from orderflow.operators.lookup import bounded_broadcast, first_by_name
 
 VERDICT_COLS = ["partition", "offset", "key", "ts"]
 
@@ -30,13 +30,15 @@ def created_orders(accepted: DataFrame) -> DataFrame:
 
 def with_stock(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``stock`` of the first catalog row named like the order's product."""
-    stock = first_by_name(catalog, ["stock"]).select(F.col("name").alias("_pname"), "stock")
+    stock = bounded_broadcast(first_by_name(catalog, ["stock"]).select(F.col("name").alias("_pname"), "stock"))
     return orders.join(stock, orders["product_name"] == stock["_pname"], "left").drop("_pname")
 
 
 def with_balance(orders: DataFrame, wallets: DataFrame) -> DataFrame:
     """Add ``balance``: the first wallet of the order's user, else the opening 10,000."""
-    bal = first_by_name(wallets, ["balance"]).select(F.col("name").alias("_uname"), F.col("balance").alias("_bal"))
+    bal = bounded_broadcast(
+        first_by_name(wallets, ["balance"]).select(F.col("name").alias("_uname"), F.col("balance").alias("_bal"))
+    )
     joined = orders.join(bal, orders["user_name"] == bal["_uname"], "left")
     return joined.withColumn("balance", F.coalesce(F.col("_bal"), F.lit(S.OPENING_BALANCE).cast("bigint"))).drop(
         "_uname", "_bal"

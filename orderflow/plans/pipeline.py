@@ -6,9 +6,9 @@
     -> VALIDATED rows (interval join) -> FINISHED rows and wallet debits
     -> current table per key
 
-The reference dataflow is cyclic (validated and finished orders are written
-back to the log it reads); here the transitions are derived and unioned with
-the input, each placed right after its source record: ``(partition, offset,
+A live service's dataflow is cyclic (validated and finished orders are
+written back to the log it reads); here the transitions are derived and
+unioned with the input, each placed right after its source record: ``(partition, offset,
 stage)`` with stage 0 input, 1 VALIDATED, 2 FINISHED, 3 FAILED.
 """
 

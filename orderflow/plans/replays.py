@@ -103,13 +103,16 @@ def _replay_rows(
     add_payload: dict[str, Column],
     valid_add: Column,
     remove_op: str,
+    max_pos: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Queue replay shared by the catalog and user tables.
 
     Returns (rows, events): rows with their queue index and removal seq,
-    events with queue columns for each command.
+    events with queue columns for each command.  ``max_pos`` is the largest
+    pos the table ever held, when it is more than its current maximum.
     """
-    max_pos = table.agg(F.coalesce(F.max("pos"), F.lit(-1))).scalar()
+    current = table.agg(F.coalesce(F.max("pos"), F.lit(-1))).scalar()
+    max_pos = current if max_pos is None else F.greatest(current, F.lit(max_pos))
     adds = dense_number(commands.where((F.col("op") == "add") & valid_add), "seq", "_add_no")
     add_rows = adds.select(
         F.lit(1).alias("_phase"),
@@ -163,16 +166,17 @@ def _with_ids(rows: DataFrame) -> DataFrame:
     ).drop("_new_id", "_ref")
 
 
-def apply_product_commands(catalog: DataFrame, commands: DataFrame) -> tuple[DataFrame, DataFrame]:
+def apply_product_commands(catalog: DataFrame, commands: DataFrame, max_pos: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Replay the catalog command log.  Returns (catalog, rejects)."""
     payload = ["price", "stock"]
     rows, events = _replay_rows(
-        catalog,
+        catalog.select("pos", "id", "name", "price", "stock"),
         commands,
         payload,
         {"price": F.col("price"), "stock": F.col("quantity")},
         F.col("price").isNotNull() & F.col("quantity").isNotNull(),
         "remove",
+        max_pos,
     )
     updates = events.where(F.col("op").isin("restock", "reprice"))
     needed = F.when(F.col("op") == "restock", F.col("_q")).otherwise(F.col("_p"))

@@ -71,8 +71,16 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table ``<data_dir>/<name>.parquet``."""
-    return spread(spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")))
+    """Read one input table ``<data_dir>/<name>.parquet``.
+
+    The message logs, whose rows are parsed one by one, are spread over the
+    cluster's cores when their files yield too few splits (see :func:`spread`).
+    """
+    df = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    return spread(df) if name in LOGS else df
+
+
+LOGS = ("order_log", "verdict_log")
 
 
 def spread(df: DataFrame) -> DataFrame:

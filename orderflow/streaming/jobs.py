@@ -348,7 +348,10 @@ def order_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         _write_batch(decoded_batch.where(F.col("reject_reason").isNotNull()), f"{out}/rejects", batch_id)
         accepted = decoded_batch.where(F.col("reject_reason").isNull()).withColumn("stage", F.lit(0))
         cols = ["partition", "offset", "stage", "ts", "order_id", "state"]
-        _write_batch(tables.last_per(accepted, "key", cols, ("partition", "offset", "stage")), f"{out}/by_key_changes", batch_id)
+        order = ("partition", "offset", "stage")
+        _write_batch(tables.last_per(accepted, "key", cols, order), f"{out}/by_key_changes", batch_id)
+        id_cols = ["key", "partition", "offset", "stage", "ts", "state"]
+        _write_batch(tables.last_per(accepted, "order_id", id_cols, order), f"{out}/by_id_changes", batch_id)
         decoded_batch.unpersist()
 
     _run_batches(raw, f"{out}/track", track)
@@ -360,14 +363,14 @@ def order_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 def order_stream_tables(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
     """Current tables by key and by id of an order_stream output folder:
     input records and transitions, last per key / id in log order."""
-    cols = ["partition", "offset", "stage", "ts", "order_id", "state"]
-    changes = spark.read.parquet(f"{out}/by_key_changes").select("key", *cols)
-    moves = spark.read.parquet(f"{out}/transitions").select("key", *cols)
-    log = changes.unionByName(moves)
+    cols = ["key", "partition", "offset", "stage", "ts", "order_id", "state"]
+    moves = spark.read.parquet(f"{out}/transitions").select(*cols)
+    by_key = spark.read.parquet(f"{out}/by_key_changes").select(*cols).unionByName(moves)
+    by_id = spark.read.parquet(f"{out}/by_id_changes").select(*cols).unionByName(moves)
     order = ("partition", "offset", "stage")
     return (
-        tables.last_per(log, "key", ["partition", "offset", "stage", "order_id", "state"], order),
-        tables.last_per(log, "order_id", ["key", "partition", "offset", "stage", "state"], order),
+        tables.last_per(by_key, "key", ["partition", "offset", "stage", "order_id", "state"], order),
+        tables.last_per(by_id, "order_id", ["key", "partition", "offset", "stage", "state"], order),
     )
 
 

@@ -115,3 +115,25 @@ def test_user_deletes_report_outcomes(spark):
     assert sorted((r.seq, r.deleted, r.removed_pos) for r in outcomes.collect()) == [(1, True, 0), (3, True, 1), (4, True, 3), (5, False, None)]
     kept, bulk = cat_ops.delete_users(users, cmds)
     assert sorted((r.seq, r.deleted) for r in bulk.collect()) == [(1, True), (3, True), (4, False), (5, False)]
+
+
+def test_catalog_replay_resumes_after_last_seq(spark, tmp_path, sf_small):
+    import shutil
+
+    from orderflow import jobs
+
+    data = tmp_path / "data"
+    data.mkdir()
+    shutil.copy(f"{sf_small}/product_catalog.parquet", data / "product_catalog.parquet")
+    commands = spark.read.parquet(f"{sf_small}/product_commands.parquet")
+    seqs = sorted(r.seq for r in commands.select("seq").collect())
+    cut = seqs[len(seqs) // 2]
+    out = str(tmp_path / "out")
+    commands.where(f"seq <= {cut}").write.parquet(str(data / "product_commands.parquet"))
+    jobs.apply_product_commands(spark, str(data), out_dir=out)
+    shutil.rmtree(data / "product_commands.parquet")
+    commands.write.parquet(str(data / "product_commands.parquet"))
+    resumed = jobs.apply_product_commands(spark, str(data), out_dir=out, resume=True)
+    full = jobs.apply_product_commands(spark, str(data), out_dir=str(tmp_path / "full"))
+    cols = ["pos", "id", "name", "price", "stock"]
+    assert sorted(tuple(r) for r in resumed.select(*cols).collect()) == sorted(tuple(r) for r in full.select(*cols).collect())
