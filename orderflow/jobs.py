@@ -12,6 +12,9 @@ shared folder (``spark.checkpoint.dir``), replacing their earlier output.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +28,17 @@ from orderflow.session import read_table, run_dir, work_dir, write_table
 from orderflow.sources import entities, logs, sinks, views
 
 
-def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
-    return (out_dir or work_dir(spark, job)).rstrip("/")
+OUTPUT_FORMAT = "v1"
+
+
+def _out(spark: SparkSession, out_dir: str | None, job: str, data_dir: str | None = None) -> str:
+    """The job's output folder: ``out_dir``, or a folder under the shared
+    folder named after the job and its input, so that runs over different
+    inputs never append to each other's logs."""
+    if out_dir:
+        return out_dir.rstrip("/")
+    tag = hashlib.sha1(os.path.abspath(data_dir or "").encode()).hexdigest()[:12]
+    return f"{work_dir(spark, job)}/{OUTPUT_FORMAT}-{tag}"
 
 
 def _write_ingested(ingested: DataFrame, out: str) -> DataFrame:
@@ -51,14 +63,14 @@ def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None, default_user_name: str = S.DEFAULT_USER_NAME) -> DataFrame:
     """Decode the orders log; write accepted orders and a quarantine table."""
-    out = _out(spark, out_dir, "ingest_orders")
+    out = _out(spark, out_dir, "ingest_orders", data_dir)
     ingested = logs.ingest_orders(read_table(spark, data_dir, "order_log"), default_user_name)
     return _write_ingested(ingested, out)
 
 
 def ingest_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode the verdicts log; write accepted verdicts and a quarantine table."""
-    out = _out(spark, out_dir, "ingest_verdicts")
+    out = _out(spark, out_dir, "ingest_verdicts", data_dir)
     return _write_ingested(logs.ingest_verdicts(read_table(spark, data_dir, "verdict_log")), out)
 
 
@@ -108,7 +120,7 @@ def credit_verdicts_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All three verdicts of every CREATED record; written to a verdict log."""
-    out = _out(spark, out_dir, "apply_rules")
+    out = _out(spark, out_dir, "apply_rules", data_dir)
     products, wallets = _side(spark, data_dir)
     verdicts = rules.apply_rules(_accepted(spark, data_dir), products, wallets)
     written = write_table(verdicts, f"{out}/verdicts")
@@ -164,7 +176,7 @@ def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_from_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The validation service: quarantine both logs, validate, and append the
     VALIDATED orders to the orders log, once per row even when rerun."""
-    out = _out(spark, out_dir, "validate_from_logs")
+    out = _out(spark, out_dir, "validate_from_logs", data_dir)
     order_raw, verdict_raw = read_table(spark, data_dir, "order_log"), read_table(spark, data_dir, "verdict_log")
     write_table(logs.ingest_orders(order_raw).where(F.col("reject_reason").isNotNull()), f"{out}/order_rejects")
     write_table(logs.ingest_verdicts(verdict_raw).where(F.col("reject_reason").isNotNull()), f"{out}/verdict_rejects")
@@ -194,14 +206,14 @@ def attach_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_by_key(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current table by key, written."""
-    out = _out(spark, out_dir, "latest_by_key")
+    out = _out(spark, out_dir, "latest_by_key", data_dir)
     return write_table(tables.latest_by_key(_accepted(spark, data_dir)), f"{out}/by_key")
 
 
 def latest_by_id(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current table by id, written range-partitioned and sorted by id so
     Parquet statistics skip row groups on id lookups."""
-    out = _out(spark, out_dir, "latest_by_id")
+    out = _out(spark, out_dir, "latest_by_id", data_dir)
     table = tables.latest_by_id(_accepted(spark, data_dir))
     return write_table(table.repartitionByRange("order_id").sortWithinPartitions("order_id"), f"{out}/by_id")
 
@@ -225,7 +237,7 @@ def terminal_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def rekey_by_id(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The accepted orders re-keyed by id; the written log is clustered by id
     and keeps each id's records in log order."""
-    out = _out(spark, out_dir, "rekey_by_id")
+    out = _out(spark, out_dir, "rekey_by_id", data_dir)
     rekeyed = tables.rekey_by_id(_accepted(spark, data_dir))
     ordered = rekeyed.repartition("id_key").sortWithinPartitions("id_key", "src_partition", "src_offset")
     written = write_table(ordered, f"{out}/orders_by_id")
@@ -234,7 +246,7 @@ def rekey_by_id(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def order_table_service(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine, then write the tables by key and by id; return both as lookup rows."""
-    out = _out(spark, out_dir, "order_table_service")
+    out = _out(spark, out_dir, "order_table_service", data_dir)
     ingested = logs.ingest_orders(read_table(spark, data_dir, "order_log"))
     written = write_table(ingested, f"{out}/ingested")
     ok, bad = logs.split_rejects(written)
@@ -251,7 +263,7 @@ def order_table_service(spark: SparkSession, data_dir: str, out_dir: str | None
 def compact_order_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build a snapshot from the older half of each partition, then upsert the
     newer records into it as a new snapshot version."""
-    out = _out(spark, out_dir, "compact_order_snapshot")
+    out = _out(spark, out_dir, "compact_order_snapshot", data_dir)
     accepted = _accepted(spark, data_dir)
     max_offset = accepted.groupBy("partition").agg(F.max("offset").alias("_max"))
     marked = accepted.join(max_offset, "partition")
@@ -267,13 +279,13 @@ def compact_order_snapshot(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def dedupe_order_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "dedupe_order_log")
+    out = _out(spark, out_dir, "dedupe_order_log", data_dir)
     written = write_table(audit.dedupe_log(read_table(spark, data_dir, "order_log")), f"{out}/log")
     return written.drop("value")
 
 
 def dedupe_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "dedupe_verdicts")
+    out = _out(spark, out_dir, "dedupe_verdicts", data_dir)
     written = write_table(audit.dedupe_log(read_table(spark, data_dir, "verdict_log")), f"{out}/log")
     return written.drop("value")
 
@@ -324,7 +336,7 @@ def orders_by_user_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_api_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the request log against the current tables, written once."""
-    out = _out(spark, out_dir, "answer_api_requests")
+    out = _out(spark, out_dir, "answer_api_requests", data_dir)
     accepted = write_table(_accepted(spark, data_dir), f"{out}/accepted")
     current = write_table(_current_full(accepted), f"{out}/by_key")
     by_id = write_table(tables.latest_by_id(accepted), f"{out}/by_id")
@@ -336,7 +348,7 @@ def answer_api_requests(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def debit_wallets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ledger of every exactly-VALIDATED record; closing balances written."""
-    out = _out(spark, out_dir, "debit_wallets")
+    out = _out(spark, out_dir, "debit_wallets", data_dir)
     wallets = read_table(spark, data_dir, "wallet_balances")
     validated = _accepted(spark, data_dir).where(logs.is_state(S.VALIDATED))
     led = write_table(ledger.debit_ledger(validated, wallets), f"{out}/ledger")
@@ -346,7 +358,7 @@ def debit_wallets(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def wallet_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Opening minus debited against the written closing balance, per user."""
-    out = _out(spark, out_dir, "wallet_reconciliation")
+    out = _out(spark, out_dir, "wallet_reconciliation", data_dir)
     debit_wallets(spark, data_dir, out)
     wallets = read_table(spark, data_dir, "wallet_balances")
     led = spark.read.parquet(f"{out}/ledger")
@@ -357,7 +369,7 @@ def wallet_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | Non
 def settle_validated_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Finish and debit every VALIDATED row of the validation service; append
     FINISHED records to the orders log once; write closing balances."""
-    out = _out(spark, out_dir, "settle_validated_orders")
+    out = _out(spark, out_dir, "settle_validated_orders", data_dir)
     wallets = read_table(spark, data_dir, "wallet_balances")
     validated = _validated(spark, data_dir)
     led = ledger.debit_ledger(validated, wallets, order=("ts", "partition", "offset", "session_start"))
@@ -370,7 +382,7 @@ def settle_validated_orders(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def reserve_stock(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ordered stock reservation per product; the updated stock is written."""
-    out = _out(spark, out_dir, "reserve_stock")
+    out = _out(spark, out_dir, "reserve_stock", data_dir)
     products = read_table(spark, data_dir, "product_catalog")
     validated = _accepted(spark, data_dir).where(logs.is_state(S.VALIDATED))
     res = write_table(ledger.reserve_stock(validated, products), f"{out}/reservations")
@@ -379,13 +391,13 @@ def reserve_stock(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def open_wallets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "open_wallets")
+    out = _out(spark, out_dir, "open_wallets", data_dir)
     table = ledger.open_wallets(read_table(spark, data_dir, "wallet_balances"), read_table(spark, data_dir, "user_profiles"))
     return write_table(table, f"{out}/wallets")
 
 
 def credit_wallets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "credit_wallets")
+    out = _out(spark, out_dir, "credit_wallets", data_dir)
     table = ledger.credit_wallets(read_table(spark, data_dir, "wallet_balances"), read_table(spark, data_dir, "wallet_credits"))
     return write_table(table, f"{out}/wallets")
 
@@ -430,24 +442,24 @@ def run_order_replay(spark: SparkSession, input_dir: str, output_dir: str, failu
 
 
 def order_replay_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    r = run_order_replay(spark, data_dir, _out(spark, out_dir, "order_replay_batch"))
+    r = run_order_replay(spark, data_dir, _out(spark, out_dir, "order_replay_batch", data_dir))
     return r.current.select("key", "partition", "offset", "stage", "order_id", "state")
 
 
 def order_replay_with_failures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    r = run_order_replay(spark, data_dir, _out(spark, out_dir, "order_replay_with_failures"), failures=True)
+    r = run_order_replay(spark, data_dir, _out(spark, out_dir, "order_replay_with_failures", data_dir), failures=True)
     return r.current.select("key", "order_id", "state")
 
 
 def submission_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    r = run_order_replay(spark, data_dir, _out(spark, out_dir, "submission_outcomes"))
-    accepted = spark.read.parquet(f"{_out(spark, out_dir, 'submission_outcomes')}/ingested/status=accepted")
+    r = run_order_replay(spark, data_dir, _out(spark, out_dir, "submission_outcomes", data_dir))
+    accepted = spark.read.parquet(f"{_out(spark, out_dir, 'submission_outcomes', data_dir)}/ingested/status=accepted")
     return pipeline.submission_outcomes(accepted, r.current)
 
 
 def order_replay_serial(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Serial settlement per user; writes verdicts, transitions and closing balances."""
-    out = _out(spark, out_dir, "order_replay_serial")
+    out = _out(spark, out_dir, "order_replay_serial", data_dir)
     products, wallets = _side(spark, data_dir)
     accepted = _accepted(spark, data_dir)
     result = write_table(pipeline.order_replay_serial(accepted, products, wallets), f"{out}/results")
@@ -469,24 +481,24 @@ def _cat(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def add_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "add_products")
+    out = _out(spark, out_dir, "add_products", data_dir)
     return write_table(catalog.add_products(*_cat(spark, data_dir)), f"{out}/catalog")
 
 
 def restock_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "restock_products")
+    out = _out(spark, out_dir, "restock_products", data_dir)
     table, rejects = catalog.restock_products(*_cat(spark, data_dir))
     write_table(rejects, f"{out}/rejects")
     return write_table(table, f"{out}/catalog")
 
 
 def remove_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "remove_products")
+    out = _out(spark, out_dir, "remove_products", data_dir)
     return write_table(catalog.remove_products(*_cat(spark, data_dir)), f"{out}/catalog")
 
 
 def reprice_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "reprice_products")
+    out = _out(spark, out_dir, "reprice_products", data_dir)
     table, rejects = catalog.reprice_products(*_cat(spark, data_dir))
     write_table(rejects, f"{out}/rejects")
     return write_table(table, f"{out}/catalog")
@@ -497,7 +509,7 @@ def apply_product_commands(spark: SparkSession, data_dir: str, out_dir: str | No
     progress (last applied seq, largest pos ever held).  With ``resume`` and
     an earlier run in ``out_dir``, only the commands after the last applied
     seq are applied, to the catalog that run wrote."""
-    out = _out(spark, out_dir, "apply_product_commands")
+    out = _out(spark, out_dir, "apply_product_commands", data_dir)
     initial, commands = _cat(spark, data_dir)
     progress = read_if_exists(spark, f"{out}/progress") if resume else None
     version, last_seq, max_pos = 0, None, None
@@ -526,19 +538,19 @@ def _users(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def add_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "add_users")
+    out = _out(spark, out_dir, "add_users", data_dir)
     return write_table(catalog.add_users(*_users(spark, data_dir)), f"{out}/users")
 
 
 def delete_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "delete_users")
+    out = _out(spark, out_dir, "delete_users", data_dir)
     table, outcomes = catalog.delete_users(*_users(spark, data_dir))
     write_table(table, f"{out}/users")
     return write_table(outcomes, f"{out}/outcomes")
 
 
 def apply_user_commands(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "apply_user_commands")
+    out = _out(spark, out_dir, "apply_user_commands", data_dir)
     table, outcomes = replays.apply_user_commands(*_users(spark, data_dir))
     write_table(outcomes, f"{out}/outcomes")
     return write_table(table, f"{out}/users")
@@ -549,26 +561,26 @@ def _contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_contract_holders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "open_contract_holders")
+    out = _out(spark, out_dir, "open_contract_holders", data_dir)
     return write_table(catalog.open_contract_holders(_contracts(spark, data_dir)), f"{out}/holders")
 
 
 def add_contracts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "add_contracts")
+    out = _out(spark, out_dir, "add_contracts", data_dir)
     table, rejects = catalog.add_contracts(_contracts(spark, data_dir))
     write_table(rejects, f"{out}/rejects")
     return write_table(table, f"{out}/contracts")
 
 
 def cancel_contracts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "cancel_contracts")
+    out = _out(spark, out_dir, "cancel_contracts", data_dir)
     table, rejects = catalog.cancel_contracts(_contracts(spark, data_dir))
     write_table(rejects, f"{out}/rejects")
     return write_table(table, f"{out}/contracts")
 
 
 def replay_contract_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "replay_contract_events")
+    out = _out(spark, out_dir, "replay_contract_events", data_dir)
     holders, table, rejects = replays.replay_contract_events(_contracts(spark, data_dir))
     write_table(holders, f"{out}/holders")
     write_table(rejects, f"{out}/rejects")
@@ -576,7 +588,7 @@ def replay_contract_events(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def has_contract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "has_contract")
+    out = _out(spark, out_dir, "has_contract", data_dir)
     answers, rejects = catalog.has_contract(_contracts(spark, data_dir))
     write_table(rejects, f"{out}/rejects")
     return answers

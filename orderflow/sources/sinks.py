@@ -67,7 +67,7 @@ def encode_orders(orders: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def encode_verdicts(verdicts: DataFrame) -> DataFrame:
+def encode_verdicts(verdicts: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Messages for decoded verdicts under their record key."""
     return verdicts.select(
         "key",
@@ -75,6 +75,7 @@ def encode_verdicts(verdicts: DataFrame) -> DataFrame:
         "ts",
         F.col("partition").alias("src_partition"),
         F.col("offset").alias("src_offset"),
+        *carry,
     )
 
 
