@@ -23,9 +23,11 @@ def query(name: str) -> str:
     ctes = [f"{s} AS (\n{text(s)}\n)" for s in SHARED if s in body and name != s]
     if not ctes:
         return body
-    if body.lstrip().upper().startswith("WITH"):
-        body = body.lstrip()[4:]
-        return "WITH " + ",\n".join(ctes) + ",\n" + body
+    head = body.lstrip()
+    if head.upper().startswith("WITH RECURSIVE"):
+        return "WITH RECURSIVE " + ",\n".join(ctes) + ",\n" + head[len("WITH RECURSIVE") :]
+    if head.upper().startswith("WITH"):
+        return "WITH " + ",\n".join(ctes) + ",\n" + head[4:]
     return "WITH " + ",\n".join(ctes) + "\n" + body
 
 
