@@ -77,20 +77,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     cluster's cores when their files yield too few splits (see :func:`spread`).
     """
     df = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
-    return spread(df) if name in LOGS else df
+    return spread(df, "partition", "offset") if name in LOGS else df
 
 
 LOGS = ("order_log", "verdict_log")
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, *cluster_by: str) -> DataFrame:
     """Spread a scan that yields fewer splits than the cluster has cores.
 
     A large table is read in many splits and is returned as is.  A small file
     with a single row group is one split, and the per-row decoding after it
-    would run in one task; such scans are redistributed round-robin first.
+    would run in one task; such scans are redistributed first, hashed on
+    ``cluster_by`` (a log's record identity) so that removing repeated
+    records afterwards needs no second shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *cluster_by) if cluster_by else df.repartition(cores)
     return df
