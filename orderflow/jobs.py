@@ -337,7 +337,8 @@ def orders_by_user_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_api_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the request log against the current tables, written once."""
     out = _out(spark, out_dir, "answer_api_requests", data_dir)
-    accepted = write_table(_accepted(spark, data_dir), f"{out}/accepted")
+    narrow = _accepted(spark, data_dir).select("key", "partition", "offset", "ts", *tables.PAYLOAD)
+    accepted = write_table(narrow, f"{out}/accepted")
     current = write_table(_current_full(accepted), f"{out}/by_key")
     by_id = write_table(tables.latest_by_id(accepted), f"{out}/by_id")
     return lookups.answer_requests(_requests(spark, data_dir), by_id, current, current.select(*tables.PAYLOAD).distinct())
@@ -461,7 +462,8 @@ def order_replay_serial(spark: SparkSession, data_dir: str, out_dir: str | None
     """Serial settlement per user; writes verdicts, transitions and closing balances."""
     out = _out(spark, out_dir, "order_replay_serial", data_dir)
     products, wallets = _side(spark, data_dir)
-    accepted = write_table(_accepted(spark, data_dir), f"{out}/accepted")
+    narrow = _accepted(spark, data_dir).select("key", "partition", "offset", "ts", *tables.PAYLOAD)
+    accepted = write_table(narrow, f"{out}/accepted")
     result = write_table(pipeline.order_replay_serial(accepted, products, wallets), f"{out}/results")
     write_table(sinks.encode_verdicts(rules.apply_rules(accepted, products, wallets)), f"{out}/verdict_log")
     done = accepted.join(result.where("finished").select("partition", "offset"), ["partition", "offset"], "left_semi")
