@@ -38,16 +38,23 @@ def running(
 
     ``chunk`` must be non-decreasing along ``order`` within a group.  With
     ``inclusive=False`` the current row is left out (null before the first row).
+
+    The rows are shuffled once, by (group, chunk).  One window over that
+    shuffle gives each row its running value within the chunk and the chunk's
+    total; the totals, one row per chunk, are accumulated per group and
+    joined back.  Both branches read the same shuffle output.
     """
     agg = _AGG[op]
     keyed = df.withColumn("_chunk", chunk)
-    per_chunk = keyed.groupBy(*group, "_chunk").agg(agg(value).alias("_chunk_total"))
-    w_chunks = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_chunk.select(*group, "_chunk", agg("_chunk_total").over(w_chunks).alias("_before"))
-    joined = keyed.join(before, [*group, "_chunk"], "inner")
+    w_chunk = Window.partitionBy(*group, "_chunk")
     end = 0 if inclusive else -1
-    w_rows = Window.partitionBy(*group, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    within = agg(value).over(w_rows)
+    w_rows = w_chunk.orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    windowed = keyed.withColumn("_within", agg(value).over(w_rows)).withColumn("_chunk_total", agg(value).over(w_chunk))
+    totals = windowed.groupBy(*group, "_chunk").agg(F.first("_chunk_total").alias("_chunk_total"))
+    w_chunks = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(*group, "_chunk", agg("_chunk_total").over(w_chunks).alias("_before"))
+    joined = windowed.join(before, [*group, "_chunk"], "inner")
+    within = F.col("_within")
     if op == "sum":
         total = F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(within, F.lit(0))
         if not inclusive:
@@ -58,7 +65,7 @@ def running(
             F.col("_before"),
             within,
         )
-    return joined.withColumn(out, total).drop("_chunk", "_before")
+    return joined.withColumn(out, total).drop("_chunk", "_before", "_within", "_chunk_total")
 
 
 def dense_number(

@@ -346,12 +346,17 @@ def answer_api_requests(spark: SparkSession, data_dir: str, out_dir: str | None
 
 # -------------------------------------------------------------- the ledger
 
+DEBIT_INPUT = ["partition", "offset", "ts", "user_name", "product_price", "quantity"]
+
 
 def debit_wallets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ledger of every exactly-VALIDATED record; closing balances written."""
     out = _out(spark, out_dir, "debit_wallets", data_dir)
     wallets = read_table(spark, data_dir, "wallet_balances")
+    # The ledger reads its input twice (rows and per-chunk totals), so the
+    # decoded records it needs are written once first.
     validated = _accepted(spark, data_dir).where(logs.is_state(S.VALIDATED))
+    validated = write_table(validated.select(*DEBIT_INPUT), f"{out}/validated")
     led = write_table(ledger.debit_ledger(validated, wallets), f"{out}/ledger")
     write_table(ledger.closing_wallets(wallets, led), f"{out}/wallets")
     return led.select("partition", "offset", "user_name", "amount", "applied", "balance_after")
@@ -372,7 +377,7 @@ def settle_validated_orders(spark: SparkSession, data_dir: str, out_dir: str | N
     FINISHED records to the orders log once; write closing balances."""
     out = _out(spark, out_dir, "settle_validated_orders", data_dir)
     wallets = read_table(spark, data_dir, "wallet_balances")
-    validated = _validated(spark, data_dir)
+    validated = write_table(_validated(spark, data_dir), f"{out}/validated")
     led = ledger.debit_ledger(validated, wallets, order=("ts", "partition", "offset", "session_start"))
     led = write_table(led.withColumn("state", F.lit(S.FINISHED)), f"{out}/ledger")
     write_table(ledger.closing_wallets(wallets, led), f"{out}/wallets")
