@@ -18,6 +18,7 @@ from orderflow import schemas as S
 from orderflow.operators import rules, tables
 from orderflow.operators.ledger import opening_balances
 from orderflow.operators.lookup import first_by_name
+from orderflow.plans.outputs import read_if_exists
 from orderflow.session import read_table, run_dir
 from orderflow.sources import logs, sinks, views
 from orderflow.streaming import stateful
@@ -127,14 +128,54 @@ def current_orders_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
     return current_by_key(spark, out)
 
 
+BY_KEY = ("key", ["partition", "offset", "ts", "order_id", "state"])
+BY_ID = ("order_id", ["key", "partition", "offset", "ts", "state"])
+
+
+def _snapshot_and_changes(spark: SparkSession, out: str, table: str) -> tuple[DataFrame | None, DataFrame]:
+    """The newest compacted snapshot of a change log and the changes after it."""
+    changes = spark.read.parquet(f"{out}/{table}_changes")
+    snapshots = read_if_exists(spark, f"{out}/{table}_snapshot")
+    if snapshots is None:
+        return None, changes
+    upto = snapshots.agg(F.max("upto_batch")).first()[0]
+    snapshot = snapshots.where(F.col("upto_batch") == F.lit(upto)).drop("upto_batch")
+    return snapshot, changes.where(F.col("batch_id") > F.lit(upto))
+
+
+def _current(spark: SparkSession, out: str, table: str, spec: tuple[str, list[str]]) -> DataFrame:
+    by, cols = spec
+    snapshot, changes = _snapshot_and_changes(spark, out, table)
+    rows = changes.select(by, *cols)
+    if snapshot is not None:
+        rows = snapshot.select(by, *cols).unionByName(rows)
+    return tables.last_per(rows, by, cols)
+
+
 def current_by_key(spark: SparkSession, out: str) -> DataFrame:
-    changes = spark.read.parquet(f"{out}/by_key_changes")
-    return tables.last_per(changes, "key", ["partition", "offset", "ts", "order_id", "state"])
+    """The current table by key of a current_orders_stream output folder."""
+    return _current(spark, out, "by_key", BY_KEY)
 
 
 def current_by_id(spark: SparkSession, out: str) -> DataFrame:
-    changes = spark.read.parquet(f"{out}/by_id_changes")
-    return tables.last_per(changes, "order_id", ["key", "partition", "offset", "ts", "state"])
+    """The current table by id of a current_orders_stream output folder."""
+    return _current(spark, out, "by_id", BY_ID)
+
+
+def compact_current_tables(spark: SparkSession, out: str) -> None:
+    """Fold the change logs of a current_orders_stream folder into new
+    snapshots, so that reads merge the snapshot with later changes only.
+
+    Each snapshot is a new ``upto_batch=N`` folder, written completely before
+    readers pick it up; nothing is deleted.
+    """
+    for table, spec in (("by_key", BY_KEY), ("by_id", BY_ID)):
+        changes = spark.read.parquet(f"{out}/{table}_changes")
+        upto = changes.agg(F.max("batch_id")).first()[0]
+        if upto is None:
+            continue
+        merged = _current(spark, out, table, spec)
+        merged.write.mode("overwrite").parquet(f"{out}/{table}_snapshot/upto_batch={upto}")
 
 
 # ------------------------------------------------------ sessions & quorums

@@ -91,3 +91,15 @@ def test_rule_verdicts_and_push_query_equal_batch(spark, split_dir):
     pushed = streaming.push_query_orders(spark, split_dir, out_dir=tempfile.mkdtemp(prefix="orderflow-out-"), max_files=1)
     view = jobs.declared_order_view(spark, split_dir)
     assert _rows(pushed, view.columns) == _rows(view, view.columns)
+
+
+def test_compacted_tables_equal_the_change_logs(spark, split_dir):
+    out = tempfile.mkdtemp(prefix="orderflow-out-")
+    before = streaming.current_orders_stream(spark, split_dir, out_dir=out, max_files=1)
+    want_key = _rows(before, before.columns)
+    want_id = _rows(streaming.current_by_id(spark, out), ["order_id", "key", "partition", "offset", "state"])
+    streaming.compact_current_tables(spark, out)
+    assert _rows(streaming.current_by_key(spark, out), before.columns) == want_key
+    assert _rows(streaming.current_by_id(spark, out), ["order_id", "key", "partition", "offset", "state"]) == want_id
+    want = jobs.latest_by_id(spark, split_dir, out_dir=tempfile.mkdtemp(prefix="orderflow-out-"))
+    assert want_id == _rows(want, ["order_id", "key", "partition", "offset", "state"])
