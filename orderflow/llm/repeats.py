@@ -15,6 +15,11 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from .words import distinct, mixed
+
+#: Bits that stand for each repeated cell.
+PROBES = 4
+
 _WIDE = np.uint64(32)
 _LOW = np.uint64(2**32 - 1)
 
@@ -26,16 +31,23 @@ class RepeatFilter:
         self.bitmap, self.segments, self.slots = bitmap, segments, slots
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
-        place = segment_of(keys, self.segments).astype(np.int64) * self.slots + slot_of(keys, self.slots)
-        return (self.bitmap[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+        base = segment_of(keys, self.segments).astype(np.int64) * self.slots
+        maybe = np.arange(len(keys))
+        for probe in range(PROBES):
+            place = base[maybe] + slot_of(keys[maybe], self.slots, probe)
+            maybe = maybe[(self.bitmap[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1]
+        out = np.zeros(len(keys), dtype=bool)
+        out[maybe] = True
+        return out
 
 
 def segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
     return ((keys >> _WIDE) * np.uint64(segments)) >> _WIDE
 
 
-def slot_of(keys: np.ndarray, slots: int) -> np.ndarray:
-    return (((keys & _LOW) * np.uint64(slots)) >> _WIDE).astype(np.int64)
+def slot_of(keys: np.ndarray, slots: int, probe: int) -> np.ndarray:
+    """One of the bits that stand for a cell, which is the lower half of a key."""
+    return (((mixed(keys & _LOW, probe) >> _WIDE) * np.uint64(slots)) >> _WIDE).astype(np.int64)
 
 
 def repeat_filter(rows: DataFrame, keys_of: Callable[..., np.ndarray], filter_bits: int = 1 << 28) -> Broadcast:
@@ -52,7 +64,7 @@ def repeat_filter(rows: DataFrame, keys_of: Callable[..., np.ndarray], filter_bi
         for batch in batches:
             found, size = [], 0
             for i in range(len(batch)):
-                found.append(np.unique(keys_of(*(column[i].as_py() for column in batch.columns))))
+                found.append(distinct(keys_of(*(column[i].as_py() for column in batch.columns))))
                 size += len(found[-1])
                 if size > 4_000_000 or i == len(batch) - 1:
                     yield cells(np.concatenate(found))
@@ -72,9 +84,10 @@ def repeat_filter(rows: DataFrame, keys_of: Callable[..., np.ndarray], filter_bi
 
     def merge(key: tuple, table: pa.Table) -> pa.Table:
         low = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), dtype=np.uint32) for x in table["cells"]]))
-        repeated = slot_of(low[1:][low[1:] == low[:-1]].astype(np.uint64), slots)
+        repeated = low[1:][low[1:] == low[:-1]].astype(np.uint64)
         bits = np.zeros(slots, dtype=bool)
-        bits[repeated] = True
+        for probe in range(PROBES):
+            bits[slot_of(repeated, slots, probe)] = True
         return pa.table({"segment": pa.array([key[0].as_py()], pa.int32()), "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
 
     merged = rows.mapInArrow(sketch, "segment int, cells binary").groupBy("segment").applyInArrow(merge, "segment int, bits binary")

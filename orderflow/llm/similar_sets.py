@@ -25,7 +25,7 @@ from ..session import shared_dir
 from .batches import map_rows, texts
 from .components import components
 from .repeats import repeat_filter
-from .words import LOWER, mixed, spans, to_bytes, window_hashes, word_hashes
+from .words import LOWER, distinct, mixed, spans, to_bytes, window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -37,7 +37,7 @@ def shingle_set(text: bytes | None, size: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted hashes of the distinct shingles; a shorter text is one shingle, one without words has none."""
     data = LOWER[to_bytes(text)]
     words = word_hashes(data, *spans(data))
-    return np.unique(window_hashes(words, min(size, len(words)))) if len(words) else words
+    return distinct(window_hashes(words, min(size, len(words)))) if len(words) else words
 
 
 @lru_cache(maxsize=100_000)
@@ -53,29 +53,26 @@ def bands(n: int, percent: int) -> tuple[tuple[int, int], ...]:
     return tuple(out)
 
 
+@lru_cache
+def _choices(small: int, left_out: int) -> np.ndarray:
+    """A column for each way to leave out `left_out` of `small` parts, with ones where a part stays."""
+    return np.array([[j not in out for out in combinations(range(small), left_out)] for j in range(small)], dtype=np.uint64)
+
+
 def _enumerate(shingles: np.ndarray, band: int, k: int) -> tuple[np.ndarray, np.ndarray, bool]:
     """Signatures, which of them stand for no shingle, and whether a similar set might share only such ones."""
     k2, small = (k, k + 5 if k else 1) if k <= 2 else (1, 3)
     parts = 1 if k <= 2 else k // 2 + 2 + k // 32
     codes = mixed(shingles, 7)
     place = (((codes >> np.uint64(32)) * np.uint64(parts * small)) >> np.uint64(32)).astype(np.int64)
-    order = np.argsort(place, kind="stable")
-    filled, first = np.unique(place[order], return_index=True)
-    sums = np.zeros(parts * small, dtype=np.uint64)
-    if len(filled):
-        sums[filled] = np.add.reduceat(codes[order], first)
-    sums = sums.reshape(parts, small)
-    has = np.zeros(parts * small, dtype=bool)
-    has[filled] = True
-    has = has.reshape(parts, small)
-    found, bare = [], []
-    for left_out in combinations(range(small), k2):
-        kept = [j for j in range(small) if j not in left_out]
-        found.append(sums[:, kept].sum(axis=1, dtype=np.uint64))
-        bare.append(~has[:, kept].any(axis=1))
-    found, bare = np.concatenate(found), np.concatenate(bare)
+    # Sums of the codes' halves are exact in floating point, as a text has fewer than 2**21 distinct shingles to a part.
+    high, low = (np.bincount(place, half, parts * small).astype(np.uint64) for half in (codes >> np.uint64(32), codes & np.uint64(2**32 - 1)))
+    sums = (mixed(high) + low).reshape(parts, small)
+    has = np.bincount(place, minlength=parts * small).reshape(parts, small)
+    kept = _choices(small, k2)
+    found, bare = (sums @ kept).ravel(), (has @ kept.astype(np.int64)).ravel() == 0
     names = np.arange(len(found), dtype=np.uint64) + np.uint64(band << 32)
-    sparse = int((has.sum(axis=1) <= k2).sum())
+    sparse = np.count_nonzero(np.count_nonzero(has, axis=1) <= k2)
     return mixed(found + mixed(names, 3), 5), bare, sparse >= parts - k // (k2 + 1)
 
 
@@ -92,7 +89,7 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int = PERCEN
         if thin:
             found, bare, thin = _enumerate(shingles, 2 * band + 1, k)
             out.append(found if thin else found[~bare])
-    return np.unique(np.concatenate(out))
+    return distinct(np.concatenate(out))
 
 
 def frequent_shingles(docs: DataFrame, size: int = SHINGLE_WORDS, most: int = FREQUENT) -> np.ndarray:
@@ -190,7 +187,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     def compare(a: int, b: int, x: bytes, y: bytes):
         x, y = np.frombuffer(x, dtype=np.uint64), np.frombuffer(y, dtype=np.uint64)
-        common = len(x) + len(y) - len(np.union1d(x, y))
+        common = len(x) + len(y) - len(distinct(np.concatenate([x, y])))
         if 100 * common >= percent * (len(x) + len(y) - common):
             yield a, b
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from .batches import map_rows, texts, values
 from .repeats import repeat_filter
-from .words import covered, spans, to_bytes, window_hashes, word_hashes
+from .words import covered, distinct, spans, to_bytes, window_hashes, word_hashes
 
 WORDS = 13
 KEPT = pa.struct({"n_words": pa.int64(), "n_removed": pa.int64(), "text": pa.binary()})
@@ -52,7 +52,7 @@ def repeated_windows(docs: DataFrame, size: int = WORDS, filter_bits: int = 1 <<
     firsts = runs.groupBy("run").agg(F.min("doc_id").alias("first_id"), F.first("windows", ignorenulls=True).alias("windows"))
 
     def single(run: bytes, first_id: int, windows: bytes):
-        for key in np.unique(np.frombuffer(windows, dtype=np.int64)).tolist():
+        for key in distinct(np.frombuffer(windows, dtype=np.int64)).tolist():
             yield first_id, key
 
     # Runs differ from each other, so no single window can be in more than a small part of these rows.

@@ -38,12 +38,27 @@ def spans(data: np.ndarray, of_word: np.ndarray = SPACED) -> tuple[np.ndarray, n
     return edges[::2], edges[1::2]
 
 
+_GOLDEN = 0x9E3779B97F4A7C15
+_STEPS = ((np.uint64(30), np.uint64(0xBF58476D1CE4E5B9)), (np.uint64(27), np.uint64(0x94D049BB133111EB)))
+_LAST = np.uint64(31)
+
+
 def mixed(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """64-bit values scrambled so that every bit depends on every other."""
-    z = values + np.uint64((0x9E3779B97F4A7C15 * (seed + 1)) % 2**64)
-    z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return z ^ (z >> np.uint64(31))
+    z = values + np.uint64(_GOLDEN * (seed + 1) % 2**64)
+    for shift, factor in _STEPS:
+        z ^= z >> shift
+        z *= factor
+    z ^= z >> _LAST
+    return z
+
+
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """The different keys, sorted."""
+    keys = np.sort(keys)
+    new = np.ones(len(keys), dtype=bool)
+    np.not_equal(keys[1:], keys[:-1], out=new[1:])
+    return keys[new]
 
 
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
