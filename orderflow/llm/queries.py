@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import read_table
-from . import leaks, packing, quality_rules, similar_sets, substrings
+from ..session import read_table, run_dir
+from . import byte_repeats, context_trees, leaks, licenses, ordinal, packing, quality_rules, similar_sets, substrings, warc, word_counts
 
 
 def _words_digest(text: str) -> Column:
@@ -45,3 +45,37 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in training sequences of 2048 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack(read_table(spark, data_dir, "documents"), tokenizer)
+
+
+def context_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probabilities of all documents under context trees and word counts learned from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("text").cast("binary").alias("text"))
+    learned = docs.where("not held_out").select("text")
+    model = context_trees.learn(learned)
+    return word_counts.score(docs, learned, lambda text: model.value.log10(text))
+
+
+def graded_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected grade of each document: 0 poor, 1 toxic but well written, 2 good; learned from the labelled ones."""
+    labels = read_table(spark, data_dir, "labels")
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).otherwise(2)
+    return ordinal.grade(read_table(spark, data_dir, "documents"), labels.select("doc_id", grade.alias("grade")), 3)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses that each document mentions."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written as web archives and read back, equal payloads stored once."""
+    path = run_dir(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), path)
+    return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def byte_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes that stay in each document once 50-byte strings of earlier documents are removed, as a digest."""
+    kept = byte_repeats.remove_repeated_bytes(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -21,10 +21,11 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from ..operators.lookup import bounded_broadcast
+from ..session import run_dir, shared_dir, write_table
 from .batches import map_rows, texts
 from .components import components
-from .repeats import repeat_filter
+from .repeats import RepeatFilter, repeat_filter
 from .words import LOWER, distinct, mixed, spans, to_bytes, window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
@@ -59,10 +60,11 @@ def _choices(small: int, left_out: int) -> np.ndarray:
     return np.array([[j not in out for out in combinations(range(small), left_out)] for j in range(small)], dtype=np.uint64)
 
 
-def _enumerate(shingles: np.ndarray, band: int, k: int) -> tuple[np.ndarray, np.ndarray, bool]:
-    """Signatures, which of them stand for no shingle, and whether a similar set might share only such ones."""
+def _enumerate(shingles: np.ndarray, band: int, k: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Signatures, a row for each part; which of them stand for no shingle; and in how many parts, at least, a similar set
+    shares one that stands for some (0 or less: perhaps in none)."""
     k2, small = (k, k + 5 if k else 1) if k <= 2 else (1, 3)
-    parts = 1 if k <= 2 else k // 2 + 2 + k // 32
+    parts = 1 if k <= 2 else k // 2 + 3 + k // 12
     codes = mixed(shingles, 7)
     place = (((codes >> np.uint64(32)) * np.uint64(parts * small)) >> np.uint64(32)).astype(np.int64)
     # Sums of the codes' halves are exact in floating point, as a text has fewer than 2**21 distinct shingles to a part.
@@ -70,26 +72,34 @@ def _enumerate(shingles: np.ndarray, band: int, k: int) -> tuple[np.ndarray, np.
     sums = (mixed(high) + low).reshape(parts, small)
     has = np.bincount(place, minlength=parts * small).reshape(parts, small)
     kept = _choices(small, k2)
-    found, bare = (sums @ kept).ravel(), (has @ kept.astype(np.int64)).ravel() == 0
-    names = np.arange(len(found), dtype=np.uint64) + np.uint64(band << 32)
+    found, bare = sums @ kept, has @ kept.astype(np.int64) == 0
+    names = np.arange(found.size, dtype=np.uint64).reshape(found.shape) + np.uint64(band << 32)
     sparse = np.count_nonzero(np.count_nonzero(has, axis=1) <= k2)
-    return mixed(found + mixed(names, 3), 5), bare, sparse >= parts - k // (k2 + 1)
+    return mixed(found + mixed(names, 3), 5), bare, parts - k // (k2 + 1) - sparse
 
 
-def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """The PartEnum signatures of a set; two sets whose Jaccard similarity reaches `percent` share one."""
+def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int = PERCENT, shared: RepeatFilter | None = None) -> np.ndarray:
+    """The PartEnum signatures of a set; two sets whose Jaccard similarity reaches `percent` share one.
+
+    With `shared`, only signatures that other sets may have too, and those only where there are enough of them for a
+    similar set to exist.
+    """
     if not len(shingles):
         return shingles
     at = np.minimum(np.searchsorted(frequent, shingles), max(len(frequent) - 1, 0))
     rare = shingles[frequent[at] != shingles] if len(frequent) else shingles
     out = []
     for band, k in bands(len(shingles), percent):
-        found, bare, thin = _enumerate(rare, 2 * band, k)
-        out.append(found[~bare])
-        if thin:
-            found, bare, thin = _enumerate(shingles, 2 * band + 1, k)
-            out.append(found if thin else found[~bare])
-    return distinct(np.concatenate(out))
+        for own, name in ((rare, 2 * band), (shingles, 2 * band + 1)):
+            found, bare, least = _enumerate(own, name, k)
+            use = ~bare if least > 0 or own is not shingles else np.ones_like(bare)
+            if shared:
+                use[use] = shared(found[use])
+            if not shared or np.count_nonzero(use.any(axis=1)) >= least:
+                out.append(found[use])
+            if least > 0:
+                break
+    return distinct(np.concatenate(out)) if out else shingles[:0]
 
 
 def frequent_shingles(docs: DataFrame, size: int = SHINGLE_WORDS, most: int = FREQUENT) -> np.ndarray:
@@ -139,40 +149,37 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
     frequent = spark.sparkContext.broadcast(frequent_shingles(docs, size))
     shared = repeat_filter(docs.select("text"), lambda text: signatures(shingle_set(text, size), frequent.value, percent), filter_bits)
 
-    def describe(doc_id: int, text: bytes | None):
-        shingles = shingle_set(text, size)
-        yield doc_id, len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None
-
     sent: set[bytes] = set()  # by the task that runs this: equal sets are sent once
 
-    def candidate(doc_id: int, text: bytes | None):
+    def describe(doc_id: int | None, text: bytes | None):
         shingles = shingle_set(text, size)
-        digest = xxhash.xxh3_128_digest(shingles.tobytes())
-        if digest not in sent and len(shingles):
-            keys = signatures(shingles, frequent.value, percent)
-            keys = keys[shared.value(keys)]
-            if len(keys):
-                sent.add(digest)
-                yield digest, len(shingles), keys.view(np.int64).tolist(), shingles.tobytes()
-
-    members = map_rows(docs, describe, "doc_id long, n_shingles long, digest binary").checkpoint()
-    classes = members.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("id")).where("id is not null")
-    found = map_rows(docs.where("doc_id is not null"), candidate, "digest binary, n long, signatures array<long>, shingles binary").groupBy("digest")
-    sets = found.agg(F.first("n").alias("n"), F.first("signatures").alias("signatures"), F.first("shingles").alias("shingles"))
-    sets = sets.join(classes, "digest").select("id", "n", "signatures", "shingles").checkpoint()
-
-    filed = sets.select("id", "n", F.explode("signatures").alias("signature"))
+        digest = xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None
+        if digest is None or doc_id is None or digest in sent:
+            yield doc_id, len(shingles), digest, None, None
+            return
+        sent.add(digest)
+        keys = signatures(shingles, frequent.value, percent, shared.value)
+        yield doc_id, len(shingles), digest, keys.view(np.int64).tolist(), shingles.tobytes() if len(keys) else None
+
+    columns = "doc_id long, n_shingles long, digest binary, signatures array<long>, shingles binary"
+    members = write_table(map_rows(docs, describe, columns), run_dir(spark, "similar-sets"))
+    filed = members.where("doc_id is not null and digest is not null")
+    # Equal sets are one class, named by its first document and represented by one row that has the set.
+    classes = filed.groupBy("digest").agg(F.min("doc_id").alias("id"), F.min(F.when(F.col("signatures").isNotNull(), F.col("doc_id"))).alias("doc_id"))
+    sets = filed.where("shingles is not null").join(classes, ["digest", "doc_id"]).select("id", F.col("n_shingles").alias("n"), "signatures", "shingles")
+
+    filed = sets.select("id", "n", F.explode("signatures").alias("signature")).checkpoint()
     # Sets under one signature are all compared with the first of them, and then only across the groups that this leaves.
     hubs = filed.select("id", F.min("id").over(Window.partitionBy("signature")).alias("hub")).where("id > hub")
     tried = hubs.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct().checkpoint()
     links = _similar(tried, sets, percent).checkpoint()
     roots = components(links)
     rooted = filed.join(roots, filed["id"] == roots["node"], "left").select("signature", "id", "n", F.coalesce("root", "id").alias("root"))
-    mixed_groups = rooted.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("signature")
-    rooted = rooted.join(mixed_groups, "signature")
+    several = rooted.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("signature")
+    rooted = rooted.join(several, "signature")
     x, y = rooted.alias("x"), rooted.alias("y")
     across = x.join(y, F.expr(f"x.signature = y.signature and x.id < y.id and x.root <> y.root and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"))
-    across = across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
+    across = across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct().join(tried, ["a", "b"], "left_anti").checkpoint()
     roots = components(links.union(_similar(across, sets, percent)))
 
     known = classes.join(roots, classes["id"] == roots["node"], "left").select("digest", F.coalesce("root", "id").alias("component_id"))
@@ -182,8 +189,11 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs a, b whose sets reach the similarity."""
-    sides = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-    sides = sides.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+    sides = pairs
+    for side, column in (("b", "y"), ("a", "x")):
+        needed = bounded_broadcast(pairs.select(F.col(side).alias("id")).distinct())
+        own = sets.select("id", "shingles").join(needed, "id", "left_semi")
+        sides = sides.join(own.select(F.col("id").alias(side), F.col("shingles").alias(column)), side)
 
     def compare(a: int, b: int, x: bytes, y: bytes):
         x, y = np.frombuffer(x, dtype=np.uint64), np.frombuffer(y, dtype=np.uint64)
