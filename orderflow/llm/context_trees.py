@@ -106,40 +106,52 @@ def _tags(keys: np.ndarray) -> np.ndarray:
 
 
 class Model:
-    """Chances of a one for the nodes in the table; a table entry holds a tag of the node and its chance."""
+    """Chances of a one for the nodes in the table; a table entry holds a tag of the node and its chance.
+
+    Texts repeat most of their contexts, so each process keeps the probabilities of bytes it has met, in a table of fixed
+    size where a new one takes the place of the one before.
+    """
+
+    KEPT_BITS = 21
 
     def __init__(self, table: np.ndarray, depth: int):
         self.table, self.depth = table, depth
         self.shift = np.uint64(64 - int(np.log2(len(table))))
+        self.met: tuple[np.ndarray, np.ndarray] | None = None
 
     def log10(self, text: bytes | None) -> float:
         """The log10 probability of the text in lower case, with its end."""
         data, before = contexts(text, self.depth)
-        hashes = {self.depth: _hashes(before, self.depth)}
-        total = 0.0
+        if self.met is None:
+            self.met = np.full(1 << self.KEPT_BITS, 2**64 - 1, dtype=np.uint64), np.zeros(1 << self.KEPT_BITS)
+        grams, (keys, known) = (before << _U8) | data, self.met
+        places = (grams * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - self.KEPT_BITS)
+        values = known[places]
+        new = np.flatnonzero(keys[places] != grams)
+        if len(new):
+            values[new] = self._bytes(data[new], before[new])
+            keys[places[new]], known[places[new]] = grams[new], values[new]
+            twice = new[keys[places[new]] != grams[new]]  # lost their place to another: the pairs stay consistent
+            known[places[twice]] = self._bytes(keys[places[twice]] & _BYTE, keys[places[twice]] >> _U8)
+        return float(values.sum())
+
+    def _bytes(self, data: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """The log10 probability of each byte after its context."""
+        total = np.zeros(len(data))
         for t in range(8):
             decision = np.uint64(1 << t) | (data >> np.uint64(8 - t))
-            chance = np.full(len(data), 0.5)
-            left = None
+            chance, left = np.full(len(data), 0.5), np.arange(len(data))
             for length in range(self.depth, -1, -1):
-                if length == self.depth:
-                    keys = _entry(hashes[length], decision)
-                else:
-                    keys = _entry(_hashes(before[left] >> np.uint64(8 * (self.depth - length)), length), decision[left])
+                keys = _entry(_hashes(before[left] >> np.uint64(8 * (self.depth - length)), length), decision[left])
                 found = self.table[keys >> self.shift]
                 seen = (found >> np.uint32(_CHANCE_BITS)) == _tags(keys)
-                values = ((found & np.uint32(2**_CHANCE_BITS - 1)) + 0.5) / 2**_CHANCE_BITS
-                if left is None:
-                    chance = np.where(seen, values, 0.5)
-                    left = np.flatnonzero(~seen)
-                else:
-                    chance[left[seen]] = values[seen]
-                    left = left[~seen]
+                chance[left[seen]] = ((found[seen] & np.uint32(2**_CHANCE_BITS - 1)) + 0.5) / 2**_CHANCE_BITS
+                left = left[~seen]
                 if not len(left):
                     break
             one = (data >> np.uint64(7 - t)) & np.uint64(1) == 1
-            total += np.log10(np.where(one, chance, 1 - chance)).sum()
-        return float(total)
+            total += np.log10(np.where(one, chance, 1 - chance))
+        return total
 
 
 def learn(texts: DataFrame, depth: int = DEPTH, table_bits: int = TABLE_BITS) -> Broadcast:

@@ -169,9 +169,13 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
     sets = filed.where("shingles is not null").join(classes, ["digest", "doc_id"]).select("id", F.col("n_shingles").alias("n"), "signatures", "shingles")
 
     filed = sets.select("id", "n", F.explode("signatures").alias("signature")).checkpoint()
-    # Sets under one signature are all compared with the first of them, and then only across the groups that this leaves.
-    hubs = filed.select("id", F.min("id").over(Window.partitionBy("signature")).alias("hub")).where("id > hub")
-    tried = hubs.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct().checkpoint()
+    # Sets under one signature are all compared with one of them, and then only across the groups that this leaves. The one
+    # is that with most company under all its signatures: among edited copies, that is the text they come from.
+    shared_by = filed.withColumn("company", F.count("*").over(Window.partitionBy("signature")))
+    company = shared_by.groupBy("id").agg(F.sum("company").alias("company"))
+    central = F.max(F.struct("company", "id")).over(Window.partitionBy("signature"))["id"]
+    hubs = filed.join(company, "id").select("id", central.alias("hub")).where("id <> hub")
+    tried = hubs.select(F.least("hub", "id").alias("a"), F.greatest("hub", "id").alias("b")).distinct().checkpoint()
     links = _similar(tried, sets, percent).checkpoint()
     roots = components(links)
     rooted = filed.join(roots, filed["id"] == roots["node"], "left").select("signature", "id", "n", F.coalesce("root", "id").alias("root"))

@@ -25,7 +25,7 @@ class Shard:
             following = np.zeros(len(ranks), dtype=np.int64)
             following[: len(ranks) - known] = ranks[known:] + 1
             pairs = ranks * (int(ranks.max()) + 2 + len(ranks)) + following if known > 1 else ranks * (int(ranks.max()) + 2) + following
-            order = np.argsort(pairs, kind="stable")
+            order = np.argsort(pairs)
             new = np.concatenate([[0], np.cumsum(np.diff(pairs[order]) != 0)])
             ranks = np.empty(len(ranks), dtype=np.int64)
             ranks[order] = new

@@ -82,20 +82,28 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     within = F.sum("size").over(Window.partitionBy("file", "block").orderBy("place")) - F.col("size")
     placed = narrow.withColumn("within", within).join(blocks, ["file", "block"])
     start = F.col("before") + F.col("within") - len(MAGIC)
-    placed = placed.select("file", "block", "place", "size", "span", start.alias("at"), (start + len(MAGIC) + F.col("span") + 4).alias("next")).checkpoint()
-
-    steps = placed.where("at >= 0 and next is not null").select("file", "at", "next")
-    reached = steps.where("at = 0").select("file", "at").checkpoint()
+    placed = placed.select("file", "block", "place", "size", "span", start.alias("at"), (start + len(MAGIC) + F.col("span") + 4).alias("next"))
+
+    # Most records are followed by the next piece. Such runs are passed in one step, to where their last record points.
+    in_file = Window.partitionBy("file").orderBy("at")
+    ends = F.coalesce(F.col("next") != F.lead("at").over(in_file), F.lit(True))
+    placed = placed.withColumn("ends", ends.cast("int"))
+    placed = placed.withColumn("run", F.sum("ends").over(in_file) - F.col("ends")).checkpoint()
+    exits = placed.where("ends = 1").select("file", "run", F.col("next").alias("exit"))
+    entries = exits.select("file", F.col("exit").alias("at")).union(placed.where("at = 0").select("file", "at")).distinct()
+    entries = entries.join(placed.select("file", "at", "run"), ["file", "at"])
+    steps = entries.join(exits, ["file", "run"]).select("file", "at", F.col("exit").alias("next")).checkpoint()
+    reached = placed.where("at = 0").select("file", "at")
     number, before = reached.count(), -1
     while number != before:
         further = reached.join(steps, ["file", "at"]).select("file", F.col("next").alias("at"))
-        further = further.join(placed.select("file", "at"), ["file", "at"], "left_semi")
-        reached = reached.union(further).distinct().checkpoint()
+        reached = reached.union(further.join(entries.select("file", "at"), ["file", "at"], "left_semi")).distinct().checkpoint()
         ahead = steps.select("file", F.col("at").alias("next"), F.col("next").alias("_next"))
         steps = steps.join(ahead, ["file", "next"]).select("file", "at", F.col("_next").alias("next")).checkpoint()
         before, number = number, reached.count()
 
-    records = placed.join(reached, ["file", "at"])
+    entered = reached.join(entries, ["file", "at"]).groupBy("file", "run").agg(F.min("at").alias("entry"))
+    records = placed.join(entered, ["file", "run"]).where("at >= entry")
     whole = records.where(f"size = span + {len(BLANK) + len(MAGIC)}").select("file", "block", "place")
     cut = records.where(f"size <> span + {len(BLANK) + len(MAGIC)}").select("file", F.col("at").alias("start"), "next")
     parts = cut.join(placed.select("file", "block", "place", "at"), "file").where("start <= at and at < next")
