@@ -53,7 +53,7 @@ def parse_long(text: Column) -> Column:
 
     The whole text must be digits after an optional sign: no spaces.
     """
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("bigint"))
 
 
 def utc_day(ts: Column | str) -> Column:

@@ -80,8 +80,9 @@ def dense_number(
 
     Rows are counted per chunk of ``order``; the offset of a chunk is the
     running sum of the counts before it, so no window runs over all rows.
+    Rows without a value in ``order`` come last.
     """
-    keyed = df.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk_size)))
+    keyed = df.withColumn("_chunk", F.floor(F.coalesce(F.col(order), F.lit(2**63 - 1)) / F.lit(chunk_size)))
     counts = keyed.groupBy(*group, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*group, "_chunk", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_base"))

@@ -182,7 +182,7 @@ def validate_from_logs(spark: SparkSession, data_dir: str, out_dir: str | None =
     write_table(logs.ingest_verdicts(verdict_raw).where(F.col("reject_reason").isNotNull()), f"{out}/verdict_rejects")
     quorums = sessions.verdict_quorums(logs.keyed_verdicts(verdict_raw))
     validated = write_table(validation.validate_orders(quorums, logs.accepted_orders(order_raw)), f"{out}/validated")
-    messages = sinks.encode_orders(validated, ("session_start",))
+    messages = sinks.encode_orders(validated.withColumn("_key", F.col("key")), ("session_start", "_key")).withColumn("key", F.col("_key")).drop("_key")
     append_new(messages, f"{out}/orders_log", ["src_partition", "src_offset", "session_start"])
     return validated.select("key", "session_start", "partition", "offset", "order_id", "state", "ts")
 
@@ -396,6 +396,30 @@ def reserve_stock(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return res
 
 
+def reserve_stock_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The product catalog as written after reserving stock."""
+    out = _out(spark, out_dir, "reserve_stock_catalog", data_dir)
+    reserve_stock(spark, data_dir, out)
+    return spark.read.parquet(f"{out}/catalog").select("pos", "id", "name", "price", "stock")
+
+
+def wallet_closing_balances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The closing wallet tables of the debit job and of both replays; new wallets have no wallet_id here."""
+    out = _out(spark, out_dir, "wallet_closing_balances", data_dir)
+    last = read_table(spark, data_dir, "wallet_balances").agg(F.coalesce(F.max("id"), F.lit(-1))).first()[0]
+    tables_ = []
+    for job in (debit_wallets, order_replay_batch, order_replay_serial):
+        job(spark, data_dir, f"{out}/{job.__name__}")
+        closing = spark.read.parquet(f"{out}/{job.__name__}/wallets")
+        tables_.append(closing.select(F.lit(job.__name__).alias("job"), F.when(F.col("id") <= last, F.col("id")).alias("wallet_id"), "name", "balance"))
+    return tables_[0].unionByName(tables_[1]).unionByName(tables_[2])
+
+
+def order_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stays of each order key in a state, in log order."""
+    return tables.state_history(_accepted(spark, data_dir))
+
+
 def open_wallets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out = _out(spark, out_dir, "open_wallets", data_dir)
     table = ledger.open_wallets(read_table(spark, data_dir, "wallet_balances"), read_table(spark, data_dir, "user_profiles"))
@@ -443,7 +467,9 @@ def run_order_replay(spark: SparkSession, input_dir: str, output_dir: str, failu
         r.current_by_id.repartitionByRange("order_id").sortWithinPartitions("order_id"), f"{out}/by_id"
     )
     r.ledger = write_table(r.ledger, f"{out}/ledger")
-    write_table(ledger.closing_wallets(wallets, r.ledger), f"{out}/wallets")
+    # A credit check or a debit opens a wallet for a user without one.
+    checked = accepted.where(F.col("state").isin(S.CREATED, S.VALIDATED)).select("user_name", F.lit(False).alias("applied"), F.lit(0).cast("bigint").alias("amount"))
+    write_table(ledger.closing_wallets(wallets, r.ledger.select("user_name", "applied", "amount").unionByName(checked.distinct())), f"{out}/wallets")
     return r
 
 
@@ -469,13 +495,15 @@ def order_replay_serial(spark: SparkSession, data_dir: str, out_dir: str | None
     products, wallets = _side(spark, data_dir)
     accepted = write_table(_accepted(spark, data_dir), f"{out}/accepted")
     result = write_table(pipeline.order_replay_serial(accepted, products, wallets), f"{out}/results")
-    write_table(sinks.encode_verdicts(rules.apply_rules(accepted, products, wallets)), f"{out}/verdict_log")
+    # The credit verdicts are the fold's own: it judges by the balance of the moment.
+    verdicts = rules.apply_rules(accepted, products, wallets).join(result.select("partition", "offset", "credit_pass"), ["partition", "offset"])
+    own = F.when(F.col("analysed_from") == S.CREDIT_RULE, F.col("credit_pass")).otherwise(F.col("pass"))
+    write_table(sinks.encode_verdicts(verdicts.withColumn("pass", own)), f"{out}/verdict_log")
     done = accepted.join(result.where("finished").select("partition", "offset"), ["partition", "offset"], "left_semi")
     finished = done.withColumn("state", F.lit(S.FINISHED))
     validated = done.withColumn("state", F.lit(S.VALIDATED))
     write_table(sinks.encode_orders(validated.unionByName(finished)), f"{out}/orders_log")
-    led = result.where("finished").select("user_name", "amount", F.lit(True).alias("applied"), F.lit(None).cast("timestamp").alias("ts"))
-    write_table(ledger.closing_wallets(wallets, led), f"{out}/wallets")
+    write_table(ledger.closing_wallets(wallets, result.withColumnRenamed("finished", "applied")), f"{out}/wallets")
     return result.drop("amount")
 
 
@@ -608,6 +636,7 @@ def append_orders(spark: SparkSession, data_dir: str, log_dir: str | None = None
     this call's appended rows."""
     target = log_dir or run_dir(spark, "append_orders")
     messages = sinks.encode_orders(_accepted(spark, data_dir))
+    messages = messages.repartitionByRange("src_partition", "src_offset").sortWithinPartitions("src_partition", "src_offset")
     batch = write_table(messages, f"{target}.batch")
     sinks.append_messages(batch, target)
     return batch
@@ -635,6 +664,12 @@ def declared_order_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.register(views.declared_orders(records), views.ORDERS_VIEW)
 
 
+def declared_order_analysis_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declared orders with ``analysis``, the verdicts attached to each order, as a named view."""
+    records = logs.distinct_records(read_table(spark, data_dir, "order_log"))
+    return views.register(views.declared_orders(records, analysis=True), views.ORDERS_ANALYSIS_VIEW)
+
+
 def declared_verdict_view(spark: SparkSession, data_dir: str) -> DataFrame:
     records = logs.distinct_records(read_table(spark, data_dir, "verdict_log"))
     return views.register(views.declared_verdicts(records), views.VERDICTS_VIEW)

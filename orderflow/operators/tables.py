@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.keys import is_terminal, state_rank
@@ -96,3 +96,22 @@ def merge_snapshot(snapshot: DataFrame, new_records: DataFrame, columns: Sequenc
     """
     both = snapshot.select("key", *columns).unionByName(new_records.select("key", *columns))
     return last_per(both, "key", [c for c in columns])
+
+
+def state_history(orders: DataFrame) -> DataFrame:
+    """The states that each key went through, in (partition, offset) order.
+
+    Successive records with the same exact state are one stay, placed and timed
+    by its first record.  A key's records are few: one order and its transitions.
+    """
+    by_key = Window.partitionBy("key").orderBy("partition", "offset")
+    changed = F.coalesce(F.col("state") != F.lag("state").over(by_key), F.lit(True)).cast("bigint")
+    steps = orders.select("key", "partition", "offset", "ts", "state", changed.alias("_new"))
+    steps = steps.withColumn("step", F.sum("_new").over(by_key))
+    first = F.min(F.struct("partition", "offset", "ts", "state")).alias("_first")
+    stays = steps.groupBy("key", "step").agg(first, F.count(F.lit(1)).alias("records"))
+    following = F.lead("_first.state").over(Window.partitionBy("key").orderBy("step"))
+    stays = stays.withColumn("next_state", following)
+    return stays.select(
+        "key", "step", "_first.state", "next_state", "_first.partition", "_first.offset", "_first.ts", "records"
+    )

@@ -161,6 +161,21 @@ def _field(sub: Column, f: Field, path: str, plan: _Plan | None) -> tuple[Column
     return value, error
 
 
+_END = "end of document"
+
+
+def parse_document(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``, the one JSON document that the column ``text`` holds, as a variant; null when it holds anything else.
+
+    The parser stops after a complete document and ignores what follows. The text is therefore read as the first element
+    of an array that a marker closes: with anything after the document, the marker is not the second element.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(f',"{_END}"]')))
+    doc = F.col("_listed")
+    alone = (F.try_variant_get(doc, "$[1]", "string") == _END) & F.try_variant_get(doc, "$[2]", "variant").isNull()
+    return df.withColumn("_listed", listed).withColumn(out, F.when(alone, F.try_variant_get(doc, "$[0]", "variant"))).drop("_listed")
+
+
 def decode_document(df: DataFrame, text: str, kind: Obj, value: str, reason: str, keep: list[str]) -> DataFrame:
     """Decode the JSON text column ``text`` of ``df`` as the object type ``kind``.
 
@@ -169,7 +184,7 @@ def decode_document(df: DataFrame, text: str, kind: Obj, value: str, reason: str
     found, null when accepted).
     """
     prefix = f"_{value}_v"
-    parsed = df.select(*keep, F.col(text).isNull().alias("_null_text"), F.try_parse_json(F.col(text)).alias(f"{prefix}r"))
+    parsed = parse_document(df, text, f"{prefix}r").select(*keep, F.col(text).isNull().alias("_null_text"), f"{prefix}r")
     kept = list(keep)
     plan = _Plan(prefix)
     root = F.col(f"{prefix}r")

@@ -16,7 +16,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from orderflow import schemas as S
 from orderflow.operators import rules, tables
-from orderflow.operators.ledger import opening_balances
+from orderflow.operators.ledger import closing_wallets, opening_balances
 from orderflow.operators.lookup import first_by_name
 from orderflow.plans.outputs import read_if_exists
 from orderflow.session import read_table, run_dir
@@ -181,10 +181,13 @@ def compact_current_tables(spark: SparkSession, out: str) -> None:
 # ------------------------------------------------------ sessions & quorums
 
 
-def _keyed_verdicts(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFrame:
+def _keyed_verdicts(spark: SparkSession, data_dir: str, max_files: int | None, lateness: str | None = None) -> DataFrame:
     raw = log_stream(spark, table_path(data_dir, "verdict_log"), max_files)
     decoded = logs.decode_verdicts(raw.where(F.col("key").isNotNull()))
-    deduped = decoded.withWatermark("ts", LATENESS).dropDuplicatesWithinWatermark(["partition", "offset"])
+    if lateness:
+        deduped = decoded.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["partition", "offset"])
+    else:
+        deduped = decoded.dropDuplicates(["partition", "offset"])
     return deduped.where(F.col("reject_reason").isNull())
 
 
@@ -192,7 +195,7 @@ def session_pass_counts_stream(spark: SparkSession, data_dir: str, out_dir: str
     """Passing verdicts per key and 5-minute session, accepting records up to
     a day late; a session is appended once the watermark closes it."""
     out = _start(spark, "session_pass_counts_stream", out_dir)
-    v = _keyed_verdicts(spark, data_dir, max_files)
+    v = _keyed_verdicts(spark, data_dir, max_files, LATENESS)
     counts = v.groupBy("key", F.session_window("ts", "5 minutes").alias("w")).agg(
         F.min("ts").alias("session_start"),
         F.max("ts").alias("session_end"),
@@ -210,7 +213,7 @@ QUORUM_STATE = "times array<bigint>, passes array<boolean>, emitted array<bigint
 def _quorum_stream(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFrame:
     v = _keyed_verdicts(spark, data_dir, max_files).select("key", "ts", F.unix_micros("ts").alias("ts_us"), "pass")
     q = v.groupBy("key").applyInPandasWithState(
-        stateful.quorum_state, QUORUM_SCHEMA, QUORUM_STATE, "append", GroupStateTimeout.EventTimeTimeout
+        stateful.quorum_state, QUORUM_SCHEMA, QUORUM_STATE, "append", GroupStateTimeout.NoTimeout
     )
     return q.select(
         "key",
@@ -235,13 +238,11 @@ def validate_orders_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     quorums = (
         spark.readStream.schema(spark.read.parquet(f"{out}/quorums/data").schema)
         .parquet(f"{out}/quorums/data")
-        .withWatermark("quorum_ts", LATENESS)
         .select(F.col("key").alias("_qkey"), "session_start", "quorum_ts")
     )
     orders = (
         _decoded_orders(spark, table_path(data_dir, "order_log"), max_files)
         .where(F.col("reject_reason").isNull() & (F.col("state") == F.lit(S.CREATED)))
-        .withWatermark("ts", LATENESS)
     )
     band = F.expr("ts BETWEEN quorum_ts - INTERVAL 5 MINUTES AND quorum_ts + INTERVAL 5 MINUTES")
     joined = orders.join(quorums, (orders["key"] == quorums["_qkey"]) & band, "inner")
@@ -283,12 +284,11 @@ def wallet_debits_stream(spark: SparkSession, data_dir: str, out_dir: str | None
         F.coalesce("opening", F.lit(S.OPENING_BALANCE).cast("bigint")).alias("opening"),
     )
     ledger = rows.groupBy("user_name").applyInPandasWithState(
-        stateful.debit_state, LEDGER_SCHEMA, "balance bigint", "append", GroupStateTimeout.NoTimeout
+        stateful.debit_state, LEDGER_SCHEMA, "balance string", "append", GroupStateTimeout.NoTimeout
     )
     _run(ledger, out)
     result = spark.read.parquet(f"{out}/data")
-    closing = tables.last_per(result.where("applied"), "user_name", ["balance_after"], order=("ts", "partition", "offset"))
-    closing.write.mode("overwrite").parquet(f"{out}/closing_balances")
+    closing_wallets(wallets, result).write.mode("overwrite").parquet(f"{out}/closing_balances")
     return result.drop("ts")
 
 

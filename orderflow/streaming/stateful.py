@@ -31,21 +31,21 @@ def _sorted(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
 
 def debit_state(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Ledger rows of one user: amount = price * quantity, applied unless it
-    overflows; the balance is kept in the state."""
+    overflows; the balance, which may outgrow 64 bits, is kept in the state."""
     rows = _sorted(pdfs)
     if rows.empty:
         return
-    balance = state.get[0] if state.exists else int(rows["opening"].iloc[0])
+    balance = int(state.get[0]) if state.exists else int(rows["opening"].iloc[0])
     amounts, applied, after = [], [], []
     for price, qty in zip(rows["product_price"], rows["quantity"]):
         total = int(price) * int(qty)
-        ok = INT64_MIN <= total <= INT64_MAX and INT64_MIN <= balance - total <= INT64_MAX
+        ok = INT64_MIN <= total <= INT64_MAX
         if ok:
             balance -= total
-        amounts.append(total if INT64_MIN <= total <= INT64_MAX else None)
+        amounts.append(total if ok else None)
         applied.append(ok)
-        after.append(balance if ok else None)
-    state.update((balance,))
+        after.append(balance if ok and INT64_MIN <= balance <= INT64_MAX else None)
+    state.update((str(balance),))
     yield pd.DataFrame(
         {
             "partition": rows["partition"],
@@ -136,12 +136,10 @@ def quorum_state(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState, n:
     """Emit a key's session quorum as soon as its n-th pass arrives.
 
     The state keeps the key's verdict times and outcomes (a handful per
-    order) and the quorum times already emitted; it is dropped once the
-    watermark has passed the key's last verdict by the allowed lateness.
+    order) and the quorum times already emitted.  Late verdicts can move a
+    session's third pass or join two sessions: a session that holds an emitted
+    quorum time is not emitted again.
     """
-    if state.hasTimedOut:
-        state.remove()
-        return
     new = [p for p in pdfs if len(p)]
     if state.exists:
         times, passes, emitted = (list(x) for x in state.get)
@@ -156,7 +154,7 @@ def quorum_state(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState, n:
     for i in order + [None]:
         t = times[i] if i is not None else None
         if i is None or (last is not None and t - last > gap_us):
-            if quorum is not None and quorum not in emitted:
+            if quorum is not None and not any(start <= e <= last for e in emitted):
                 out.append((start, quorum, count))
                 emitted.append(quorum)
             if i is None:
@@ -170,8 +168,6 @@ def quorum_state(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState, n:
                 quorum = t
         last = t
     state.update((times, passes, emitted))
-    if times:
-        state.setTimeoutTimestamp(max(times) // 1000 + gap_us // 1000)
     if out:
         yield pd.DataFrame(
             {

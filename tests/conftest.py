@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -17,8 +16,6 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     s = local_session(cores=4, shuffle_partitions=4, app="orderflow-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="orderflow-tests-"))
     yield s
 
 
