@@ -112,7 +112,7 @@ class Model:
     size where a new one takes the place of the one before.
     """
 
-    KEPT_BITS = 21
+    KEPT_BITS = 22
 
     def __init__(self, table: np.ndarray, depth: int):
         self.table, self.depth = table, depth
@@ -123,7 +123,7 @@ class Model:
         """The log10 probability of the text in lower case, with its end."""
         data, before = contexts(text, self.depth)
         if self.met is None:
-            self.met = np.full(1 << self.KEPT_BITS, 2**64 - 1, dtype=np.uint64), np.zeros(1 << self.KEPT_BITS)
+            self.met = np.full(1 << self.KEPT_BITS, 2**64 - 1, dtype=np.uint64), np.zeros(1 << self.KEPT_BITS, dtype=np.float32)
         grams, (keys, known) = (before << _U8) | data, self.met
         places = (grams * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - self.KEPT_BITS)
         values = known[places]
@@ -133,7 +133,7 @@ class Model:
             keys[places[new]], known[places[new]] = grams[new], values[new]
             twice = new[keys[places[new]] != grams[new]]  # lost their place to another: the pairs stay consistent
             known[places[twice]] = self._bytes(keys[places[twice]] & _BYTE, keys[places[twice]] >> _U8)
-        return float(values.sum())
+        return float(values.sum(dtype=np.float64))
 
     def _bytes(self, data: np.ndarray, before: np.ndarray) -> np.ndarray:
         """The log10 probability of each byte after its context."""

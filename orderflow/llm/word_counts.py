@@ -17,7 +17,7 @@ from .words import LOWER, spans, to_bytes, word_hashes
 #: Follows the words of each text and counts as one.
 END = np.uint64(0)
 #: At most so many frequent words are sent to all tasks; the others' counts are joined.
-FREQUENT = 1 << 20
+FREQUENT = 1 << 17
 
 
 def tokens(text: bytes | None) -> np.ndarray:
