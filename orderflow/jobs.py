@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow import schemas as S
@@ -120,9 +121,25 @@ def credit_verdicts_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All three verdicts of every CREATED record; written to a verdict log."""
-    out = _out(spark, out_dir, "apply_rules", data_dir)
+    return _log_verdicts(spark, data_dir, _out(spark, out_dir, "apply_rules", data_dir), rules.service_rules())
+
+
+def apply_named_rules(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, named: Sequence[tuple[str, Column]] | None = None
+) -> DataFrame:
+    """The verdicts of any rules on every CREATED record; written to a verdict log.
+
+    ``named`` lists rules as in :func:`rules.apply_named_rules`; by default the service's three rules and the contracts
+    rule, which asks that the balance covers the unit price.
+    """
+    if named is None:
+        named = [*rules.service_rules(), (S.CONTRACTS_RULE, rules.credit_pass())]
+    return _log_verdicts(spark, data_dir, _out(spark, out_dir, "apply_named_rules", data_dir), named)
+
+
+def _log_verdicts(spark: SparkSession, data_dir: str, out: str, named: Sequence[tuple[str, Column]]) -> DataFrame:
     products, wallets = _side(spark, data_dir)
-    verdicts = rules.apply_rules(_accepted(spark, data_dir), products, wallets)
+    verdicts = rules.apply_named_rules(_accepted(spark, data_dir), products, wallets, named)
     written = write_table(verdicts, f"{out}/verdicts")
     messages = sinks.encode_verdicts(written, ("stage",))
     append_new(messages, f"{out}/verdict_log", ["src_partition", "src_offset", "stage"])
@@ -314,6 +331,14 @@ def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ lookups
 
 
+def verdict_log_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Logged verdicts compared with those the rules give; unreadable records of both logs are quarantined."""
+    out = _out(spark, out_dir, "verdict_log_audit", data_dir)
+    orders, _ = logs.split_rejects(ingest_orders(spark, data_dir, f"{out}/orders"))
+    verdicts, _ = logs.split_rejects(ingest_verdicts(spark, data_dir, f"{out}/verdicts"))
+    return audit.verdict_log_audit(rules.apply_rules(orders, *_side(spark, data_dir)), verdicts.where("key is not null"))
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "api_requests")
 
@@ -659,6 +684,21 @@ def entity_json_load(spark: SparkSession, data_dir: str, default_user_name: str
     return entities.load_entities(docs, default_user_name).drop("reject_reason")
 
 
+def payment_method_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every user's payment methods as JSON documents, written, and the rows loaded from them."""
+    out = _out(spark, out_dir, "payment_method_documents", data_dir)
+    documents = entities.export_payment_methods(read_table(spark, data_dir, "user_profiles"))
+    return entities.load_payment_methods(write_table(documents, f"{out}/documents")).drop("reject_reason")
+
+
+def contract_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every added contract as a JSON document, written, and the rows loaded from them."""
+    out = _out(spark, out_dir, "contract_documents", data_dir)
+    users = read_table(spark, data_dir, "user_profiles")
+    documents = entities.export_contracts(read_table(spark, data_dir, "contract_events"), users, _accepted(spark, data_dir))
+    return entities.load_contracts(write_table(documents, f"{out}/documents")).drop("reject_reason")
+
+
 def declared_order_view(spark: SparkSession, data_dir: str) -> DataFrame:
     records = logs.distinct_records(read_table(spark, data_dir, "order_log"))
     return views.register(views.declared_orders(records), views.ORDERS_VIEW)

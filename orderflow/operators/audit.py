@@ -103,3 +103,30 @@ def quality_row(ingested: DataFrame, late: DataFrame, log: str, count_non_create
         F.coalesce("l", F.lit(0)).alias("late"),
         (F.coalesce("n", F.lit(0)) if count_non_created else F.lit(None).cast("bigint")).alias("non_created"),
     )
+
+
+def verdict_log_audit(expected: DataFrame, logged: DataFrame) -> DataFrame:
+    """Logged verdicts against those the rules give, per order key and rule.
+
+    Both sides have key, analysed_from and pass.  finding is MISSING without a logged verdict, UNEXPECTED without an
+    expected one, CONTRADICTS when a logged outcome is none of the expected ones, and AGREES otherwise.
+    """
+    sides = expected.select("key", "analysed_from", "pass", F.lit(False).alias("_logged")).unionByName(
+        logged.select("key", "analysed_from", "pass", F.lit(True).alias("_logged"))
+    )
+    counted = sides.groupBy("key", "analysed_from").agg(
+        F.count_if(~F.col("_logged")).alias("expected"),
+        F.count_if(~F.col("_logged") & F.col("pass")).alias("expected_passes"),
+        F.count_if("_logged").alias("logged"),
+        F.count_if(F.col("_logged") & F.col("pass")).alias("logged_passes"),
+    )
+    contradicts = F.expr(
+        "(logged_passes > 0 and expected_passes = 0) or (logged > logged_passes and expected = expected_passes)"
+    )
+    finding = (
+        F.when(F.col("logged") == 0, "MISSING")
+        .when(F.col("expected") == 0, "UNEXPECTED")
+        .when(contradicts, "CONTRADICTS")
+        .otherwise("AGREES")
+    )
+    return counted.withColumn("finding", finding)

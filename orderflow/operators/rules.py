@@ -1,13 +1,15 @@
 """The three order rules: fraud, stock and credit.
 
 Each rule judges every CREATED order record and emits one verdict.  A rule
-is a name plus a boolean Column; :func:`apply_rules` evaluates all three in
-one scan of the orders and unpivots them into verdict rows, so the catalog
-and wallets are joined once.
+is a name plus a boolean Column; :func:`apply_named_rules` evaluates any list
+of them in one scan of the orders and unpivots them into verdict rows, so the
+catalog and wallets are joined once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -102,33 +104,24 @@ def credit_verdicts(accepted: DataFrame, wallets: DataFrame, basis: str = "unit"
     )
 
 
-def judged_orders(accepted: DataFrame, catalog: DataFrame, wallets: DataFrame, basis: str = "unit") -> DataFrame:
-    """CREATED records with the three rule outcomes as columns."""
-    judged = with_balance(with_stock(created_orders(accepted), catalog), wallets)
-    return (
-        judged.withColumn("fraud_pass", fraud_pass())
-        .withColumn("inventory_pass", inventory_pass())
-        .withColumn("credit_pass", credit_pass(basis))
-    )
+def service_rules(basis: str = "unit") -> list[tuple[str, Column]]:
+    """The fraud, stock and credit rules, in rule order."""
+    return [(S.FRAUD_RULE, fraud_pass()), (S.INVENTORY_RULE, inventory_pass()), (S.CREDIT_RULE, credit_pass(basis))]
 
 
-def apply_rules(accepted: DataFrame, catalog: DataFrame, wallets: DataFrame, basis: str = "unit") -> DataFrame:
-    """All three verdicts of every CREATED record, in one scan.
+def apply_named_rules(accepted: DataFrame, catalog: DataFrame, wallets: DataFrame, named: Sequence[tuple[str, Column]]) -> DataFrame:
+    """The verdict of each rule on every CREATED record, in one scan.
 
-    Columns: partition, offset, stage, key, ts, verdict_id, analysed_from,
-    order_id, pass.  stage is the rule's position: fraud 0, inventory 1, credit 2.
+    A rule is a name and a condition on the order's columns, ``stock`` (of the order's product, null if unknown) and
+    ``balance`` (of its user).  A condition that is null fails.  Columns: partition, offset, stage, key, ts, verdict_id,
+    analysed_from, order_id, pass.  stage is the rule's position, from 0.
     """
-    judged = judged_orders(accepted, catalog, wallets, basis)
-    rows = F.array(
-        *[
-            F.struct(F.lit(i).alias("stage"), F.lit(name).alias("analysed_from"), F.col(flag).alias("pass"))
-            for i, (name, flag) in enumerate(
-                [(S.FRAUD_RULE, "fraud_pass"), (S.INVENTORY_RULE, "inventory_pass"), (S.CREDIT_RULE, "credit_pass")]
-            )
-        ]
-    )
-    exploded = judged.select("partition", "offset", "key", "ts", "order_id", F.inline(rows))
-    return exploded.select(
+    judged = with_balance(with_stock(created_orders(accepted), catalog), wallets)
+    verdicts = [
+        F.struct(F.lit(i), F.lit(name), F.coalesce(condition, F.lit(False))) for i, (name, condition) in enumerate(named)
+    ]
+    rows = F.array(*verdicts).cast("array<struct<stage:int,analysed_from:string,pass:boolean>>")
+    return judged.select("partition", "offset", "key", "ts", "order_id", F.inline(rows)).select(
         "partition",
         "offset",
         "stage",
@@ -139,3 +132,8 @@ def apply_rules(accepted: DataFrame, catalog: DataFrame, wallets: DataFrame, bas
         "order_id",
         "pass",
     )
+
+
+def apply_rules(accepted: DataFrame, catalog: DataFrame, wallets: DataFrame, basis: str = "unit") -> DataFrame:
+    """The fraud (stage 0), stock (1) and credit (2) verdicts of every CREATED record."""
+    return apply_named_rules(accepted, catalog, wallets, service_rules(basis))

@@ -16,6 +16,7 @@ DEFAULT_USER_AGE = 34
 DEFAULT_PAYMENT_METHOD = {"id": 1, "name": "cartao"}
 DEFAULT_PRODUCT = {"id": 1, "name": "vacas leiteiras", "price": 22}
 DEFAULT_ORDER_ID = 1
+DEFAULT_CONTRACT_ID = 1
 DEFAULT_QUANTITY = 1
 DEFAULT_STATE = "CREATED"
 DEFAULT_IS_FRAUD = False
@@ -29,6 +30,7 @@ OPENING_BALANCE = 10_000
 FRAUD_RULE = "FraudService"
 INVENTORY_RULE = "InventoryService"
 CREDIT_RULE = "FinancialService"
+CONTRACTS_RULE = "ContractsService"
 RULES = (FRAUD_RULE, INVENTORY_RULE, CREDIT_RULE)
 
 # Order states.

@@ -13,31 +13,33 @@ from pyspark.sql import functions as F
 from orderflow.functions.keys import order_key
 
 
-def order_document() -> Column:
-    """The Order JSON of a decoded order row."""
-    return F.to_json(
+def nested_order() -> Column:
+    """A decoded order row as a struct shaped like the Order JSON."""
+    return F.struct(
+        F.col("order_id").alias("id"),
         F.struct(
-            F.col("order_id").alias("id"),
-            F.struct(
-                F.col("user_id").alias("id"),
-                F.col("user_name").alias("name"),
-                F.col("user_age").alias("age"),
-                F.col("payment_methods").alias("paymentMethods"),
-            ).alias("user"),
-            F.struct(
-                F.col("product_id").alias("id"),
-                F.col("product_name").alias("name"),
-                F.col("product_price").alias("price"),
-            ).alias("product"),
-            F.col("quantity").alias("quantity"),
-            F.col("state").alias("state"),
-            F.col("analysis").alias("analysis"),
-            F.col("is_fraud").alias("isFraud"),
-        ),
-        {"ignoreNullFields": "false"},
+            F.col("user_id").alias("id"),
+            F.col("user_name").alias("name"),
+            F.col("user_age").alias("age"),
+            F.col("payment_methods").alias("paymentMethods"),
+        ).alias("user"),
+        F.struct(
+            F.col("product_id").alias("id"),
+            F.col("product_name").alias("name"),
+            F.col("product_price").alias("price"),
+        ).alias("product"),
+        F.col("quantity").alias("quantity"),
+        F.col("state").alias("state"),
+        F.col("analysis").alias("analysis"),
+        F.col("is_fraud").alias("isFraud"),
     )
 
 
+def order_document() -> Column:
+    """The Order JSON of a decoded order row."""
+    return F.to_json(nested_order(), {"ignoreNullFields": "false"})
+
+
 def verdict_document() -> Column:
     """The verdict JSON of a decoded verdict row."""
     return F.to_json(

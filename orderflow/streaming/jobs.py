@@ -419,3 +419,13 @@ def order_stream_closing_balances(spark: SparkSession, out: str) -> DataFrame:
     """Each user's balance after the last record the stream settled."""
     results = spark.read.parquet(f"{out}/results")
     return tables.last_per(results, "user_name", ["balance_after"], order=("batch_id", "ts", "partition", "offset"))
+
+
+def current_order_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the order service over the log and return both current tables that it keeps: lookup names the table."""
+    out = out_dir or run_dir(spark, "order_stream")
+    order_stream(spark, data_dir, out)
+    by_key, by_id = order_stream_tables(spark, out)
+    columns = ["partition", "offset", "stage", "state"]
+    keyed = by_key.select(F.lit("key").alias("lookup"), F.col("key").alias("lookup_value"), *columns)
+    return keyed.unionByName(by_id.select(F.lit("id").alias("lookup"), F.col("order_id").cast("string").alias("lookup_value"), *columns))

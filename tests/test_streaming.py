@@ -103,3 +103,11 @@ def test_compacted_tables_equal_the_change_logs(spark, split_dir):
     assert _rows(streaming.current_by_id(spark, out), ["order_id", "key", "partition", "offset", "state"]) == want_id
     want = jobs.latest_by_id(spark, split_dir, out_dir=tempfile.mkdtemp(prefix="orderflow-out-"))
     assert want_id == _rows(want, ["order_id", "key", "partition", "offset", "state"])
+
+
+def test_streamed_tables_hold_the_latest_records(spark, sf_small):
+    rows = streaming.current_order_tables(spark, sf_small).collect()
+    assert {r.state for r in rows if r.stage == 2} == {"FINISHED"} and {r.stage for r in rows} == {0, 2}
+    for lookup, latest, column in (("key", jobs.latest_by_key, "key"), ("id", jobs.latest_by_id, "order_id")):
+        found = sorted((r.lookup_value, r.partition, r.offset) for r in rows if r.lookup == lookup)
+        assert found == sorted((str(r[column]), r.partition, r.offset) for r in latest(spark, sf_small).collect())
