@@ -103,13 +103,15 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         before, number = number, reached.count()
 
     entered = reached.join(entries, ["file", "at"]).groupBy("file", "run").agg(F.min("at").alias("entry"))
-    records = placed.join(entered, ["file", "run"]).where("at >= entry")
-    whole = records.where(f"size = span + {len(BLANK) + len(MAGIC)}").select("file", "block", "place")
-    cut = records.where(f"size <> span + {len(BLANK) + len(MAGIC)}").select("file", F.col("at").alias("start"), "next")
+    known = placed.join(entered, ["file", "run"], "left").withColumn("record", F.coalesce(F.col("at") >= F.col("entry"), F.lit(False)))
+    # Few pieces are not one whole record: a file's start, records cut by blocks or by magic lines in them, and these lines.
+    whole = F.coalesce(F.col("size") == F.col("span") + len(BLANK) + len(MAGIC), F.lit(False))
+    others = known.where(~(F.col("record") & whole)).select("file", "block", "place", "at", "next", "record").checkpoint()
+    cut = others.where("record").select("file", F.col("at").alias("start"), "next")
     parts = cut.join(placed.select("file", "block", "place", "at"), "file").where("start <= at and at < next")
-    joined = pieces.join(parts, ["file", "block", "place"]).groupBy("file", "start").agg(F.array_sort(F.collect_list(F.struct("at", "value"))).alias("parts"))
+    joined = pieces.join(bounded_broadcast(parts.drop("next")), ["file", "block", "place"]).groupBy("file", "start").agg(F.array_sort(F.collect_list(F.struct("at", "value"))).alias("parts"))
     joined = joined.select(F.array_join("parts.value", MAGIC).alias("value"))
-    values = pieces.join(bounded_broadcast(whole), ["file", "block", "place"], "left_semi").select("value").union(joined)
+    values = pieces.join(bounded_broadcast(others.select("file", "block", "place")), ["file", "block", "place"], "left_anti").select("value").union(joined)
 
     body = F.octet_length(F.substring_index("value", BLANK, 2)) + 4
     http = F.substring_index(F.substring_index("value", BLANK, 2), BLANK, -1)
