@@ -5,6 +5,10 @@ at most k shingles. The shingle domain is cut into parts, so many that one part
 each part into smaller ones; leaving out every choice of k2 smaller parts in turn gives signatures of which the two sets
 must share one. Only pairs that share a signature are compared, exactly.
 
+Each set also has a sketch of parities: bit i tells whether it has an odd number of shingles that hash to i. Two sets differ
+in at least as many shingles as their sketches differ in bits, so most pairs below the similarity are told by their sketches,
+and no others are.
+
 Shingles of very many documents would put unrelated documents under one signature. They are left out of the signatures:
 that can't add differences. A set with too few other shingles for the guarantee also gets signatures of all of them.
 """
@@ -18,7 +22,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.lookup import bounded_broadcast
@@ -32,6 +36,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 #: At most so many shingles count as frequent.
 FREQUENT = 1 << 20
+#: 64-bit words in a sketch.
+SKETCH_WORDS = 16
 
 
 def shingle_set(text: bytes | None, size: int = SHINGLE_WORDS) -> np.ndarray:
@@ -102,6 +108,19 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int = PERCEN
     return distinct(np.concatenate(out)) if out else shingles[:0]
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """The parities of the numbers of shingles that hash to each of the sketch's bits."""
+    bits = 64 * SKETCH_WORDS
+    place = (mixed(shingles, 11) % np.uint64(bits)).astype(np.int64)
+    return np.packbits((np.bincount(place, minlength=bits) & 1).astype(np.uint8)).view(np.int64)
+
+
+def _may_be_similar(percent: int) -> Column:
+    """Whether sets x and y of sizes n are not told apart by their sketches."""
+    differ = " + ".join(f"bit_count(x.sketch[{i}] ^ y.sketch[{i}])" for i in range(SKETCH_WORDS))
+    return F.expr(f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n) and {100 + percent} * ({differ}) <= {100 - percent} * (x.n + y.n)")
+
+
 def frequent_shingles(docs: DataFrame, size: int = SHINGLE_WORDS, most: int = FREQUENT) -> np.ndarray:
     """Sorted hashes of shingles that very many documents hold, at most `most`.
 
@@ -155,18 +174,19 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
         shingles = shingle_set(text, size)
         digest = xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None
         if digest is None or doc_id is None or digest in sent:
-            yield doc_id, len(shingles), digest, None, None
+            yield doc_id, len(shingles), digest, None, None, None
             return
         sent.add(digest)
         keys = signatures(shingles, frequent.value, percent, shared.value)
-        yield doc_id, len(shingles), digest, keys.view(np.int64).tolist(), shingles.tobytes() if len(keys) else None
+        sent_set = (sketch(shingles).tolist(), shingles.tobytes()) if len(keys) else (None, None)
+        yield doc_id, len(shingles), digest, keys.view(np.int64).tolist(), *sent_set
 
-    columns = "doc_id long, n_shingles long, digest binary, signatures array<long>, shingles binary"
+    columns = "doc_id long, n_shingles long, digest binary, signatures array<long>, sketch array<long>, shingles binary"
     members = write_table(map_rows(docs, describe, columns), run_dir(spark, "similar-sets"))
     filed = members.where("doc_id is not null and digest is not null")
     # Equal sets are one class, named by its first document and represented by one row that has the set.
     classes = filed.groupBy("digest").agg(F.min("doc_id").alias("id"), F.min(F.when(F.col("signatures").isNotNull(), F.col("doc_id"))).alias("doc_id"))
-    sets = filed.where("shingles is not null").join(classes, ["digest", "doc_id"]).select("id", F.col("n_shingles").alias("n"), "signatures", "shingles")
+    sets = filed.where("shingles is not null").join(classes, ["digest", "doc_id"]).select("id", F.col("n_shingles").alias("n"), "signatures", "sketch", "shingles")
 
     filed = sets.select("id", "n", F.explode("signatures").alias("signature")).checkpoint()
     # Sets under one signature are all compared with one of them, and then only across the groups that this leaves. The one
@@ -176,13 +196,15 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
     central = F.max(F.struct("company", "id")).over(Window.partitionBy("signature"))["id"]
     hubs = filed.join(company, "id").select("id", central.alias("hub")).where("id <> hub")
     tried = hubs.select(F.least("hub", "id").alias("a"), F.greatest("hub", "id").alias("b")).distinct().checkpoint()
-    links = _similar(tried, sets, percent).checkpoint()
+    x, y = (sets.select("id", "n", "sketch").alias(side) for side in "xy")
+    likely = tried.join(x, F.col("a") == F.col("x.id")).join(y, F.col("b") == F.col("y.id")).where(_may_be_similar(percent))
+    links = _similar(likely.select("a", "b").checkpoint(), sets, percent).checkpoint()
     roots = components(links)
     rooted = filed.join(roots, filed["id"] == roots["node"], "left").select("signature", "id", "n", F.coalesce("root", "id").alias("root"))
     several = rooted.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("signature")
-    rooted = rooted.join(several, "signature")
+    rooted = rooted.join(several, "signature").join(sets.select("id", "sketch"), "id")
     x, y = rooted.alias("x"), rooted.alias("y")
-    across = x.join(y, F.expr(f"x.signature = y.signature and x.id < y.id and x.root <> y.root and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"))
+    across = x.join(y, F.expr("x.signature = y.signature and x.id < y.id and x.root <> y.root") & _may_be_similar(percent))
     across = across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct().join(tried, ["a", "b"], "left_anti").checkpoint()
     roots = components(links.union(_similar(across, sets, percent)))
 

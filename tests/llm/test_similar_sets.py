@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from orderflow.llm.similar_sets import signatures, similar_groups
+from orderflow.llm.similar_sets import signatures, similar_groups, sketch
 
 from .corpora import SPACED, corpus, frame, lower
 
@@ -67,3 +67,11 @@ def test_no_rows_and_rows_without_id(spark):
     rows = [(None, "a b c d e f"), (4, "A b c d e f"), (4, "a b c d e f"), (9, "a b c d e f"), (2, None), (3, "")]
     found = sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in similar_groups(frame(spark, rows)).collect())
     assert found == [(0, 2, None), (2, 0, 2), (3, 0, 3), (4, 2, 4), (4, 2, 4), (9, 2, 4)]
+
+
+def test_sketches_never_tell_more_differences_than_there_are():
+    rng = np.random.default_rng(3)
+    for common, own in ((0, 1), (5, 0), (40, 9), (3000, 700)):
+        shared = rng.integers(0, 2**63, common, dtype=np.uint64)
+        x, y = (sketch(np.concatenate([shared, rng.integers(0, 2**63, own, dtype=np.uint64)])) for _ in range(2))
+        assert int(np.bitwise_count(x.view(np.uint64) ^ y.view(np.uint64)).sum()) <= 2 * own
