@@ -8,6 +8,7 @@ Cells counted twice or more are folded into a bitmap of fixed size that every ta
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -30,6 +31,14 @@ class RepeatFilter:
     def __init__(self, bitmap: np.ndarray, segments: int, slots: int):
         self.bitmap, self.segments, self.slots = bitmap, segments, slots
 
+    def __getstate__(self) -> tuple[bytes, int, int]:
+        """Every machine keeps a file of what is broadcast; a bitmap with few bits set makes a small one."""
+        return zlib.compress(self.bitmap.tobytes(), 1), self.segments, self.slots
+
+    def __setstate__(self, state: tuple[bytes, int, int]) -> None:
+        bits, self.segments, self.slots = state
+        self.bitmap = np.frombuffer(zlib.decompress(bits), dtype=np.uint8)
+
     def __call__(self, keys: np.ndarray) -> np.ndarray:
         base = segment_of(keys, self.segments).astype(np.int64) * self.slots
         maybe = np.arange(len(keys))
