@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import run_dir, write_table
 from .batches import map_rows
 from .repeats import repeat_filter
 from .substrings import runs_of
@@ -89,7 +90,9 @@ def repeated_bytes(docs: DataFrame, size: int = BYTES, filter_bits: int = 1 << 2
             yield digest, doc_id, text_key, start, end - start, None if digest in sent else run
             sent.add(digest)
 
-    runs = map_rows(docs.where("doc_id is not null"), candidates, "run binary, doc_id long, text_key long, start int, strings int, bytes binary")
+    columns = "run binary, doc_id long, text_key long, start int, strings int, bytes binary"
+    # Written, as it is read twice and finding the runs costs more than reading them.
+    runs = write_table(map_rows(docs.where("doc_id is not null"), candidates, columns), run_dir(docs.sparkSession, "byte-runs"))
     firsts = runs.groupBy("run").agg(F.min("doc_id").alias("first_id"), F.first("bytes", ignorenulls=True).alias("bytes"))
     joined = runs.drop("bytes").join(firsts, "run")
     whole = joined.where("doc_id > first_id").select("doc_id", "text_key", "start", "strings")
