@@ -93,7 +93,7 @@ ms-pl | microsoft | microsoft public licen[sc]e
 ms-rl | microsoft | microsoft reciprocal licen[sc]e
 qpl-1.0 | public | q public licen[sc]e(?: (?:version |v)?1(?: 0)?)?
 sil-ofl-1.1 | font | (?:sil )?open font licen[sc]e(?: (?:version |v)?1 1)?
-wtfpl | wtf | do what the f\\w* you want to public licen[sc]e(?: version 2)?
+wtfpl | do what the f | do what the f\\w* you want to public licen[sc]e(?: version 2)?
 wtfpl | wtfpl | wtfpl
 unlicense | released | this is free and unencumbered software released into the public domain
 unlicense | unlicense | (?:the )?unlicense
@@ -118,8 +118,8 @@ public-domain | public | (?:released into|dedicated to|in) the public domain
 proprietary | rights | all rights reserved
 """
 
-#: Any text with a detection has one of these.
-KEYWORDS = r"(?i)licen[sc]|\bcc|gpl|bsd|wtfpl|copyright|public|permission|redistribution|rights|endorse|advertising|commons"
+#: Any text with a detection has one of these. A word may also begin after an underscore, which \b does not see.
+KEYWORDS = r"(?i)licen[sc]|(?<![A-Za-z0-9])cc|gpl|bsd|wtfpl|copyright|public|permission|redistribution|rights|endorse|advertising|commons|attribution"
 
 
 def rules() -> list[tuple[str, str, str, float]]:

@@ -1,8 +1,9 @@
 from __future__ import annotations
 
 import random
+import re
 
-from orderflow.llm.licenses import PHRASES, rules, scan_licenses
+from orderflow.llm.licenses import KEYWORDS, PHRASES, rules, scan_licenses
 
 from .corpora import PLAIN, corpus, frame, lower, prose
 
@@ -38,3 +39,33 @@ def test_specific_signatures_hide_what_they_contain(spark):
     assert found == dict(enumerate(texts.values()))
     assert len(rules()) > 200
     assert scan_licenses(frame(spark, [])).count() == 0
+
+
+def test_keywords_let_all_detections_through(spark):
+    # Made-up notices, each with no other keyword.
+    texts = {
+        "Photo: J. Doe, _CC BY 4.0_": (1, "cc-by"),
+        "_cc0_": (0, "cc0-1.0"),
+        "DO WHAT THE FUCK YOU WANT TO PUBLIC LICENSE Version 2, December 2004": (0, "wtfpl"),
+        "MIT No Attribution": (0, "mit-0"),
+    }
+    found = {r.doc_id: (r.n_base, r.labels) for r in scan_licenses(frame(spark, list(enumerate(texts)))).collect()}
+    assert found == dict(enumerate(texts.values()))
+
+
+def wordings(pattern: str, rng: random.Random) -> str:
+    """A random text that a rule's pattern matches."""
+    pattern = pattern.replace("(?<= )", "").replace("(?= )", "").replace(r"\w*", "")
+    while group := re.search(r"\(\?:([^()]*)\)(\??)", pattern):
+        chosen = rng.choice(group[1].split("|")) if not group[2] or rng.random() < 0.5 else ""
+        pattern = pattern[: group.start()] + chosen + pattern[group.end() :]
+    pattern = re.sub(r"\[([^]]*)\]", lambda m: rng.choice("1234" if "-" in m[1] else m[1]), pattern)
+    return re.sub(r"(.)\?", lambda m: rng.choice((m[1], "")), pattern)
+
+
+def test_each_rule_has_a_keyword_of_all_its_wordings():
+    rng = random.Random(1)
+    for label, keyword, pattern, _ in rules():
+        for _ in range(50):
+            text = f" {wordings(pattern, rng)} "
+            assert re.search(pattern, text) and keyword in text and re.search(KEYWORDS, text), (label, text)
