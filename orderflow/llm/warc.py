@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.lookup import bounded_broadcast
-from ..session import shared_dir
+from ..session import run_dir, shared_dir
 
 MAGIC = "WARC/1.1\r\n"
 BLANK = "\r\n\r\n"
@@ -58,9 +58,16 @@ def write_archives(pages: DataFrame, path: str, captured: str = "1970-01-01T00:0
 
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
     """The texts after each magic line, in file order: file, block, place, value. The first of a file is what stands before
-    its first magic line."""
+    its first magic line.
+
+    How Spark cuts files into blocks depends on the cores at hand, so the pieces are written once with their keys, and all
+    later steps read them from there.
+    """
     rows = spark.read.option("lineSep", MAGIC).text(path)
-    return rows.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place"), "value")
+    keys = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place")
+    written = run_dir(spark, "pieces")
+    rows.select(*keys, "value").write.option("compression", "zstd").parquet(written)
+    return spark.read.parquet(written)
 
 
 def _header(head: Column, name: str) -> Column:

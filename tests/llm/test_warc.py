@@ -49,6 +49,22 @@ def test_records_come_back_whole(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
 
+def test_records_do_not_depend_on_how_later_scans_cut_the_files(spark):
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    rows = pages(2)
+    path = run_dir(spark, "test-archives")
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(3), path)
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20000b")
+        found = read_archives(spark, path)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "7000b")
+        found = found.collect()
+        assert {(r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in found} == expected(rows)
+        assert len(found) == len(rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_no_rows_and_rows_without_id(spark):
     path = run_dir(spark, "test-archives")
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
