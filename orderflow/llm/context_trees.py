@@ -6,13 +6,12 @@ and of its longer contexts' together; this gives, at each node, the weight of st
 is the mix of the estimates along its context with these weights.
 
 Nodes are worked out in groups that share the two nearest bytes; contexts of one byte and none are few and are finished on
-the driver. The model sent to the tasks is a hash table of fixed size. Nodes that lose their place there to a more frequent
-one are answered for by the next shorter context.
+the driver. Each group gives the probability of every byte that follows a context anywhere in the texts, also in those that
+are not learned from. This table is sent to all tasks if it is small, and otherwise joined with groups of texts.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,13 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
-from .words import LOWER, mixed, to_bytes
+from .batches import values
+from .words import LOWER, distinct, to_bytes
 
 DEPTH = 5
-TABLE_BITS = 24
+#: A table of at most so many bytes after contexts is sent to all tasks.
+HELD = 1 << 22
+#: Larger tables are joined with groups of texts of about so many bytes.
+GROUP_BYTES = 16_000_000
 #: Ends each text and fills the contexts before its start; it never occurs in UTF-8.
 EDGE = 0xFF
-_CHANCE_BITS = 20
 _U8, _U16 = np.uint64(8), np.uint64(16)
 _BYTE = np.uint64(0xFF)
 
@@ -93,93 +95,77 @@ def _levels(grams: np.ndarray, counts: np.ndarray, depth: int) -> list[Level]:
     return out
 
 
-def _hashes(context: np.ndarray, length: int) -> np.ndarray:
-    return mixed(context, length)
+class Chances:
+    """The log10 probabilities of bytes after their contexts, for different `grams` (a context with the byte that follows).
 
-
-def _entry(hashes: np.ndarray, decision: np.ndarray | np.uint64) -> np.ndarray:
-    return (hashes ^ decision) * np.uint64(0xD6E8FEB86659FD93)
-
-
-def _tags(keys: np.ndarray) -> np.ndarray:
-    return ((keys >> _U8) & np.uint64(0xFFF) | np.uint64(1)).astype(np.uint32)
-
-
-class Model:
-    """Chances of a one for the nodes in the table; a table entry holds a tag of the node and its chance.
-
-    Texts repeat most of their contexts, so each process keeps the probabilities of bytes it has met, in a table of fixed
-    size where a new one takes the place of the one before.
+    A gram is found by its hash. Those that lose their place to another are kept in order beside the table.
     """
 
-    KEPT_BITS = 22
+    def __init__(self, grams: np.ndarray, chances: np.ndarray, depth: int):
+        self.grams, self.chances, self.depth = grams, chances, depth
+        self.table: tuple[np.ndarray, ...] | None = None
 
-    def __init__(self, table: np.ndarray, depth: int):
-        self.table, self.depth = table, depth
-        self.shift = np.uint64(64 - int(np.log2(len(table))))
-        self.met: tuple[np.ndarray, np.ndarray] | None = None
-
-    def log10(self, text: bytes | None) -> float:
-        """The log10 probability of the text in lower case, with its end."""
-        data, before = contexts(text, self.depth)
-        if self.met is None:
-            self.met = np.full(1 << self.KEPT_BITS, 2**64 - 1, dtype=np.uint64), np.zeros(1 << self.KEPT_BITS, dtype=np.float32)
-        grams, (keys, known) = (before << _U8) | data, self.met
-        places = (grams * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - self.KEPT_BITS)
-        values = known[places]
-        new = np.flatnonzero(keys[places] != grams)
-        if len(new):
-            values[new] = self._bytes(data[new], before[new])
-            keys[places[new]], known[places[new]] = grams[new], values[new]
-            twice = new[keys[places[new]] != grams[new]]  # lost their place to another: the pairs stay consistent
-            known[places[twice]] = self._bytes(keys[places[twice]] & _BYTE, keys[places[twice]] >> _U8)
-        return float(values.sum(dtype=np.float64))
-
-    def _bytes(self, data: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """The log10 probability of each byte after its context."""
-        total = np.zeros(len(data))
-        for t in range(8):
-            decision = np.uint64(1 << t) | (data >> np.uint64(8 - t))
-            chance, left = np.full(len(data), 0.5), np.arange(len(data))
-            for length in range(self.depth, -1, -1):
-                keys = _entry(_hashes(before[left] >> np.uint64(8 * (self.depth - length)), length), decision[left])
-                found = self.table[keys >> self.shift]
-                seen = (found >> np.uint32(_CHANCE_BITS)) == _tags(keys)
-                chance[left[seen]] = ((found[seen] & np.uint32(2**_CHANCE_BITS - 1)) + 0.5) / 2**_CHANCE_BITS
-                left = left[~seen]
-                if not len(left):
-                    break
-            one = (data >> np.uint64(7 - t)) & np.uint64(1) == 1
-            total += np.log10(np.where(one, chance, 1 - chance))
-        return total
+    def _places(self, grams: np.ndarray) -> np.ndarray:
+        return (grams * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(63 - len(self.grams).bit_length())
 
+    def _build(self) -> tuple[np.ndarray, ...]:
+        size = 2 << len(self.grams).bit_length()
+        keys, known = np.full(size, 2**64 - 1, dtype=np.uint64), np.zeros(size, dtype=np.float32)
+        places = self._places(self.grams)
+        keys[places] = self.grams
+        placed = keys[places] == self.grams
+        known[places[placed]] = self.chances[placed]
+        others = np.flatnonzero(~placed)
+        others = others[np.argsort(self.grams[others])]
+        return keys, known, self.grams[others], self.chances[others]
 
-def learn(texts: DataFrame, depth: int = DEPTH, table_bits: int = TABLE_BITS) -> Broadcast:
-    """The model of all rows of `texts` (one binary column), as a broadcast `Model` of four bytes times 2**table_bits."""
-    spark = texts.sparkSession
+    def log10(self, text: bytes | None) -> float:
+        """The log10 probability of the text in lower case, with its end. All its grams must be in the table."""
+        if self.table is None:
+            self.table = self._build()
+        keys, known, others, chances = self.table
+        grams = _grams(text, self.depth)
+        places = self._places(grams)
+        found = known[places]
+        left = np.flatnonzero(keys[places] != grams)
+        if len(left):
+            found[left] = chances[np.searchsorted(others, grams[left])]
+        return float(found.sum(dtype=np.float64))
+
+
+def _grams(text: bytes | None, depth: int) -> np.ndarray:
+    byte, before = contexts(text, depth)
+    return (before << _U8) | byte
+
+
+def learn(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
+    """The log10 probability of each byte after each context that occurs in `docs` (held_out, text as binary), learned from
+    the rows that are not held out: gram, chance."""
+    spark = docs.sparkSession
     shared_dir(spark)
     groups = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = 64
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held, n = [], 0
-            for i, text in enumerate(batch.column(0)):
-                byte, before = contexts(text.as_py(), depth)
-                held.append((before << _U8) | byte)
-                n += len(byte)
+            held, n = {True: [], False: []}, 0
+            for i, (held_out, text) in enumerate(zip(values(batch.column(0)), values(batch.column(1)))):
+                held[held_out].append(_grams(text, depth))
+                n += len(held[held_out][-1])
                 if n > 16_000_000 or i == len(batch) - 1:
-                    keys = np.sort(np.concatenate(held))
-                    edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
-                    yield pa.RecordBatch.from_pydict({"gram": keys[edges[:-1]].view(np.int64), "n": np.diff(edges)})
-                    held, n = [], 0
-
-    grams = texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+                    for unseen, found in held.items():
+                        if found:
+                            keys = np.sort(np.concatenate(found))
+                            edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
+                            yield pa.RecordBatch.from_pydict({"gram": keys[edges[:-1]].view(np.int64), "n": np.diff(edges) * (not unseen)})
+                    held, n = {True: [], False: []}, 0
+
+    grams = docs.select("held_out", "text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     near = F.pmod(F.xxhash64(F.shiftrightunsigned("gram", 8 * (depth - 1))), F.lit(groups)).alias("near")
     grams = grams.select("gram", "n", near).checkpoint()
 
     def levels(table: pa.Table) -> list[Level]:
-        return _levels(table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy().astype(float), depth)
+        counts = table["n"].to_numpy()
+        return _levels(table["gram"].to_numpy().view(np.uint64)[counts > 0], counts[counts > 0].astype(float), depth)
 
     def weigh(table: pa.Table) -> pa.Table:
         two = levels(table)[-1]
@@ -194,46 +180,65 @@ def learn(texts: DataFrame, depth: int = DEPTH, table_bits: int = TABLE_BITS) ->
     root_chance, known, rest = none.mix(np.zeros(len(none.nodes)), np.ones(len(none.nodes)))
     at = np.searchsorted(none.nodes, one.nodes & _BYTE)
     one_chance, known, rest = one.mix(known[at], rest[at])
-    nearest = spark.sparkContext.broadcast((one.nodes, known, rest))
-
-    def entries(level: Level, chance: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        keys = _entry(_hashes(level.nodes >> _U8, length), level.nodes & _BYTE)
-        values = np.minimum(chance * 2**_CHANCE_BITS, 2**_CHANCE_BITS - 1).astype(np.uint32) | (_tags(keys) << np.uint32(_CHANCE_BITS))
-        return (keys >> np.uint64(64 - table_bits)).astype(np.uint32), values, (level.zeros + level.ones).astype(np.float32)
-
-    def by_part(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.Table:
-        slots, values, weights = (np.concatenate(x) for x in zip(*found))
-        order = np.argsort(slots)
-        slots, values, weights = slots[order], values[order], weights[order]
-        ends = np.searchsorted(slots, np.arange(parts + 1, dtype=np.int64) << (table_bits - 6))
-        cut = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
-        return pa.table({"part": pa.array(range(parts), pa.int32()), "slots": cut(slots), "values": cut(values), "weights": cut(weights)})
+    nearest = spark.sparkContext.broadcast((none.nodes, root_chance, one.nodes, one_chance, known, rest))
 
     def spread(table: pa.Table) -> pa.Table:
-        nodes, known, rest = nearest.value
-        found, above = [], None
-        for length, level in enumerate(reversed(levels(table)), 2):
-            shorter = ((level.nodes >> _U16) << _U8) | (level.nodes & _BYTE)
-            at = np.searchsorted(nodes if above is None else above, shorter)
+        root, root_chance, above, one_chance, known, rest = nearest.value
+        seen = [(root, root_chance), (above, one_chance)]
+        for level in reversed(levels(table)):
+            at = np.searchsorted(above, ((level.nodes >> _U16) << _U8) | (level.nodes & _BYTE))
             chance, known, rest = level.mix(known[at], rest[at])
             above = level.nodes
-            found.append(entries(level, chance, length))
-        return by_part(found)
-
-    def fill(key: tuple, table: pa.Table) -> pa.Table:
-        slots, values, weights = (np.concatenate([np.frombuffer(x.as_buffer(), dtype=t) for x in table[c]]) for c, t in (("slots", np.uint32), ("values", np.uint32), ("weights", np.float32)))
-        order = np.lexsort((values, weights))
-        part = np.zeros(1 << (table_bits - 6), dtype=np.uint32)
-        part[slots[order] & np.uint32(len(part) - 1)] = values[order]
-        return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), "cells": pa.array([zlib.compress(part.tobytes(), 1)], pa.binary())})
-
-    tables = grams.groupBy("near").applyInArrow(spread, "part int, slots binary, values binary, weights binary")
-    tables = tables.groupBy("part").applyInArrow(fill, "part int, cells binary")
-    table = np.zeros(1 << table_bits, dtype=np.uint32)
-    for part, cells in tables.toLocalIterator():
-        own = np.frombuffer(zlib.decompress(cells), dtype=np.uint32)
-        table[part * len(own) : (part + 1) * len(own)] = own
-    for level, chance, length in ((one, one_chance, 1), (none, root_chance, 0)):
-        slots, values, _ = entries(level, chance, length)
-        table[slots] = values
-    return spark.sparkContext.broadcast(Model(table, depth))
+            seen.append((above, chance))
+        grams = table["gram"].to_numpy().view(np.uint64)
+        byte, before, total = grams & _BYTE, grams >> _U8, np.zeros(len(grams))
+        for t in range(8):
+            decision, one = np.uint64(1 << t) | (byte >> np.uint64(8 - t)), (byte >> np.uint64(7 - t)) & np.uint64(1) == 1
+            chance = np.full(len(grams), 0.5)
+            for length, (nodes, chances) in enumerate(seen):
+                if len(nodes):  # the longest context seen decides
+                    node = _at_length(before, length, depth) | decision
+                    at = np.minimum(np.searchsorted(nodes, node), len(nodes) - 1)
+                    chance = np.where(nodes[at] == node, chances[at], chance)
+            total += np.log10(np.where(one, chance, 1 - chance))
+        return pa.table({"gram": table["gram"], "chance": pa.array(total.astype(np.float32))})
+
+    return grams.groupBy("near").applyInArrow(spread, "gram long, chance float").checkpoint()
+
+
+def _at_length(before: np.ndarray, length: int, depth: int) -> np.ndarray:
+    """The nodes' part for the `length` nearest bytes of each context."""
+    return (before >> np.uint64(8 * (depth - length))) << _U8
+
+
+def _chances(table: pa.Table, depth: int) -> Chances:
+    return Chances(table["gram"].to_numpy().view(np.uint64), table["chance"].to_numpy(), depth)
+
+
+def hold(chances: DataFrame, depth: int = DEPTH, most: int = HELD) -> Broadcast | None:
+    """What `learn` returned as a broadcast `Chances`, or None if it has more than `most` rows."""
+    if chances.count() > most:
+        return None
+    return chances.sparkSession.sparkContext.broadcast(_chances(chances.toArrow(), depth))
+
+
+def rate(docs: DataFrame, chances: DataFrame, depth: int = DEPTH, size: int = GROUP_BYTES) -> DataFrame:
+    """`docs` (doc_id, held_out, text as binary) with each text's log10 probability as score, for tables of any size.
+
+    Texts are handled in groups of about `size` bytes, each with the part of the table that it needs.
+    """
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = max(total // size + 1, 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    docs = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("part"), "doc_id", "held_out", "text")
+
+    def needed(table: pa.Table) -> pa.Table:
+        grams = distinct(np.concatenate([_grams(text, depth) for text in values(table["text"])]))
+        return pa.table({"part": pa.array(np.full(len(grams), table["part"][0].as_py())), "gram": grams.view(np.int64)})
+
+    def score(texts: pa.Table, known: pa.Table) -> pa.Table:
+        own = _chances(known, depth)
+        scores = pa.array([own.log10(text) for text in values(texts["text"])], pa.float64())
+        return texts.select(["doc_id", "held_out", "text"]).append_column("score", scores)
+
+    parts = docs.groupBy("part").applyInArrow(needed, "part long, gram long").join(chances, "gram").select("part", "gram", "chance")
+    return docs.groupBy("part").cogroup(parts.groupBy("part")).applyInArrow(score, "doc_id long, held_out boolean, text binary, score double")

@@ -52,7 +52,10 @@ def context_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("text").cast("binary").alias("text"))
     learned = docs.where("not held_out").select("text")
-    model = context_trees.learn(learned)
+    chances = context_trees.learn(docs)
+    model = context_trees.hold(chances)
+    if model is None:
+        return word_counts.score(context_trees.rate(docs, chances), learned)
     return word_counts.score(docs, learned, lambda text: model.value.log10(text))
 
 

@@ -39,11 +39,11 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def score(docs: DataFrame, learned: DataFrame, model: Callable[[bytes | None], float], most: int = FREQUENT) -> DataFrame:
+def score(docs: DataFrame, learned: DataFrame, model: Callable[[bytes | None], float] | None = None, most: int = FREQUENT) -> DataFrame:
     """Each row of `docs` (doc_id, held_out, text as binary) with its log10 probability under word counts and a model.
 
     The word counts are those of `learned` (one binary column). Returns doc_id, held_out, n_tokens, n_known (tokens with a
-    count), train_tokens, base_score and score, which is the model's.
+    count), train_tokens, base_score and score, which is the model's, or without a model that of a column score in `docs`.
     """
     spark = docs.sparkSession
     shared_dir(spark)
@@ -60,18 +60,18 @@ def score(docs: DataFrame, learned: DataFrame, model: Callable[[bytes | None], f
     rows = sorted(counts.where(F.col("n") >= least).toLocalIterator())
     often = spark.sparkContext.broadcast((np.array([r[0] for r in rows], dtype=np.int64), np.array([r[1] for r in rows], dtype=np.int64)))
 
-    def measure(doc_id: int, held_out: bool, text: bytes | None):
+    def measure(doc_id: int, held_out: bool, text: bytes | None, scored: float | None = None):
         words, numbers = often.value
         own = tokens(text).view(np.int64)
         at = np.minimum(np.searchsorted(words, own), max(len(words) - 1, 0))
         known = words[at] == own if len(words) else np.zeros(len(own), dtype=bool)
         row[0] += 1
         name = (TaskContext.get().partitionId() << 40) + row[0]
-        yield name, doc_id, held_out, len(own), int(known.sum()), float(np.log10(numbers[at[known]] + 1).sum()), model(text), own[~known].tolist()
+        yield name, doc_id, held_out, len(own), int(known.sum()), float(np.log10(numbers[at[known]] + 1).sum()), model(text) if model else scored, own[~known].tolist()
 
     row = [0]
     columns = "row long, doc_id long, held_out boolean, n_tokens long, known long, sum double, score double, rare array<long>"
-    measured = write_table(map_rows(docs.select("doc_id", "held_out", "text"), measure, columns), run_dir(spark, "scores"))
+    measured = write_table(map_rows(docs.select("doc_id", "held_out", "text", *([] if model else ["score"])), measure, columns), run_dir(spark, "scores"))
     rare = measured.select("row", F.explode("rare").alias("word")).join(counts.where(F.col("n") < least), "word")
     rare = rare.groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("rest"))
     base = F.col("sum") + F.coalesce("rest", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(float(total + words + 1)))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orderflow.llm.context_trees import EDGE, learn
+from orderflow.llm.context_trees import EDGE, hold, learn, rate
 from orderflow.llm.queries import context_tree_scores
 from orderflow.llm.word_counts import score
 
@@ -18,7 +18,7 @@ class Tree:
     """Context-tree weighting as defined, node by node."""
 
     def __init__(self, texts: list[bytes], depth: int):
-        self.depth, self.counts = depth, {}
+        self.depth, self.counts, self.known = depth, {}, {}
         for text in texts:
             for context, decision, bit in self.decisions(text):
                 for length in range(depth + 1):
@@ -42,7 +42,9 @@ class Tree:
     def evidence(self, node) -> float:
         if len(node[0]) == self.depth:
             return self.own(node)
-        return np.logaddexp(self.own(node), sum(map(self.evidence, self.children[node]))) - math.log(2)
+        if node not in self.known:
+            self.known[node] = np.logaddexp(self.own(node), sum(map(self.evidence, self.children[node]))) - math.log(2)
+        return self.known[node]
 
     def chance(self, context: bytes, decision: int) -> float:
         node = (context[:0], decision)
@@ -65,10 +67,24 @@ class Tree:
 
 def test_scores_equal_the_definition(spark):
     texts = [b"abracadabra", b"Abra, abra", "né né".encode(), None, b"", b"barbara " * 5]
-    model = learn(spark.createDataFrame([(t,) for t in texts], "text binary"), depth=3, table_bits=20)
-    tree = Tree([t or b"" for t in texts], 3)
-    for text in (b"abra", b"cab zebra", "é".encode(), b""):
-        assert model.value.log10(text) == pytest.approx(tree.log10(text), rel=1e-3)
+    others = [b"abra", b"cab zebra", "é".encode(), b""]
+    rows = [(i, i >= len(texts), t) for i, t in enumerate(texts + others)]
+    docs = spark.createDataFrame(rows, "doc_id long, held_out boolean, text binary")
+    chances, tree = learn(docs, depth=3), Tree([t or b"" for t in texts], 3)
+    model = hold(chances, depth=3)
+    joined = {r.doc_id: r.score for r in rate(docs, chances, depth=3, size=20).collect()}
+    assert hold(chances, depth=3, most=5) is None
+    for i, _, text in rows:
+        assert model.value.log10(text) == pytest.approx(tree.log10(text or b""), rel=1e-6)
+        assert joined[i] == pytest.approx(tree.log10(text or b""), rel=1e-6)
+
+
+def test_no_context_is_lost_in_varied_texts(spark):
+    rng = np.random.default_rng(1)
+    texts = [bytes(rng.integers(0x61, 0x7B, 1000, dtype=np.uint8)) for _ in range(8)]
+    docs = spark.createDataFrame([(i, False, t) for i, t in enumerate(texts)], "doc_id long, held_out boolean, text binary")
+    model, tree = hold(learn(docs)), Tree(texts, 5)
+    assert model.value.log10(texts[0]) == pytest.approx(tree.log10(texts[0]), rel=1e-6)
 
 
 def test_word_scores_equal_brute_force(spark):
@@ -91,6 +107,7 @@ def test_contexts_beat_words_on_unseen_documents(spark, sf_mid):
 
 def test_no_rows(spark):
     docs = frame(spark, []).select("doc_id", F.lit(False).alias("held_out"), F.col("text").cast("binary").alias("text"))
-    model = learn(docs.select("text"), table_bits=10)
-    assert model.value.log10(b"a") == pytest.approx(16 * math.log10(0.5))
+    assert learn(docs).count() == 0
+    unseen = spark.createDataFrame([(1, True, b"a")], docs.schema)
+    assert hold(learn(unseen)).value.log10(b"a") == pytest.approx(16 * math.log10(0.5))
     assert score(docs, docs.select("text"), len).count() == 0
