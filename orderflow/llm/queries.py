@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import read_table, run_dir
-from . import byte_repeats, context_trees, leaks, licenses, ordinal, packing, quality_rules, similar_sets, substrings, warc, word_counts
+from . import byte_repeats, context_trees, leaks, licenses, ordinal, packing, quality_rules, similar_sets, substrings, token_counts, warc, word_counts
 
 
 def _words_digest(text: str) -> Column:
@@ -82,3 +82,10 @@ def byte_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes that stay in each document once 50-byte strings of earlier documents are removed, as a digest."""
     kept = byte_repeats.remove_repeated_bytes(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The length of each document in byte-level BPE tokens, and whether it exceeds a context of 1024."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = token_counts.count_tokens(read_table(spark, data_dir, "documents"), tokenizer)
+    return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
