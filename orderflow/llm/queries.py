@@ -59,11 +59,16 @@ def context_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_counts.score(docs, learned, lambda text: model.value.log10(text))
 
 
-def graded_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expected grade of each document: 0 poor, 1 toxic but well written, 2 good; learned from the labelled ones."""
-    labels = read_table(spark, data_dir, "labels")
+def ratings(labels: DataFrame) -> DataFrame:
+    """Grades of labelled documents: 0 poor, 1 toxic but well written, 2 good. Those whose labels don't tell are left out."""
+    known = labels.where("quality = 0 or quality = 1 and toxic is not null")
     grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).otherwise(2)
-    return ordinal.grade(read_table(spark, data_dir, "documents"), labels.select("doc_id", grade.alias("grade")), 3)
+    return known.select("doc_id", grade.alias("grade"))
+
+
+def graded_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected grade of each document, learned from the labelled ones."""
+    return ordinal.grade(read_table(spark, data_dir, "documents"), ratings(read_table(spark, data_dir, "labels")), 3)
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:

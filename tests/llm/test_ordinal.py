@@ -3,6 +3,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from orderflow.llm.ordinal import grade
+from orderflow.llm.queries import ratings
 from orderflow.session import read_table
 
 from .corpora import corpus, frame
@@ -25,3 +26,9 @@ def test_odd_rows_and_no_ratings(spark):
     assert grade(frame(spark, []), none, 3).count() == 0
     few = spark.createDataFrame([(rows[i][0], i % 3) for i in range(len(rows))], "doc_id long, grade int")
     assert {r.doc_id for r in grade(frame(spark, rows), few, 3).collect()} == {i for i, _ in rows}
+
+
+def test_unknown_labels_are_no_ratings(spark):
+    labels = [(1, 0, None), (2, 0, 1), (3, 1, 1), (4, 1, 0), (5, None, 0), (6, 1, None), (7, None, None)]
+    found = ratings(spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    assert {r.doc_id: r.grade for r in found.collect()} == {1: 0, 2: 0, 3: 1, 4: 2}
