@@ -6,14 +6,13 @@ holds one Parquet file or folder per table (``order_log``, ``verdict_log``,
 ``product_catalog``, ``user_profiles``, ``wallet_balances``,
 ``wallet_credits``, ``product_commands``, ``user_commands``,
 ``contract_events``, ``rider_locations``, ``api_requests``).  Jobs that
-write tables take ``out_dir``; by default they write under the cluster's
-shared folder (``spark.checkpoint.dir``), replacing their earlier output.
+write tables take ``out_dir``, where a rerun replaces their earlier output; by
+default each run writes a new folder under the cluster's shared folder
+(``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
 
-import hashlib
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,21 +24,14 @@ from orderflow.functions.keys import utc_day
 from orderflow.operators import audit, catalog, ledger, lookups, rules, sessions, tables, validation
 from orderflow.plans import pipeline, replays
 from orderflow.plans.outputs import append_new, read_if_exists
-from orderflow.session import read_table, run_dir, work_dir, write_table
+from orderflow.session import read_table, run_dir, write_table
 from orderflow.sources import entities, logs, sinks, views
 
 
-OUTPUT_FORMAT = "v1"
-
-
-def _out(spark: SparkSession, out_dir: str | None, job: str, data_dir: str | None = None) -> str:
-    """The job's output folder: ``out_dir``, or a folder under the shared
-    folder named after the job and its input, so that runs over different
-    inputs never append to each other's logs."""
-    if out_dir:
-        return out_dir.rstrip("/")
-    tag = hashlib.sha1(os.path.abspath(data_dir or "").encode()).hexdigest()[:12]
-    return f"{work_dir(spark, job)}/{OUTPUT_FORMAT}-{tag}"
+def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
+    """The job's output folder: ``out_dir``, or a fresh folder under the shared
+    folder, so that no run touches the results of an earlier one."""
+    return out_dir.rstrip("/") if out_dir else run_dir(spark, job)
 
 
 def _write_ingested(ingested: DataFrame, out: str) -> DataFrame:
@@ -64,14 +56,14 @@ def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None, default_user_name: str = S.DEFAULT_USER_NAME) -> DataFrame:
     """Decode the orders log; write accepted orders and a quarantine table."""
-    out = _out(spark, out_dir, "ingest_orders", data_dir)
+    out = _out(spark, out_dir, "ingest_orders")
     ingested = logs.ingest_orders(read_table(spark, data_dir, "order_log"), default_user_name)
     return _write_ingested(ingested, out)
 
 
 def ingest_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode the verdicts log; write accepted verdicts and a quarantine table."""
-    out = _out(spark, out_dir, "ingest_verdicts", data_dir)
+    out = _out(spark, out_dir, "ingest_verdicts")
     return _write_ingested(logs.ingest_verdicts(read_table(spark, data_dir, "verdict_log")), out)
 
 
@@ -121,7 +113,7 @@ def credit_verdicts_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All three verdicts of every CREATED record; written to a verdict log."""
-    return _log_verdicts(spark, data_dir, _out(spark, out_dir, "apply_rules", data_dir), rules.service_rules())
+    return _log_verdicts(spark, data_dir, _out(spark, out_dir, "apply_rules"), rules.service_rules())
 
 
 def apply_named_rules(
@@ -134,15 +126,15 @@ def apply_named_rules(
     """
     if named is None:
         named = [*rules.service_rules(), (S.CONTRACTS_RULE, rules.credit_pass())]
-    return _log_verdicts(spark, data_dir, _out(spark, out_dir, "apply_named_rules", data_dir), named)
+    return _log_verdicts(spark, data_dir, _out(spark, out_dir, "apply_named_rules"), named)
 
 
 def _log_verdicts(spark: SparkSession, data_dir: str, out: str, named: Sequence[tuple[str, Column]]) -> DataFrame:
     products, wallets = _side(spark, data_dir)
     verdicts = rules.apply_named_rules(_accepted(spark, data_dir), products, wallets, named)
     written = write_table(verdicts, f"{out}/verdicts")
-    messages = sinks.encode_verdicts(written, ("stage",))
-    append_new(messages, f"{out}/verdict_log", ["src_partition", "src_offset", "stage"])
+    messages = sinks.encode_verdicts(written, ("stage", "analysed_from"))
+    append_new(messages, f"{out}/verdict_log", ["src_partition", "src_offset", "analysed_from"])
     return written.drop("verdict_id")
 
 
@@ -193,7 +185,7 @@ def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_from_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The validation service: quarantine both logs, validate, and append the
     VALIDATED orders to the orders log, once per row even when rerun."""
-    out = _out(spark, out_dir, "validate_from_logs", data_dir)
+    out = _out(spark, out_dir, "validate_from_logs")
     order_raw, verdict_raw = read_table(spark, data_dir, "order_log"), read_table(spark, data_dir, "verdict_log")
     write_table(logs.ingest_orders(order_raw).where(F.col("reject_reason").isNotNull()), f"{out}/order_rejects")
     write_table(logs.ingest_verdicts(verdict_raw).where(F.col("reject_reason").isNotNull()), f"{out}/verdict_rejects")
@@ -223,14 +215,14 @@ def attach_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_by_key(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current table by key, written."""
-    out = _out(spark, out_dir, "latest_by_key", data_dir)
+    out = _out(spark, out_dir, "latest_by_key")
     return write_table(tables.latest_by_key(_accepted(spark, data_dir)), f"{out}/by_key")
 
 
 def latest_by_id(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current table by id, written range-partitioned and sorted by id so
     Parquet statistics skip row groups on id lookups."""
-    out = _out(spark, out_dir, "latest_by_id", data_dir)
+    out = _out(spark, out_dir, "latest_by_id")
     table = tables.latest_by_id(_accepted(spark, data_dir))
     return write_table(table.repartitionByRange("order_id").sortWithinPartitions("order_id"), f"{out}/by_id")
 
@@ -254,7 +246,7 @@ def terminal_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def rekey_by_id(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The accepted orders re-keyed by id; the written log is clustered by id
     and keeps each id's records in log order."""
-    out = _out(spark, out_dir, "rekey_by_id", data_dir)
+    out = _out(spark, out_dir, "rekey_by_id")
     rekeyed = tables.rekey_by_id(_accepted(spark, data_dir))
     ordered = rekeyed.repartition("id_key").sortWithinPartitions("id_key", "src_partition", "src_offset")
     written = write_table(ordered, f"{out}/orders_by_id")
@@ -263,7 +255,7 @@ def rekey_by_id(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def order_table_service(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine, then write the tables by key and by id; return both as lookup rows."""
-    out = _out(spark, out_dir, "order_table_service", data_dir)
+    out = _out(spark, out_dir, "order_table_service")
     ingested = logs.ingest_orders(read_table(spark, data_dir, "order_log"))
     written = write_table(ingested, f"{out}/ingested")
     ok, bad = logs.split_rejects(written)
@@ -280,7 +272,7 @@ def order_table_service(spark: SparkSession, data_dir: str, out_dir: str | None
 def compact_order_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build a snapshot from the older half of each partition, then upsert the
     newer records into it as a new snapshot version."""
-    out = _out(spark, out_dir, "compact_order_snapshot", data_dir)
+    out = _out(spark, out_dir, "compact_order_snapshot")
     accepted = _accepted(spark, data_dir)
     max_offset = accepted.groupBy("partition").agg(F.max("offset").alias("_max"))
     marked = accepted.join(max_offset, "partition")
@@ -296,13 +288,13 @@ def compact_order_snapshot(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def dedupe_order_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "dedupe_order_log", data_dir)
+    out = _out(spark, out_dir, "dedupe_order_log")
     written = write_table(audit.dedupe_log(read_table(spark, data_dir, "order_log")), f"{out}/log")
     return written.drop("value")
 
 
 def dedupe_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "dedupe_verdicts", data_dir)
+    out = _out(spark, out_dir, "dedupe_verdicts")
     written = write_table(audit.dedupe_log(read_table(spark, data_dir, "verdict_log")), f"{out}/log")
     return written.drop("value")
 
@@ -333,7 +325,7 @@ def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verdict_log_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Logged verdicts compared with those the rules give; unreadable records of both logs are quarantined."""
-    out = _out(spark, out_dir, "verdict_log_audit", data_dir)
+    out = _out(spark, out_dir, "verdict_log_audit")
     orders, _ = logs.split_rejects(ingest_orders(spark, data_dir, f"{out}/orders"))
     verdicts, _ = logs.split_rejects(ingest_verdicts(spark, data_dir, f"{out}/verdicts"))
     return audit.verdict_log_audit(rules.apply_rules(orders, *_side(spark, data_dir)), verdicts.where("key is not null"))
@@ -361,7 +353,7 @@ def orders_by_user_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_api_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the request log against the current tables, written once."""
-    out = _out(spark, out_dir, "answer_api_requests", data_dir)
+    out = _out(spark, out_dir, "answer_api_requests")
     narrow = _accepted(spark, data_dir).select("key", "partition", "offset", "ts", *tables.PAYLOAD)
     accepted = write_table(narrow, f"{out}/accepted")
     current = write_table(_current_full(accepted), f"{out}/by_key")
@@ -376,7 +368,7 @@ DEBIT_INPUT = ["partition", "offset", "ts", "user_name", "product_price", "quant
 
 def debit_wallets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ledger of every exactly-VALIDATED record; closing balances written."""
-    out = _out(spark, out_dir, "debit_wallets", data_dir)
+    out = _out(spark, out_dir, "debit_wallets")
     wallets = read_table(spark, data_dir, "wallet_balances")
     # The ledger reads its input twice (rows and per-chunk totals), so the
     # decoded records it needs are written once first.
@@ -389,7 +381,7 @@ def debit_wallets(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def wallet_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Opening minus debited against the written closing balance, per user."""
-    out = _out(spark, out_dir, "wallet_reconciliation", data_dir)
+    out = _out(spark, out_dir, "wallet_reconciliation")
     debit_wallets(spark, data_dir, out)
     wallets = read_table(spark, data_dir, "wallet_balances")
     led = spark.read.parquet(f"{out}/ledger")
@@ -400,7 +392,7 @@ def wallet_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | Non
 def settle_validated_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Finish and debit every VALIDATED row of the validation service; append
     FINISHED records to the orders log once; write closing balances."""
-    out = _out(spark, out_dir, "settle_validated_orders", data_dir)
+    out = _out(spark, out_dir, "settle_validated_orders")
     wallets = read_table(spark, data_dir, "wallet_balances")
     validated = write_table(_validated(spark, data_dir), f"{out}/validated")
     led = ledger.debit_ledger(validated, wallets, order=("ts", "partition", "offset", "session_start"))
@@ -413,7 +405,7 @@ def settle_validated_orders(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def reserve_stock(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ordered stock reservation per product; the updated stock is written."""
-    out = _out(spark, out_dir, "reserve_stock", data_dir)
+    out = _out(spark, out_dir, "reserve_stock")
     products = read_table(spark, data_dir, "product_catalog")
     validated = _accepted(spark, data_dir).where(logs.is_state(S.VALIDATED))
     res = write_table(ledger.reserve_stock(validated, products), f"{out}/reservations")
@@ -423,14 +415,14 @@ def reserve_stock(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def reserve_stock_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The product catalog as written after reserving stock."""
-    out = _out(spark, out_dir, "reserve_stock_catalog", data_dir)
+    out = _out(spark, out_dir, "reserve_stock_catalog")
     reserve_stock(spark, data_dir, out)
     return spark.read.parquet(f"{out}/catalog").select("pos", "id", "name", "price", "stock")
 
 
 def wallet_closing_balances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The closing wallet tables of the debit job and of both replays; new wallets have no wallet_id here."""
-    out = _out(spark, out_dir, "wallet_closing_balances", data_dir)
+    out = _out(spark, out_dir, "wallet_closing_balances")
     last = read_table(spark, data_dir, "wallet_balances").agg(F.coalesce(F.max("id"), F.lit(-1))).first()[0]
     tables_ = []
     for job in (debit_wallets, order_replay_batch, order_replay_serial):
@@ -446,13 +438,13 @@ def order_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_wallets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "open_wallets", data_dir)
+    out = _out(spark, out_dir, "open_wallets")
     table = ledger.open_wallets(read_table(spark, data_dir, "wallet_balances"), read_table(spark, data_dir, "user_profiles"))
     return write_table(table, f"{out}/wallets")
 
 
 def credit_wallets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "credit_wallets", data_dir)
+    out = _out(spark, out_dir, "credit_wallets")
     table = ledger.credit_wallets(read_table(spark, data_dir, "wallet_balances"), read_table(spark, data_dir, "wallet_credits"))
     return write_table(table, f"{out}/wallets")
 
@@ -499,24 +491,25 @@ def run_order_replay(spark: SparkSession, input_dir: str, output_dir: str, failu
 
 
 def order_replay_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    r = run_order_replay(spark, data_dir, _out(spark, out_dir, "order_replay_batch", data_dir))
+    r = run_order_replay(spark, data_dir, _out(spark, out_dir, "order_replay_batch"))
     return r.current.select("key", "partition", "offset", "stage", "order_id", "state")
 
 
 def order_replay_with_failures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    r = run_order_replay(spark, data_dir, _out(spark, out_dir, "order_replay_with_failures", data_dir), failures=True)
+    r = run_order_replay(spark, data_dir, _out(spark, out_dir, "order_replay_with_failures"), failures=True)
     return r.current.select("key", "order_id", "state")
 
 
 def submission_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    r = run_order_replay(spark, data_dir, _out(spark, out_dir, "submission_outcomes", data_dir))
-    accepted = spark.read.parquet(f"{_out(spark, out_dir, 'submission_outcomes', data_dir)}/ingested/status=accepted")
+    out = _out(spark, out_dir, "submission_outcomes")
+    r = run_order_replay(spark, data_dir, out)
+    accepted = spark.read.parquet(f"{out}/ingested/status=accepted")
     return pipeline.submission_outcomes(accepted, r.current)
 
 
 def order_replay_serial(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Serial settlement per user; writes verdicts, transitions and closing balances."""
-    out = _out(spark, out_dir, "order_replay_serial", data_dir)
+    out = _out(spark, out_dir, "order_replay_serial")
     products, wallets = _side(spark, data_dir)
     accepted = write_table(_accepted(spark, data_dir), f"{out}/accepted")
     result = write_table(pipeline.order_replay_serial(accepted, products, wallets), f"{out}/results")
@@ -540,24 +533,24 @@ def _cat(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def add_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "add_products", data_dir)
+    out = _out(spark, out_dir, "add_products")
     return write_table(catalog.add_products(*_cat(spark, data_dir)), f"{out}/catalog")
 
 
 def restock_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "restock_products", data_dir)
+    out = _out(spark, out_dir, "restock_products")
     table, rejects = catalog.restock_products(*_cat(spark, data_dir))
     write_table(rejects, f"{out}/rejects")
     return write_table(table, f"{out}/catalog")
 
 
 def remove_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "remove_products", data_dir)
+    out = _out(spark, out_dir, "remove_products")
     return write_table(catalog.remove_products(*_cat(spark, data_dir)), f"{out}/catalog")
 
 
 def reprice_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "reprice_products", data_dir)
+    out = _out(spark, out_dir, "reprice_products")
     table, rejects = catalog.reprice_products(*_cat(spark, data_dir))
     write_table(rejects, f"{out}/rejects")
     return write_table(table, f"{out}/catalog")
@@ -568,7 +561,7 @@ def apply_product_commands(spark: SparkSession, data_dir: str, out_dir: str | No
     progress (last applied seq, largest pos ever held).  With ``resume`` and
     an earlier run in ``out_dir``, only the commands after the last applied
     seq are applied, to the catalog that run wrote."""
-    out = _out(spark, out_dir, "apply_product_commands", data_dir)
+    out = _out(spark, out_dir, "apply_product_commands")
     initial, commands = _cat(spark, data_dir)
     progress = read_if_exists(spark, f"{out}/progress") if resume else None
     version, last_seq, max_pos = 0, None, None
@@ -597,19 +590,19 @@ def _users(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def add_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "add_users", data_dir)
+    out = _out(spark, out_dir, "add_users")
     return write_table(catalog.add_users(*_users(spark, data_dir)), f"{out}/users")
 
 
 def delete_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "delete_users", data_dir)
+    out = _out(spark, out_dir, "delete_users")
     table, outcomes = catalog.delete_users(*_users(spark, data_dir))
     write_table(table, f"{out}/users")
     return write_table(outcomes, f"{out}/outcomes")
 
 
 def apply_user_commands(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "apply_user_commands", data_dir)
+    out = _out(spark, out_dir, "apply_user_commands")
     table, outcomes = replays.apply_user_commands(*_users(spark, data_dir))
     write_table(outcomes, f"{out}/outcomes")
     return write_table(table, f"{out}/users")
@@ -620,26 +613,26 @@ def _contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_contract_holders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "open_contract_holders", data_dir)
+    out = _out(spark, out_dir, "open_contract_holders")
     return write_table(catalog.open_contract_holders(_contracts(spark, data_dir)), f"{out}/holders")
 
 
 def add_contracts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "add_contracts", data_dir)
+    out = _out(spark, out_dir, "add_contracts")
     table, rejects = catalog.add_contracts(_contracts(spark, data_dir))
     write_table(rejects, f"{out}/rejects")
     return write_table(table, f"{out}/contracts")
 
 
 def cancel_contracts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "cancel_contracts", data_dir)
+    out = _out(spark, out_dir, "cancel_contracts")
     table, rejects = catalog.cancel_contracts(_contracts(spark, data_dir))
     write_table(rejects, f"{out}/rejects")
     return write_table(table, f"{out}/contracts")
 
 
 def replay_contract_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "replay_contract_events", data_dir)
+    out = _out(spark, out_dir, "replay_contract_events")
     holders, table, rejects = replays.replay_contract_events(_contracts(spark, data_dir))
     write_table(holders, f"{out}/holders")
     write_table(rejects, f"{out}/rejects")
@@ -647,7 +640,7 @@ def replay_contract_events(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def has_contract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "has_contract", data_dir)
+    out = _out(spark, out_dir, "has_contract")
     answers, rejects = catalog.has_contract(_contracts(spark, data_dir))
     write_table(rejects, f"{out}/rejects")
     return answers
@@ -686,14 +679,14 @@ def entity_json_load(spark: SparkSession, data_dir: str, default_user_name: str
 
 def payment_method_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every user's payment methods as JSON documents, written, and the rows loaded from them."""
-    out = _out(spark, out_dir, "payment_method_documents", data_dir)
+    out = _out(spark, out_dir, "payment_method_documents")
     documents = entities.export_payment_methods(read_table(spark, data_dir, "user_profiles"))
     return entities.load_payment_methods(write_table(documents, f"{out}/documents")).drop("reject_reason")
 
 
 def contract_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every added contract as a JSON document, written, and the rows loaded from them."""
-    out = _out(spark, out_dir, "contract_documents", data_dir)
+    out = _out(spark, out_dir, "contract_documents")
     users = read_table(spark, data_dir, "user_profiles")
     documents = entities.export_contracts(read_table(spark, data_dir, "contract_events"), users, _accepted(spark, data_dir))
     return entities.load_contracts(write_table(documents, f"{out}/documents")).drop("reject_reason")

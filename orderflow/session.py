@@ -49,11 +49,6 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def work_dir(spark: SparkSession, job: str) -> str:
-    """Default output folder of a job: ``<shared dir>/orderflow/<job>``."""
-    return f"{shared_dir(spark)}/orderflow/{job}"
-
-
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
     return f"{shared_dir(spark)}/orderflow-runs/{job}/{uuid.uuid4().hex}"
