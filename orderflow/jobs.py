@@ -408,6 +408,7 @@ def reserve_stock(spark: SparkSession, data_dir: str, out_dir: str | None = None
     out = _out(spark, out_dir, "reserve_stock")
     products = read_table(spark, data_dir, "product_catalog")
     validated = _accepted(spark, data_dir).where(logs.is_state(S.VALIDATED))
+    validated = write_table(validated.select(*DEBIT_INPUT, "product_name"), f"{out}/validated")
     res = write_table(ledger.reserve_stock(validated, products), f"{out}/reservations")
     write_table(ledger.closing_stock(products, res), f"{out}/catalog")
     return res

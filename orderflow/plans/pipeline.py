@@ -14,15 +14,16 @@ stage)`` with stage 0 input, 1 VALIDATED, 2 FINISHED, 3 FAILED.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow import schemas as S
+from orderflow.functions.fold import guarded_fold
 from orderflow.functions.keys import is_terminal
+from orderflow.functions.prefix import time_chunk
 from orderflow.operators import ledger, rules, sessions, tables, validation
 
 STAGE_INPUT, STAGE_VALIDATED, STAGE_FINISHED, STAGE_FAILED = 0, 1, 2, 3
@@ -125,82 +126,42 @@ def submission_outcomes(accepted: DataFrame, current: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------- serial settlement
 
-SERIAL_SCHEMA = (
-    "partition int, offset bigint, key string, user_name string, credit_pass boolean, "
-    "finished boolean, balance_after bigint, amount bigint"
-)
-INT64_MIN, INT64_MAX = -(1 << 63), (1 << 63) - 1
+def settle_serially(events: DataFrame, chunk_seconds: int = 60) -> DataFrame:
+    """Add each order's ``credit_pass``, ``finished``, ``before`` and ``balance_after``.
 
+    ``events`` has user_name, ts, rank, partition, offset (its place among the user's events), opening, price, total (null
+    if it does not fit 64 bits) and allowed.  An allowed order finishes if the balance covers its unit price, and takes
+    its total; a credit is an allowed event with a null price and a negative total.
+    """
+    folded = guarded_fold(
+        events,
+        "user_name",
+        ["ts", "rank", "partition", "offset"],
+        chunk=time_chunk("ts", chunk_seconds),
+        start=F.col("opening"),
+        need=F.col("price"),
+        take=F.when(F.col("allowed"), F.col("total")),
+    )
+    credit = (F.col("before") >= F.col("price")).alias("credit_pass")
+    return folded.select("*", credit).withColumnsRenamed({"applied": "finished", "after": "balance_after"})
 
-def serial_fold(batches: Iterator[pd.DataFrame], balances: dict | None = None) -> Iterator[pd.DataFrame]:
-    """Fold sorted CREATED records of each user, carrying the balance.
 
-    Rows arrive clustered by user and sorted by (ts, partition, offset).  A
-    record finishes when fraud, stock and credit (balance >= unit price) pass
-    and price * quantity fits 64 bits; it then lowers the balance.
-    ``balances`` (user -> balance) seeds and receives state across calls.
+def order_replay_serial(accepted: DataFrame, catalog: DataFrame, wallets: DataFrame, chunk_seconds: int = 60) -> DataFrame:
+    """Per user, one record at a time in (ts, partition, offset) order: each
+    credit check sees the debits of the user's earlier finished records.
     """
-    state = balances if balances is not None else {}
-    current_user, balance = object(), None
-    for pdf in batches:
-        credit, done, after, amounts = [], [], [], []
-        for user, opening, price, qty, fraud_ok, stock_ok in zip(
-            pdf["user_name"], pdf["balance"], pdf["product_price"], pdf["quantity"], pdf["fraud_pass"], pdf["inventory_pass"]
-        ):
-            if user != current_user:
-                current_user = user
-                balance = state.get(user, int(opening))
-            price, qty = int(price), int(qty)
-            total = price * qty
-            fits = INT64_MIN <= total <= INT64_MAX
-            c = balance >= price
-            f = bool(fraud_ok) and bool(stock_ok) and c and fits and INT64_MIN <= balance - total <= INT64_MAX
-            if f:
-                balance -= total
-            state[user] = balance
-            credit.append(c)
-            done.append(f)
-            after.append(balance)
-            amounts.append(total if fits else None)
-        yield pd.DataFrame(
-            {
-                "partition": pdf["partition"],
-                "offset": pdf["offset"],
-                "key": pdf["key"],
-                "user_name": pdf["user_name"],
-                "credit_pass": pd.Series(credit, dtype="bool"),
-                "finished": pd.Series(done, dtype="bool"),
-                "balance_after": pd.array(after, dtype="Int64"),
-                "amount": pd.array(amounts, dtype="Int64"),
-            }
-        )
-
-
-def serial_inputs(accepted: DataFrame, catalog: DataFrame, wallets: DataFrame) -> DataFrame:
-    """CREATED records with fraud and stock outcomes and the user's opening balance."""
     judged = rules.with_balance(rules.with_stock(rules.created_orders(accepted), catalog), wallets)
-    return judged.select(
+    events = judged.select(
         "partition",
         "offset",
         "key",
         "ts",
+        F.lit(1).alias("rank"),
         "user_name",
-        "product_price",
-        "quantity",
-        "balance",
-        rules.fraud_pass().alias("fraud_pass"),
-        rules.inventory_pass().alias("inventory_pass"),
+        F.col("balance").alias("opening"),
+        F.col("product_price").cast("bigint").alias("price"),
+        rules.order_total().alias("total"),
+        (rules.fraud_pass() & rules.inventory_pass()).alias("allowed"),
     )
-
-
-def order_replay_serial(accepted: DataFrame, catalog: DataFrame, wallets: DataFrame) -> DataFrame:
-    """Per user, one record at a time in (ts, partition, offset) order: each
-    credit check sees the debits of the user's earlier finished records.
-
-    The fold is sequential per user, so the records are clustered by user
-    and sorted, and each task streams its users' records with one balance of
-    state; only the narrow columns the fold needs are shuffled.
-    """
-    rows = serial_inputs(accepted, catalog, wallets)
-    clustered = rows.repartition("user_name").sortWithinPartitions("user_name", "ts", "partition", "offset")
-    return clustered.mapInPandas(serial_fold, SERIAL_SCHEMA)
+    settled = settle_serially(events, chunk_seconds)
+    return settled.select("partition", "offset", "key", "user_name", "credit_pass", "finished", "balance_after", F.col("total").alias("amount"))

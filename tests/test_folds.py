@@ -7,7 +7,8 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from orderflow.functions.prefix import dense_number, running
+from orderflow.functions.fold import guarded_fold
+from orderflow.functions.prefix import dense_number, running, time_chunk
 from orderflow.operators import ledger
 from orderflow.plans import pipeline
 from orderflow.sources import logs
@@ -57,3 +58,24 @@ def test_dense_numbering_is_gapless_in_order(spark):
     df = spark.createDataFrame([(s,) for s in seqs], "seq bigint")
     got = {r.seq: r.n for r in dense_number(df, "seq", "n", chunk_size=1000).collect()}
     assert got == {s: i + 1 for i, s in enumerate(sorted(seqs))}
+
+
+def test_guarded_fold_matches_one_event_at_a_time(spark):
+    rnd = random.Random(5)
+    starts = {"a": 100, "b": 3, "c": None, "d": 2**62, "e": -5}
+    rows = []
+    for i in range(4000):
+        group = rnd.choice("aaaaabcde")
+        take = rnd.choice((None, 0, -3, -40, 1, 2, 30, 90, 2**62 if group == "d" else 5, -(2**62) if group == "d" else 7))
+        rows.append((group, at(rnd.randrange(2000)), i, starts[group], rnd.choice((None, 0, take, 50)), take, "x"))
+    df = spark.createDataFrame(rows, "g string, ts timestamp, o bigint, start bigint, need bigint, take bigint, before_name string").repartition(5)
+    expected, values = {}, dict(starts)
+    for group, _, o, _, need, take, _ in sorted(rows, key=lambda r: r[1:3]):
+        value = values[group]
+        ok = None not in (value, take) and (need is None or value >= need) and -(2**63) <= value - take < 2**63
+        values[group] = value - take if ok else value
+        expected[o] = (value, ok, values[group])
+    for seconds in (10, 100_000):
+        folded = guarded_fold(df, "g", ["ts", "o"], time_chunk("ts", seconds), F.col("start"), F.col("need"), F.col("take"))
+        assert {r.o: (r.before, r.applied, r.after) for r in folded.collect()} == expected
+        assert folded.columns[:-3] == df.columns
