@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from orderflow import schemas as S
 from orderflow.functions.keys import order_key as order_key_expr
 from orderflow.functions.keys import utc_day
+from orderflow.functions.prefix import dense_number
 from orderflow.operators import audit, catalog, ledger, lookups, rules, sessions, tables, validation
 from orderflow.plans import pipeline, replays
 from orderflow.plans.outputs import append_new, read_if_exists
@@ -526,6 +527,29 @@ def order_replay_serial(spark: SparkSession, data_dir: str, out_dir: str | None
     return result.drop("amount")
 
 
+def order_replay_live_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Orders, wallet credits and catalog commands in time order, so that each order meets the stock and balance of its moment.
+
+    Writes the ingested log with its quarantine, the final catalog, rejected commands, and closing wallets."""
+    out = _out(spark, out_dir, "order_replay_live_tables")
+    products, wallets = _side(spark, data_dir)
+    ingested = _write_ingested(logs.ingest_orders(read_table(spark, data_dir, "order_log")), out)
+    commands = read_table(spark, data_dir, "product_commands").withColumn("_us", F.unix_micros("ts"))
+    minute = 60_000_000
+    placed = write_table(dense_number(commands, "_us", "place", chunk_size=minute, tiebreak=["seq"]).drop("_us"), f"{out}/commands")
+    timed = placed.withColumn("seq", F.col("place")).drop("place")
+    table, rejects = replays.apply_product_commands(products, timed)
+    write_table(table, f"{out}/catalog")
+    own = placed.select("place", F.col("seq").alias("_seq"))
+    write_table(rejects.join(own, rejects["seq"] == own["place"]).select(F.col("_seq").alias("seq"), "op", "name", "reason"), f"{out}/rejected_commands")
+    accepted = ingested.where(F.col("reject_reason").isNull())
+    credits = read_table(spark, data_dir, "wallet_credits")
+    events = write_table(pipeline.replay_live_tables(accepted, products, timed, wallets, credits), f"{out}/events")
+    moves = events.select("user_name", F.col("finished").alias("applied"), F.col("total").alias("amount"))
+    write_table(ledger.closing_wallets(wallets, moves), f"{out}/wallets")
+    return events.where("rank = 2").select("partition", "offset", "key", "stock", "balance", "stock_pass", "credit_pass", "finished")
+
+
 # -------------------------------------------------------- catalog & users
 
 

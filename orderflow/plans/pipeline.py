@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from orderflow import schemas as S
 from orderflow.functions.fold import guarded_fold
 from orderflow.functions.keys import is_terminal
-from orderflow.functions.prefix import time_chunk
+from orderflow.functions.prefix import running, time_chunk
 from orderflow.operators import ledger, rules, sessions, tables, validation
+from orderflow.plans import replays
 
 STAGE_INPUT, STAGE_VALIDATED, STAGE_FINISHED, STAGE_FAILED = 0, 1, 2, 3
 
@@ -165,3 +166,56 @@ def order_replay_serial(accepted: DataFrame, catalog: DataFrame, wallets: DataFr
     )
     settled = settle_serially(events, chunk_seconds)
     return settled.select("partition", "offset", "key", "user_name", "credit_pass", "finished", "balance_after", F.col("total").alias("amount"))
+
+
+def with_current_stock(orders: DataFrame, history: DataFrame) -> DataFrame:
+    """Add ``stock``, that of the order's product at its time.
+
+    ``history`` has name, ts (null: from the start), place (a number for its order in time) and stock.  At equal times,
+    changes come before orders.  Both are one sequence per product, of which the last change so far is a running maximum.
+    """
+    early = F.lit("1970-01-01").cast("timestamp")
+    change = F.struct(F.coalesce("place", F.lit(-1).cast("bigint")).alias("place"), "stock")
+    changes = history.select(F.col("name").alias("product_name"), F.coalesce("ts", early).alias("ts"), F.lit(0).alias("_rank"), change.alias("_change"))
+    sequence = orders.withColumn("_rank", F.lit(1)).unionByName(changes, allowMissingColumns=True)
+    order = ["ts", "_rank", "_change.place", "partition", "offset"]
+    known = running(sequence, ["product_name"], order, "_change", time_chunk("ts"), "_current", op="max")
+    return known.where("_rank = 1").select(*orders.columns, F.col("_current.stock").alias("stock"))
+
+
+def replay_live_tables(
+    accepted: DataFrame, catalog: DataFrame, commands: DataFrame, wallets: DataFrame, credits: DataFrame, chunk_seconds: int = 60
+) -> DataFrame:
+    """CREATED orders judged by the stock and balance of their moment.
+
+    Catalog commands (with a gapless ``place`` in time order as their seq, and ts) and credits (seq, ts, name, amount) take
+    effect at their time, before orders of the same time.  Finished orders take their total from the balance; stock stays.
+    Returns one row per order (``rank`` 2) and credit (``rank`` 1) with balance before it, amount and finished.
+    """
+    times = commands.select("seq", "ts")
+    history = replays.stock_history(catalog, commands).join(times, "seq", "left").withColumnRenamed("seq", "place")
+    created = rules.created_orders(accepted).select("partition", "offset", "key", "ts", "user_name", "product_name", "product_price", "quantity", "is_fraud")
+    judged = with_current_stock(created, history).select(
+        "partition",
+        "offset",
+        "key",
+        "ts",
+        F.lit(2).alias("rank"),
+        "user_name",
+        F.col("product_price").cast("bigint").alias("price"),
+        rules.order_total().alias("total"),
+        (rules.fraud_pass() & rules.inventory_pass()).alias("allowed"),
+        "stock",
+        rules.inventory_pass().alias("stock_pass"),
+    )
+    paid = credits.select(
+        F.lit(0).alias("partition"),
+        F.col("seq").alias("offset"),
+        "ts",
+        F.lit(1).alias("rank"),
+        F.col("name").alias("user_name"),
+        F.try_subtract(F.lit(0).cast("bigint"), "amount").alias("total"),
+        F.lit(True).alias("allowed"),
+    )
+    events = rules.with_balance(judged.unionByName(paid, allowMissingColumns=True), wallets).withColumnRenamed("balance", "opening")
+    return settle_serially(events, chunk_seconds).withColumnRenamed("before", "balance")

@@ -166,18 +166,36 @@ def _with_ids(rows: DataFrame) -> DataFrame:
     ).drop("_new_id", "_ref")
 
 
-def apply_product_commands(catalog: DataFrame, commands: DataFrame, max_pos: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Replay the catalog command log.  Returns (catalog, rejects)."""
-    payload = ["price", "stock"]
-    rows, events = _replay_rows(
+def _catalog_rows(catalog: DataFrame, commands: DataFrame, max_pos: int | None = None) -> tuple[DataFrame, DataFrame]:
+    return _replay_rows(
         catalog.select("pos", "id", "name", "price", "stock"),
         commands,
-        payload,
+        ["price", "stock"],
         {"price": F.col("price"), "stock": F.col("quantity")},
         F.col("price").isNotNull() & F.col("quantity").isNotNull(),
         "remove",
         max_pos,
     )
+
+
+def stock_history(catalog: DataFrame, commands: DataFrame) -> DataFrame:
+    """The stock of each name's current product from each command on: name, seq (null: from the start) and stock (null if
+    no product has that name then)."""
+    rows, events = _catalog_rows(catalog, commands)
+    restocks = commands.where("op = 'restock'").select("seq", F.col("quantity").cast("decimal(38,0)").alias("_delivered"))
+    delivered = F.when(F.col("_alive"), F.col("_delivered"))
+    # While a product is the current one, no other of its name is removed.
+    current = Window.partitionBy("name", "_D").orderBy("_phase", "seq", "pos").rowsBetween(Window.unboundedPreceding, 0)
+    steps = events.select("name", "seq", "_phase", "pos", "_A", "_D", "_alive").join(restocks, "seq", "left")
+    steps = steps.withColumn("_added", F.coalesce(F.sum(delivered).over(current), F.lit(0))).withColumn("_index", F.col("_D") + 1)
+    steps = steps.join(rows.select("name", "_index", "stock"), ["name", "_index"], "left")
+    stock = (F.col("stock") + F.col("_added")).try_cast("bigint")
+    return steps.select("name", "seq", F.when(F.col("_A") > F.col("_D"), stock).alias("stock"))
+
+
+def apply_product_commands(catalog: DataFrame, commands: DataFrame, max_pos: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Replay the catalog command log.  Returns (catalog, rejects)."""
+    rows, events = _catalog_rows(catalog, commands, max_pos)
     updates = events.where(F.col("op").isin("restock", "reprice"))
     needed = F.when(F.col("op") == "restock", F.col("_q")).otherwise(F.col("_p"))
     cmd = commands.select(F.col("seq").alias("_cseq"), F.col("quantity").alias("_q"), F.col("price").alias("_p"))
