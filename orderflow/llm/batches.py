@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Iterator
+from types import ModuleType
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,5 +46,27 @@ def values(column: pa.Array) -> Iterator:
     return (column[i].as_py() for i in range(len(column)))
 
 
+def kept_by_worker(name: str, make: Callable[[], object]) -> object:
+    """What `make` returns, made once per Python worker: later tasks of the worker find it again.
+
+    This package is sent anew with every task, so its own variables don't last.
+    """
+    kept = sys.modules.setdefault("orderflow_worker", ModuleType("orderflow_worker")).__dict__
+    return kept[name] if name in kept else kept.setdefault(name, make())
+
+
+def groups(column: pa.Array, most: int) -> Iterator[list[bytes]]:
+    """The column's texts, null as empty, in lists that end once they hold `most` bytes."""
+    held, size = [], 0
+    for value in values(column):
+        held.append(value or b"")
+        size += len(held[-1])
+        if size >= most:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows), schema)], schema=schema)

@@ -12,6 +12,7 @@ import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +20,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
-from .batches import texts
+from .batches import groups, kept_by_worker, texts, values
 
 CAPACITY = 2048
 END = b"\0\0\0\0"
 _ENDINGS = b".,;:!?"
-_encoders: dict[str, WordEncoder] = {}
+#: New words that are encoded as one text, and bytes of texts whose new words are looked for together.
+_TOGETHER, _TEXTS = 2_000, 2_000_000
 
 
 class WordEncoder(dict):
@@ -33,22 +35,44 @@ class WordEncoder(dict):
     The tokenizer splits at white space and gives a word the same ids wherever it stands, so each word is encoded once.
     """
 
-    def __init__(self, path: str, most: int = 1_000_000):
-        from tokenizers import Tokenizer
+    def __init__(self, path: str, most: int = 800_000):
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self.tokenizer, self.letters, self.most = Tokenizer.from_file(path), Tokenizer.from_file(path), most
+        # Words of letters need no splitting but at white space, which is much faster.
+        spaces = [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence(spaces)
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each text."""
+        split = [(text if b"<|" in text else text.lower()).split() for text in texts]
+        new = set(chain.from_iterable(split)).difference(self)
+        parts = {part for word in new for part in self.parts(word)}.difference(self)
+        letters = [part for part in parts if part.isalpha() or part.decode("utf-8", "replace").lower().isalpha()]
+        for at in range(0, len(letters), _TOGETHER):
+            self.update(self.encode_letters(letters[at : at + _TOGETHER]))
+        self.update(self.encode_each([part for part in parts if part not in self]))
+        self.update([(word, b"".join(map(self.__getitem__, self.parts(word)))) for word in new if word not in self])
+        ids = [b"".join(map(self.__getitem__, words)) for words in split]
+        if len(self) > self.most:
+            self.clear()
+        return ids
 
-        self.tokenizer, self.most = Tokenizer.from_file(path), most
+    def encode_each(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        found = self.tokenizer.encode_batch_fast([x.decode("utf-8", "replace") for x in words], add_special_tokens=False)
+        return ((x, np.array(e.ids, dtype="<u4").tobytes()) for x, e in zip(words, found))
 
-    def encode(self, text: bytes | None) -> bytes:
-        text = text or b""
-        words = (text if b"<|" in text else text.lower()).split()
-        if new := {part for word in set(words) if word not in self for part in self.parts(word) if part not in self}:
-            if len(self) > self.most:
-                self.clear()
-                new.update(part for word in set(words) for part in self.parts(word))
-            new = list(new)
-            found = self.tokenizer.encode_batch_fast([x.decode("utf-8", "replace") for x in new], add_special_tokens=False)
-            self.update((x, np.array(e.ids, dtype="<u4").tobytes()) for x, e in zip(new, found))
-        return b"".join(map(self.__getitem__, words))
+    def encode_letters(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """The ids of words of letters, encoded as one text, in which one token ends each word."""
+        ids = np.array(self.letters.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)[0].ids, dtype="<u4")
+        ends = 4 * (np.flatnonzero(self.last[ids]) + 1)
+        if len(ends) != len(words):
+            return self.encode_each(words)
+        raw, ends = ids.tobytes(), ends.tolist()
+        return ((word, raw[start:end]) for word, start, end in zip(words, [0, *ends], ends))
 
     @staticmethod
     def parts(word: bytes) -> tuple[bytes, ...]:
@@ -56,10 +80,6 @@ class WordEncoder(dict):
         stem = word.rstrip(_ENDINGS)
         return (stem, word[len(stem) :]) if stem != word and stem[-1:].isalpha() else (word,)
 
-    def __missing__(self, word: bytes) -> bytes:
-        self[word] = ids = b"".join(self[part] for part in self.parts(word))
-        return ids
-
 
 def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """Documents as token ids, each followed by id 0, and cut only where longer than `capacity`.
@@ -69,14 +89,15 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFra
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = _encoders.get(tokenizer) or _encoders.setdefault(tokenizer, WordEncoder(tokenizer))
+        encoder = kept_by_worker(f"words of {tokenizer}", lambda: WordEncoder(tokenizer))
         for batch in batches:
-            out = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encoder.encode(text.as_py()) + END
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    own = ids[at : at + 4 * capacity]
-                    out.append((doc_id, piece, at // 4, len(own) // 4, zlib.crc32(own)))
+            out, doc_ids = [], values(batch["doc_id"])
+            for held in groups(batch["text"], _TEXTS):
+                for doc_id, ids in zip(islice(doc_ids, len(held)), encoder.encode(held)):
+                    ids += END
+                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                        own = ids[at : at + 4 * capacity]
+                        out.append((doc_id, piece, at // 4, len(own) // 4, zlib.crc32(own)))
             if out:
                 kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*out), kinds)], ["doc_id", "piece", "start", "length", "ids_crc32"])

@@ -15,6 +15,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .batches import kept_by_worker
+
 #: How byte-level BPE splits texts into pre-tokens.
 PRE_TOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -40,6 +42,7 @@ class PairMerger:
         self.merged = np.array([vocabulary[a + b] for a, b in merges], dtype=np.int64)
         self.ranks = np.argsort(pairs).astype(np.int32)
         self.pairs = pairs[self.ranks]
+        self.of_bytes = self.rank(np.repeat(self.of_byte, 256), np.tile(self.of_byte, 256))
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair of symbols, or the greatest number if they don't merge."""
@@ -51,14 +54,16 @@ class PairMerger:
         """How many symbols are left of each string, none of which is empty, once all its merges are applied."""
         sizes = np.fromiter(map(len, strings), np.int64, len(strings))
         counts, own = sizes.copy(), np.arange(len(strings))
-        symbols = self.of_byte[np.frombuffer(b"".join(strings), np.uint8)]
+        data = np.frombuffer(b"".join(strings), np.uint8).astype(np.int64)
+        symbols, ranks = self.of_byte[data], np.append(self.of_bytes[data[:-1] * 256 + data[1:]], np.int32(_NONE))
         while len(own):
             # Each symbol knows its neighbours; the one past the end, -1, merges with nothing.
             n, starts = len(symbols), np.cumsum(sizes) - sizes
             after, before = np.arange(1, n + 2), np.arange(-1, n)
             after[starts + sizes - 1] = after[n] = before[starts] = n
             symbols = np.append(symbols, -1)
-            ranks = np.append(self.rank(symbols[:-1], symbols[after[:-1]]), np.int32(_NONE))
+            ranks = np.append(ranks, np.int32(_NONE))
+            ranks[starts + sizes - 1] = _NONE
             alive, left = np.ones(n, dtype=bool), n
             while 2 * left > n:
                 lowest = np.minimum.reduceat(ranks[:-1], starts)
@@ -80,7 +85,8 @@ class PairMerger:
                 busy = np.minimum.reduceat(ranks[:-1], starts) != _NONE
                 left = np.add.reduceat(alive, starts, dtype=np.int64)[busy].sum()
             # Half of the symbols have merged or belong to finished strings: go on with the others.
-            symbols = symbols[:-1][alive & np.repeat(busy, sizes)]
+            going = alive & np.repeat(busy, sizes)
+            symbols, ranks = symbols[:-1][going], ranks[:-1][going]
             sizes, own = counts[own[busy]], own[busy]
         return counts
 
@@ -133,7 +139,7 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(tokenizer)
+        counter = kept_by_worker(f"tokens of {tokenizer}", lambda: TokenCounter(tokenizer))
         for batch in batches:
             totals = np.zeros(len(batch), dtype=np.int64)
             held, rows, size = [], [], 0
