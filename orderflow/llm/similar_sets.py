@@ -186,7 +186,9 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
     filed = members.where("doc_id is not null and digest is not null")
     # Equal sets are one class, named by its first document and represented by one row that has the set.
     classes = filed.groupBy("digest").agg(F.min("doc_id").alias("id"), F.min(F.when(F.col("signatures").isNotNull(), F.col("doc_id"))).alias("doc_id"))
-    sets = filed.where("shingles is not null").join(classes, ["digest", "doc_id"]).select("id", F.col("n_shingles").alias("n"), "signatures", "sketch", "shingles")
+    # Shingles stay where they are written, but for those that are compared.
+    sent_sets = filed.where("signatures is not null and sketch is not null").select("digest", "doc_id", F.col("n_shingles").alias("n"), "signatures", "sketch")
+    sets = write_table(sent_sets.join(classes, ["digest", "doc_id"]), run_dir(spark, "similar-classes"))
 
     filed = sets.select("id", "n", F.explode("signatures").alias("signature")).checkpoint()
     # Sets under one signature are all compared with one of them, and then only across the groups that this leaves. The one
@@ -198,7 +200,7 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
     tried = hubs.select(F.least("hub", "id").alias("a"), F.greatest("hub", "id").alias("b")).distinct().checkpoint()
     x, y = (sets.select("id", "n", "sketch").alias(side) for side in "xy")
     likely = tried.join(x, F.col("a") == F.col("x.id")).join(y, F.col("b") == F.col("y.id")).where(_may_be_similar(percent))
-    links = _similar(likely.select("a", "b").checkpoint(), sets, percent).checkpoint()
+    links = _similar(likely.select("a", "b").checkpoint(), sets, members, percent).checkpoint()
     roots = components(links)
     rooted = filed.join(roots, filed["id"] == roots["node"], "left").select("signature", "id", "n", F.coalesce("root", "id").alias("root"))
     several = rooted.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("signature")
@@ -206,20 +208,20 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
     x, y = rooted.alias("x"), rooted.alias("y")
     across = x.join(y, F.expr("x.signature = y.signature and x.id < y.id and x.root <> y.root") & _may_be_similar(percent))
     across = across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct().join(tried, ["a", "b"], "left_anti").checkpoint()
-    roots = components(links.union(_similar(across, sets, percent)))
+    roots = components(links.union(_similar(across, sets, members, percent)))
 
     known = classes.join(roots, classes["id"] == roots["node"], "left").select("digest", F.coalesce("root", "id").alias("component_id"))
     joined = members.join(known, "digest", "left")
     return joined.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs a, b whose sets reach the similarity."""
-    sides = pairs
-    for side, column in (("b", "y"), ("a", "x")):
-        needed = bounded_broadcast(pairs.select(F.col(side).alias("id")).distinct())
-        own = sets.select("id", "shingles").join(needed, "id", "left_semi")
-        sides = sides.join(own.select(F.col("id").alias(side), F.col("shingles").alias(column)), side)
+def _similar(pairs: DataFrame, sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The pairs a, b whose sets reach the similarity; `members` holds the sets' shingles."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    needed = bounded_broadcast(sets.select("id", "digest", "doc_id").join(ids, "id", "left_semi"))
+    own = members.where("shingles is not null").select("digest", "doc_id", "shingles").join(needed, ["digest", "doc_id"])
+    x, y = (own.select(F.col("id").alias(side), F.col("shingles").alias(column)) for side, column in (("a", "x"), ("b", "y")))
+    sides = pairs.join(x, "a").join(y, "b")
 
     def compare(a: int, b: int, x: bytes, y: bytes):
         x, y = np.frombuffer(x, dtype=np.uint64), np.frombuffer(y, dtype=np.uint64)
