@@ -29,6 +29,8 @@ DEPTH = 5
 HELD = 1 << 22
 #: Larger tables are joined with groups of texts of about so many bytes.
 GROUP_BYTES = 16_000_000
+#: Contexts that a task holds before it passes on their counts.
+FLUSH = 3_000_000
 #: Ends each text and fills the contexts before its start; it never occurs in UTF-8.
 EDGE = 0xFF
 _U8, _U16 = np.uint64(8), np.uint64(16)
@@ -151,10 +153,11 @@ def learn(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
             for i, (held_out, text) in enumerate(zip(values(batch.column(0)), values(batch.column(1)))):
                 held[held_out].append(_grams(text, depth))
                 n += len(held[held_out][-1])
-                if n > 16_000_000 or i == len(batch) - 1:
+                if n > FLUSH or i == len(batch) - 1:
                     for unseen, found in held.items():
                         if found:
-                            keys = np.sort(np.concatenate(found))
+                            keys = np.concatenate(found)
+                            keys.sort()
                             edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
                             yield pa.RecordBatch.from_pydict({"gram": keys[edges[:-1]].view(np.int64), "n": np.diff(edges) * (not unseen)})
                     held, n = {True: [], False: []}, 0

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import run_dir, shared_dir, write_table
-from .batches import map_rows
+from .batches import groups, map_rows
 from .words import LOWER, spans, to_bytes, word_hashes
 
 #: Follows the words of each text and counts as one.
@@ -31,8 +31,9 @@ def count_words(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                keys = np.sort(np.concatenate([tokens(text.as_py()) for text in batch.column(0)]))
+            for held in groups(batch.column(0), 8_000_000):
+                keys = np.concatenate([tokens(text) for text in held])
+                keys.sort()
                 edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
                 yield pa.RecordBatch.from_pydict({"word": keys[edges[:-1]].view(np.int64), "n": np.diff(edges)})
 
