@@ -135,8 +135,8 @@ def frequent_shingles(docs: DataFrame, size: int = SHINGLE_WORDS, most: int = FR
                 held.append(shingle_set(text.as_py(), size))
                 n += len(held[-1])
                 if n > 8_000_000:
-                    yield counted(np.concatenate(held))
-                    held, n = [], 0
+                    keys, held, n = np.concatenate(held), [], 0
+                    yield counted(keys)
         if held:
             yield counted(np.concatenate(held))
 
