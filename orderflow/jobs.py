@@ -26,7 +26,7 @@ from orderflow.operators import audit, catalog, ledger, lookups, rules, sessions
 from orderflow.plans import pipeline, replays
 from orderflow.plans.outputs import append_new, read_if_exists
 from orderflow.session import read_table, run_dir, write_table
-from orderflow.sources import entities, logs, sinks, views
+from orderflow.sources import entities, logs, sinks, versions, views
 
 
 def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
@@ -271,18 +271,20 @@ def order_table_service(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def compact_order_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build a snapshot from the older half of each partition, then upsert the
-    newer records into it as a new snapshot version."""
+    """Upsert the newer half of each log partition into the snapshot of current orders.
+
+    The snapshot is built from the older half only where ``out_dir`` has none yet. Readers of ``versions.current`` see the
+    whole snapshot before or after the upsert.
+    """
     out = _out(spark, out_dir, "compact_order_snapshot")
     accepted = _accepted(spark, data_dir)
-    max_offset = accepted.groupBy("partition").agg(F.max("offset").alias("_max"))
-    marked = accepted.join(max_offset, "partition")
-    old = marked.where(F.col("offset") * 2 < F.col("_max")).drop("_max")
-    new = marked.where(~(F.col("offset") * 2 < F.col("_max"))).drop("_max")
+    last = accepted.groupBy("partition").agg(F.max("offset").alias("_max"))
+    marked = accepted.join(last, "partition").withColumn("_old", F.col("offset") * 2 < F.col("_max"))
     cols = ["partition", "offset", "state"]
-    snapshot = write_table(tables.latest_by_key(old, cols), f"{out}/v=0")
-    merged = tables.merge_snapshot(snapshot, new, cols)
-    return write_table(merged, f"{out}/v=1")
+    snapshot = versions.current(spark, f"{out}/snapshot")
+    if snapshot is None:
+        snapshot = versions.publish(tables.latest_by_key(marked.where("_old"), cols), f"{out}/snapshot")
+    return versions.publish(tables.merge_snapshot(snapshot, marked.where("not _old"), cols), f"{out}/snapshot")
 
 
 # ------------------------------------------------------------------- audits

@@ -9,19 +9,20 @@ and maxima per name -- window functions -- with no per-row loop.
 
 Only the ids of added rows depend on other names (the next id is the
 current maximum id + 1, and removals can lower that maximum); they are
-assigned in one ordered pass over the narrow add and removal events.
+numbered in segments of the log (:func:`assign_ids`).
 """
 
 from __future__ import annotations
 
 import heapq
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderflow.functions.prefix import dense_number
+from orderflow.functions.prefix import dense_number, running
 
 NO_TIME = -(1 << 62)
 
@@ -45,55 +46,57 @@ def queue_state(events: DataFrame, group: Sequence[str], order: Sequence[str]) -
 
 
 def _assign_ids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    heap: list[int] = []
-    dead: dict[int, int] = {}
-    row_id: dict[int, int] = {}
-
-    def top() -> int | None:
-        while heap and dead.get(-heap[0], 0):
-            dead[-heap[0]] -= 1
-            heapq.heappop(heap)
-        return -heap[0] if heap else None
-
+    segment = None
     for pdf in batches:
-        out_ref, out_id = [], []
-        for kind, ref, known in zip(pdf["_kind"], pdf["_ref"], pdf["_id"]):
-            if kind == 0:  # existing row alive at the start
-                heapq.heappush(heap, -int(known))
-                row_id[int(ref)] = int(known)
-            elif kind == 1:  # removal of a row
-                rid = row_id.get(int(ref))
-                if rid is not None:
-                    dead[rid] = dead.get(rid, 0) + 1
-            else:  # add: next id after the current maximum
-                m = top()
-                new_id = (m if m is not None else -1) + 1
-                heapq.heappush(heap, -new_id)
-                row_id[int(ref)] = new_id
-                out_ref.append(int(ref))
-                out_id.append(new_id)
-        yield pd.DataFrame({"_ref": pd.array(out_ref, dtype="Int64"), "id": pd.array(out_id, dtype="Int64")})
-
-
-def assign_ids(rows: DataFrame) -> DataFrame:
+        out = []
+        for own, kind, ref, known in zip(pdf["_segment"], pdf["_kind"], pdf["_ref"], pdf["_id"]):
+            if own != segment:
+                # Later segments number from the row before them, which is never removed.
+                segment, alive, ids, gone = own, [0] if own else [], {}, Counter()
+            if kind == 1:
+                gone[ids.get(ref)] += 1
+                continue
+            while alive and gone[-alive[0]]:
+                gone[-heapq.heappop(alive)] -= 1
+            ids[ref] = int(known) if kind == 0 else (-alive[0] if alive else -1) + 1
+            heapq.heappush(alive, -ids[ref])
+            if kind == 2:
+                out.append((own, ref, ids[ref]))
+        yield pd.DataFrame(out, columns=["_segment", "_ref", "_number"]).astype("int64")
+
+
+def assign_ids(rows: DataFrame, chunk_size: int = 1 << 16) -> DataFrame:
     """Ids for added rows: current max id + 1 at each add.
 
     ``rows``: _ref (unique row reference), id (known for existing rows, null
     for added), add_seq (null for existing), removed_seq (null if kept).
     Returns _ref, id for the added rows.
+
+    The greatest id never falls below that of a row that is never removed.  So
+    each such add ends a segment, and the ids after it count on from its own:
+    segments are numbered side by side, and their lengths are summed up.
     """
-    existing = rows.where(F.col("add_seq").isNull()).select(
-        F.lit(NO_TIME).alias("_t"), F.lit(0).alias("_kind"), "_ref", F.col("id").alias("_id")
-    )
-    adds = rows.where(F.col("add_seq").isNotNull()).select(
-        F.col("add_seq").alias("_t"), F.lit(2).alias("_kind"), "_ref", F.lit(None).cast("bigint").alias("_id")
-    )
-    removals = rows.where(F.col("removed_seq").isNotNull()).select(
-        F.col("removed_seq").alias("_t"), F.lit(1).alias("_kind"), "_ref", F.lit(None).cast("bigint").alias("_id")
-    )
-    events = existing.unionByName(adds).unionByName(removals)
-    ordered = events.repartition(1).sortWithinPartitions("_t", "_kind", "_ref")
-    return ordered.mapInPandas(_assign_ids, "_ref bigint, id bigint")
+    existing, added = rows.where("add_seq is null"), rows.where("add_seq is not null")
+    lasting = F.col("removed_seq").isNull().cast("bigint")
+    chunk = F.floor(F.col("add_seq") / chunk_size)
+    placed = running(added.withColumn("_lasting", lasting), [], ["add_seq"], "_lasting", chunk, "_segment", inclusive=False)
+    placed = placed.withColumn("_segment", F.coalesce("_segment", F.lit(0)).cast("bigint"))
+    kept = existing.agg(F.coalesce(F.max(F.when(F.col("removed_seq").isNull(), F.col("id"))), F.lit(-1))).scalar()
+    first = existing.where(F.col("id") >= kept).withColumn("_segment", F.lit(0).cast("bigint"))
+
+    def event(events: DataFrame, time: Column, kind: int) -> DataFrame:
+        return events.select("_segment", time.alias("_t"), F.lit(kind).alias("_kind"), "_ref", F.coalesce("id", F.lit(-1)).alias("_id"))
+
+    removed = F.col("removed_seq")
+    events = event(first, F.lit(NO_TIME), 0).unionByName(event(placed, F.col("add_seq"), 2))
+    events = events.unionByName(event(first.where(removed.isNotNull()), removed, 1)).unionByName(event(placed.where(removed.isNotNull()), removed, 1))
+    ordered = events.repartition("_segment").sortWithinPartitions("_segment", "_t", "_kind", "_ref")
+    numbered = ordered.mapInPandas(_assign_ids, "_segment bigint, _ref bigint, _number bigint")
+
+    ends = numbered.join(added.where("removed_seq is null").select("_ref"), "_ref").select("_segment", "_number")
+    bases = running(ends, [], ["_segment"], "_number", F.floor(F.col("_segment") / chunk_size), "_base")
+    bases = bases.select((F.col("_segment") + 1).alias("_segment"), "_base")
+    return numbered.join(bases, "_segment", "left").select("_ref", (F.coalesce("_base", F.lit(0)) + F.col("_number")).alias("id"))
 
 
 def _replay_rows(

@@ -10,7 +10,7 @@ shared folder and return what it wrote; pass ``out_dir`` to resume a run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -24,8 +24,6 @@ from orderflow.sources import logs, sinks, views
 from orderflow.streaming import stateful
 from orderflow.streaming.sources import drain, log_stream, table_path, use_rocksdb_state
 
-LATENESS = "24 hours"
-
 
 def _start(spark: SparkSession, job: str, out_dir: str | None) -> str:
     use_rocksdb_state(spark)
@@ -181,29 +179,27 @@ def compact_current_tables(spark: SparkSession, out: str) -> None:
 # ------------------------------------------------------ sessions & quorums
 
 
-def _keyed_verdicts(spark: SparkSession, data_dir: str, max_files: int | None, lateness: str | None = None) -> DataFrame:
+def _keyed_verdicts(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFrame:
     raw = log_stream(spark, table_path(data_dir, "verdict_log"), max_files)
     decoded = logs.decode_verdicts(raw.where(F.col("key").isNotNull()))
-    if lateness:
-        deduped = decoded.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["partition", "offset"])
-    else:
-        deduped = decoded.dropDuplicates(["partition", "offset"])
-    return deduped.where(F.col("reject_reason").isNull())
+    return decoded.dropDuplicates(["partition", "offset"]).where(F.col("reject_reason").isNull())
 
 
 def session_pass_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Passing verdicts per key and 5-minute session, accepting records up to
-    a day late; a session is appended once the watermark closes it."""
+    """Passing verdicts per key and 5-minute session.  Open sessions count too: a
+    key's sessions are written anew whenever it has new verdicts, however late."""
     out = _start(spark, "session_pass_counts_stream", out_dir)
-    v = _keyed_verdicts(spark, data_dir, max_files, LATENESS)
-    counts = v.groupBy("key", F.session_window("ts", "5 minutes").alias("w")).agg(
-        F.min("ts").alias("session_start"),
-        F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("verdicts"),
-        F.count_if(F.col("pass")).alias("passes"),
-    )
-    _run(counts.drop("w"), out)
-    return spark.read.parquet(f"{out}/data")
+    verdicts = _keyed_verdicts(spark, data_dir, max_files).select("key", F.unix_micros("ts").alias("ts_us"), "pass")
+    held = "revision bigint, starts array<bigint>, ends array<bigint>, verdicts array<bigint>, passes array<bigint>"
+    sessions = verdicts.groupBy("key").applyInPandasWithState(stateful.session_state, stateful.SESSION_SCHEMA, held, "append", GroupStateTimeout.NoTimeout)
+    _run(sessions, out)
+    return current_sessions(spark, out)
+
+
+def current_sessions(spark: SparkSession, out: str) -> DataFrame:
+    """Each key's sessions by its last revision."""
+    rows = spark.read.parquet(f"{out}/data").withColumn("last", F.max("revision").over(Window.partitionBy("key"))).where("revision = last")
+    return rows.select("key", F.timestamp_micros("start_us").alias("session_start"), F.timestamp_micros("end_us").alias("session_end"), "verdicts", "passes")
 
 
 QUORUM_SCHEMA = "key string, session_start_us bigint, quorum_ts_us bigint, passes_at_quorum bigint"

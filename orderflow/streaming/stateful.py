@@ -177,3 +177,27 @@ def quorum_state(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState, n:
                 "passes_at_quorum": [o[2] for o in out],
             }
         )
+
+
+SESSION_SCHEMA = "key string, revision bigint, start_us bigint, end_us bigint, verdicts bigint, passes bigint"
+
+
+def session_state(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState, gap_us: int = 300_000_000) -> Iterator[pd.DataFrame]:
+    """All sessions of a key so far, whenever it has new verdicts; each revision replaces the one before.
+
+    The state is the sessions themselves, so it doesn't grow with the verdicts of a session.
+    """
+    revision, *held = state.get if state.exists else (0, [], [], [], [])
+    sessions = list(zip(*held))
+    for frame in pdfs:
+        sessions += zip(frame["ts_us"].tolist(), frame["ts_us"].tolist(), [1] * len(frame), frame["pass"].astype(int).tolist())
+    merged: list[list[int]] = []
+    for start, end, verdicts, passes in sorted(sessions):
+        if merged and start - merged[-1][1] <= gap_us:
+            last = merged[-1]
+            last[1:] = max(last[1], end), last[2] + verdicts, last[3] + passes
+        else:
+            merged.append([start, end, verdicts, passes])
+    state.update((revision + 1, *map(list, zip(*merged))))
+    rows = [(key[0], revision + 1, *session) for session in merged]
+    yield pd.DataFrame(rows, columns=["key", "revision", "start_us", "end_us", "verdicts", "passes"])

@@ -137,3 +137,28 @@ def test_catalog_replay_resumes_after_last_seq(spark, tmp_path, sf_small):
     full = jobs.apply_product_commands(spark, str(data), out_dir=str(tmp_path / "full"))
     cols = ["pos", "id", "name", "price", "stock"]
     assert sorted(tuple(r) for r in resumed.select(*cols).collect()) == sorted(tuple(r) for r in full.select(*cols).collect())
+
+
+def test_ids_in_many_segments_match_one_add_at_a_time(spark):
+    rnd = random.Random(4)
+    for lasting in (0.0, 0.3, 0.9):
+        rows, alive, expected, ref = [], {}, {}, 0
+        for i in rnd.sample(range(60), 8):
+            rows.append([ref, i, None, None])
+            alive[ref] = i
+            ref += 1
+        forever = {r for r in alive if rnd.random() < lasting / 2}
+        for seq in range(1, 700):
+            mortal = [r for r in alive if r not in forever]
+            if mortal and rnd.random() < 0.5:
+                gone = rnd.choice(mortal)
+                del alive[gone]
+                rows[gone][3] = seq
+            else:
+                rows.append([ref, None, seq, None])
+                alive[ref] = expected[ref] = max(alive.values(), default=-1) + 1
+                if rnd.random() < lasting:
+                    forever.add(ref)
+                ref += 1
+        table = spark.createDataFrame(rows, "_ref bigint, id bigint, add_seq bigint, removed_seq bigint").repartition(3)
+        assert {r["_ref"]: r.id for r in replays.assign_ids(table, chunk_size=64).collect()} == expected

@@ -111,3 +111,13 @@ def test_streamed_tables_hold_the_latest_records(spark, sf_small):
     for lookup, latest, column in (("key", jobs.latest_by_key, "key"), ("id", jobs.latest_by_id, "order_id")):
         found = sorted((r.lookup_value, r.partition, r.offset) for r in rows if r.lookup == lookup)
         assert found == sorted((str(r[column]), r.partition, r.offset) for r in latest(spark, sf_small).collect())
+
+
+def test_streamed_sessions_equal_the_batch_ones(spark, sf_small, tmp_path):
+    table = pq.read_table(os.path.join(sf_small, "verdict_log.parquet"))
+    (tmp_path / "verdict_log.parquet").mkdir()
+    for i in range(3):  # late verdicts come in later files
+        pq.write_table(table.take(list(range(i, table.num_rows, 3))), tmp_path / "verdict_log.parquet" / f"part-{i}.parquet")
+    got = streaming.session_pass_counts_stream(spark, str(tmp_path), max_files=1)
+    want = jobs.session_pass_counts(spark, sf_small)
+    assert _rows(got, want.columns) == _rows(want, want.columns)

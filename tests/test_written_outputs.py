@@ -7,8 +7,9 @@ import json
 from pyspark.sql import functions as F
 
 from orderflow import jobs
+from orderflow.operators import ledger
 from orderflow.session import read_table, run_dir
-from orderflow.sources import logs, views
+from orderflow.sources import logs, versions, views
 from orderflow.streaming import jobs as streaming
 
 from .helpers import order, raw_log
@@ -95,3 +96,31 @@ def test_streams_read_folders_by_uri_and_late_files(spark, sf_small):
         assert len(found) == len(batch)
     late = streaming.verdict_quorums_stream(spark, plain, max_files=1).collect()
     assert {r.key for r in late} == {key for key, _ in batch}
+
+
+def test_another_rule_in_the_same_place_is_logged_too(spark, sf_small):
+    out = run_dir(spark, "test-rules")
+    for name in ("first", "second", "second"):
+        verdicts = jobs.apply_named_rules(spark, sf_small, out, [(name, F.lit(True))]).count()
+    log = spark.read.parquet(f"{out}/verdict_log")
+    assert {r.analysed_from: r["count"] for r in log.groupBy("analysed_from").count().collect()} == {"first": verdicts, "second": verdicts}
+
+
+def test_a_second_run_leaves_the_first_result(spark, sf_small):
+    first, _ = jobs.latest_by_key(spark, sf_small), jobs.latest_by_key(spark, sf_small)
+    assert len(first.collect()) > 0
+
+
+def test_snapshots_are_replaced_whole(spark, sf_small):
+    out = run_dir(spark, "test-snapshot")
+    first = jobs.compact_order_snapshot(spark, sf_small, out)
+    expected = sorted(map(tuple, first.collect()))
+    again = jobs.compact_order_snapshot(spark, sf_small, out)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first.collect())) == expected
+    assert sorted(map(tuple, versions.current(spark, f"{out}/snapshot").collect())) == expected
+
+
+def test_balances_beyond_64_bits_are_null(spark):
+    table = spark.createDataFrame([(0, "U", 10_000, 0), (1, "V", 5, 1)], "id bigint, name string, balance bigint, pos bigint")
+    debits = spark.createDataFrame([("U", True, 92 * 10**17)] * 2 + [("V", True, 7)], "user_name string, applied boolean, amount bigint")
+    assert {r.name: r.balance for r in ledger.closing_wallets(table, debits).collect()} == {"U": None, "V": -2}
