@@ -26,7 +26,7 @@ def map_rows(df: DataFrame, function: Callable[..., Iterable[tuple]], schema: st
             for row in zip(*(values(column) for column in batch.columns)):
                 for made in function(*row):
                     out.append(made)
-                    size += 64 + sum(len(x) for x in made if isinstance(x, (bytes, str, list)))
+                    size += 64 + sum(len(x) * (32 if isinstance(x, list) else 1) for x in made if isinstance(x, (bytes, str, list)))
                     if size > 16_000_000:
                         yield record_batch(out, arrow)
                         out, size = [], 0

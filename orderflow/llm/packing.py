@@ -35,7 +35,7 @@ class WordEncoder(dict):
     The tokenizer splits at white space and gives a word the same ids wherever it stands, so each word is encoded once.
     """
 
-    def __init__(self, path: str, most: int = 800_000):
+    def __init__(self, path: str, most: int = 400_000):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer, self.letters, self.most = Tokenizer.from_file(path), Tokenizer.from_file(path), most

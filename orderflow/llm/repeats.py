@@ -75,9 +75,9 @@ def repeat_filter(rows: DataFrame, keys_of: Callable[..., np.ndarray], filter_bi
             for i in range(len(batch)):
                 found.append(distinct(keys_of(*(column[i].as_py() for column in batch.columns))))
                 size += len(found[-1])
-                if size > 4_000_000 or i == len(batch) - 1:
-                    yield cells(np.concatenate(found))
-                    found, size = [], 0
+                if size > 2_000_000 or i == len(batch) - 1:
+                    keys, found, size = np.concatenate(found), [], 0
+                    yield cells(keys)
 
     def cells(keys: np.ndarray) -> pa.RecordBatch:
         keys.sort()
