@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.prefix import dense_number, running
+from orderflow.session import shared_dir
 
 NO_TIME = -(1 << 62)
 
@@ -163,7 +164,8 @@ def _replay_rows(
 
 def _with_ids(rows: DataFrame) -> DataFrame:
     refs = rows.withColumn("_ref", F.col("pos"))
-    ids = assign_ids(refs.select("_ref", "id", "add_seq", "removed_seq"))
+    shared_dir(rows.sparkSession)
+    ids = assign_ids(refs.select("_ref", "id", "add_seq", "removed_seq").checkpoint())
     return refs.join(ids.withColumnRenamed("id", "_new_id"), "_ref", "left").withColumn(
         "id", F.coalesce(F.col("id"), F.col("_new_id"))
     ).drop("_new_id", "_ref")
