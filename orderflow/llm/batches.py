@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import gc
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from types import ModuleType
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -41,6 +42,12 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("binary").alias("text"))
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps: it does so once the driver has collected what names them."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def values(column: pa.Array) -> Iterator:
     """The column's values one by one, without a Python list of all of them."""
     return (column[i].as_py() for i in range(len(column)))

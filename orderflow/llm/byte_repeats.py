@@ -15,18 +15,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import run_dir, write_table
-from .batches import map_rows
+from .batches import free_shuffles, map_rows
 from .repeats import repeat_filter
 from .substrings import runs_of
 from .suffix_merge import repeated_intervals
-from .words import covered, distinct, substring_hashes, to_bytes
+from .words import covered, mixed, substring_hashes, to_bytes
 
 BYTES = 50
+#: Pieces of about so many bytes have their suffixes merged at a time, those with one anchor together.
+MERGED_BYTES = 1 << 16
 
 
 def anchors(text: bytes | None, size: int) -> np.ndarray:
-    """For each string of `size` bytes of the text, the smallest hash of its parts of two fifths of that length."""
-    part = max(1, 2 * size // 5)
+    """For each string of `size` bytes of the text, the smallest hash of its parts of half that length."""
+    part = max(1, size // 2)
     least = substring_hashes(to_bytes(text), part)
     wanted, width = size - part + 1, 1
     while 2 * width <= wanted:
@@ -53,14 +55,19 @@ def _earlier_strings(table: pa.Table, size: int) -> pa.Table:
     own[which] = anchor
     _, group, times = np.unique(own, return_inverse=True, return_counts=True)
     shared = np.flatnonzero(times[group] > 1)
-    if len(shared):
-        piece, offset, begins = repeated_intervals([pieces[i] for i in shared], size)
-        piece = shared[piece]
+    shared = shared[np.argsort(group[shared], kind="stable")]
+    before = np.cumsum(strings[shared] + size - 1)
+    _, edges = np.unique(group[shared], return_index=True)
+    blocks = np.unique(before[edges] // MERGED_BYTES, return_index=True)[1]
+    flags: dict[int, np.ndarray] = {}
+    for some in np.split(shared, edges[blocks[1:]]) if len(shared) else []:
+        piece, offset, begins = repeated_intervals([pieces[i] for i in some], size)
+        piece = some[piece]
         earliest = np.repeat(np.minimum.reduceat(first[piece], begins), np.diff(np.append(begins, len(piece))))
         gone = first[piece] > earliest
-        flags: dict[int, np.ndarray] = {}
         for i, at in zip(piece[gone].tolist(), offset[gone].tolist()):
             flags.setdefault(i, np.zeros(strings[i], dtype=bool))[at] = True
+    if flags:
         for row in np.flatnonzero((doc == first[which]) & np.isin(which, list(flags))).tolist():
             runs = np.array(runs_of(flags[which[row]]))
             rows.append(np.full(len(runs), row))
@@ -76,14 +83,23 @@ def _earlier_strings(table: pa.Table, size: int) -> pa.Table:
 def repeated_bytes(docs: DataFrame, size: int = BYTES, filter_bits: int = 1 << 28) -> DataFrame:
     """For each text with strings to remove: doc_id, text_key (a hash of the text), and runs (start and number of strings
     that an earlier document has too). `docs` holds doc_id, text_key and text as binary."""
-    repeated = repeat_filter(docs.select("text"), lambda text: distinct(anchors(text, size)), filter_bits)
+
+    def changes_of(own: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(np.diff(own, prepend=~own[:1]))
+
+    def keys_of(text: bytes | None) -> np.ndarray:
+        own = anchors(text, size)
+        return mixed(own[changes_of(own)])  # the filter needs evenly spread keys, which smallest hashes aren't
+
+    repeated = repeat_filter(docs.select("text"), keys_of, filter_bits)
+    free_shuffles(docs.sparkSession)
 
     sent: set[bytes] = set()  # by the task that runs this: a run's bytes need not be sent again
 
     def candidates(doc_id: int, text_key: int, text: bytes | None):
         own = anchors(text, size)
-        changes = np.flatnonzero(np.diff(own, prepend=~own[:1]))
-        flags = np.repeat(repeated.value(own[changes]), np.diff(np.append(changes, len(own))))
+        changes = changes_of(own)
+        flags = np.repeat(repeated.value(mixed(own[changes])), np.diff(np.append(changes, len(own))))
         for start, end in runs_of(flags):
             run = text[start : end + size - 1]
             digest = xxhash.xxh3_128_digest(run)
@@ -99,14 +115,18 @@ def repeated_bytes(docs: DataFrame, size: int = BYTES, filter_bits: int = 1 << 2
 
     def pieces(doc_id: int, text_key: int, start: int, run: bytes):
         own = anchors(run, size)
-        edges = np.append(np.flatnonzero(np.diff(own, prepend=~own[:1])), len(own)).tolist()
+        edges = np.append(changes_of(own), len(own)).tolist()
         for a, b in zip(edges, edges[1:]):
             yield doc_id, text_key, start + a, int(own[a].view(np.int64)), run[a : b + size - 1]
 
     groups = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = map_rows(joined.where("doc_id = first_id").select("doc_id", "text_key", "start", "bytes"), pieces, "doc_id long, text_key long, start int, anchor long, piece binary")
     earlier = parts.groupBy(F.pmod("anchor", F.lit(groups)).alias("group")).applyInArrow(lambda table: _earlier_strings(table, size), "doc_id long, text_key long, start int, strings int")
-    return whole.union(earlier).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "strings")).alias("runs"))
+    found = whole.union(earlier).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "strings")).alias("runs"))
+    # Written, so that the bytes shuffled to find them can go before the texts are shuffled.
+    found = write_table(found, run_dir(docs.sparkSession, "repeated-bytes"))
+    free_shuffles(docs.sparkSession)
+    return found
 
 
 def remove_repeated_bytes(docs: DataFrame, size: int = BYTES, filter_bits: int = 1 << 28) -> DataFrame:

@@ -15,7 +15,6 @@ that can't add differences. A set with too few other shingles for the guarantee
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import combinations
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ..operators.lookup import bounded_broadcast
 from ..session import run_dir, shared_dir, write_table
-from .batches import map_rows, texts
+from .batches import free_shuffles, map_rows, texts
 from .components import components
 from .repeats import RepeatFilter, repeat_filter
 from .words import LOWER, distinct, mixed, spans, to_bytes, window_hashes, word_hashes
@@ -155,12 +154,6 @@ def frequent_shingles(docs: DataFrame, size: int = SHINGLE_WORDS, most: int = FR
     return np.sort(np.array([r[0] for r in counts.where(F.col("n") > max(100, total // most)).select("key").toLocalIterator()], dtype=np.int64).view(np.uint64))
 
 
-def _free_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished steps: it does so once the driver has collected what names them."""
-    gc.collect()
-    spark._jvm.System.gc()
-
-
 def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT, filter_bits: int = 1 << 28) -> DataFrame:
     """Each document with its number of distinct shingles and the smallest doc_id that it is linked with through others.
 
@@ -174,7 +167,7 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
     docs = texts(docs)
     frequent = spark.sparkContext.broadcast(frequent_shingles(docs, size))
     shared = repeat_filter(docs.select("text"), lambda text: signatures(shingle_set(text, size), frequent.value, percent), filter_bits)
-    _free_shuffles(spark)
+    free_shuffles(spark)
 
     sent: set[bytes] = set()  # by the task that runs this: equal sets are sent once
 
@@ -198,7 +191,7 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
     sent_sets = filed.where("signatures is not null and sketch is not null").select("digest", "doc_id", F.col("n_shingles").alias("n"), "signatures", "sketch")
     sets = write_table(sent_sets.join(classes, ["digest", "doc_id"]), run_dir(spark, "similar-classes"))
 
-    _free_shuffles(spark)
+    free_shuffles(spark)
     filed = sets.select("id", "n", F.explode("signatures").alias("signature")).checkpoint()
     # Sets under one signature are all compared with one of them, and then only across the groups that this leaves. The one
     # is that with most company under all its signatures: among edited copies, that is the text they come from.
@@ -210,7 +203,7 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
     x, y = (sets.select("id", "n", "sketch").alias(side) for side in "xy")
     likely = tried.join(x, F.col("a") == F.col("x.id")).join(y, F.col("b") == F.col("y.id")).where(_may_be_similar(percent))
     links = _similar(likely.select("a", "b").checkpoint(), sets, members, percent).checkpoint()
-    _free_shuffles(spark)
+    free_shuffles(spark)
     roots = components(links)
     rooted = filed.join(roots, filed["id"] == roots["node"], "left").select("signature", "id", "n", F.coalesce("root", "id").alias("root"))
     several = rooted.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("signature")

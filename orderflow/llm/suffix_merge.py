@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 
-SHARD_SYMBOLS = 1 << 16
+SHARD_SYMBOLS = 1 << 14
 
 
 class Shard:
@@ -57,15 +57,23 @@ def repeated_intervals(strings: list[bytes], size: int, shard_symbols: int = SHA
 
     # The suffixes that are only a string's end come first, in the strings' order, and differ from each other.
     closing = np.concatenate([np.full(b - a, n, dtype=interleave.dtype) for n, (a, b) in enumerate(zip(cuts, cuts[1:]))])
-    interval = np.zeros(len(symbols), dtype=np.int64)
+    closed = len(strings)
+    interval = np.zeros(len(symbols), dtype=np.int32)
+    taken = np.empty_like(before)
+    # In each step the symbols taken are the same ones, so those sorted part at the same places.
+    symbol_ends = np.cumsum(np.bincount(before))[1:-1] - closed
+    symbol_ends = symbol_ends[(symbol_ends > 0) & (symbol_ends < len(before) - closed)]
     for _ in range(size):
-        taken = np.empty_like(before)
         taken[np.argsort(interleave, kind="stable")] = before
-        moved = np.argsort(taken, kind="stable")[len(strings) :]
-        parted = np.diff(taken[moved].astype(np.int64)) != 0
-        parted |= np.diff(interval[moved]) != 0
+        moved = np.argsort(taken, kind="stable")[closed:]
+        within = interval[moved]
+        parted = np.ones(len(moved), dtype=bool)
+        np.not_equal(within[1:], within[:-1], out=parted[1:])
+        parted[symbol_ends] = True
         interleave = np.concatenate([closing, interleave[moved]])
-        interval = np.concatenate([np.arange(len(strings)), len(strings) + np.concatenate([[0], np.cumsum(parted)])]) if len(moved) else np.arange(len(strings))
+        interval[:closed] = np.arange(closed)
+        np.cumsum(parted, out=interval[closed:])
+        interval[closed:] += closed - 1
 
     merged = np.empty_like(places)
     merged[np.argsort(interleave, kind="stable")] = places
