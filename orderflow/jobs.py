@@ -211,6 +211,14 @@ def attach_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.attach_verdicts(_verdicts(spark, data_dir), _accepted(spark, data_dir))
 
 
+def explain_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Why the logged verdicts did or didn't validate each submitted order; unreadable records of both logs are quarantined."""
+    out = _out(spark, out_dir, "explain_validation")
+    orders, _ = logs.split_rejects(ingest_orders(spark, data_dir, f"{out}/orders"))
+    verdicts, _ = logs.split_rejects(ingest_verdicts(spark, data_dir, f"{out}/verdicts"))
+    return validation.explain_validation(verdicts, orders)
+
+
 # ------------------------------------------------------------ order tables
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderflow import schemas as S
 from orderflow.operators.rules import created_orders
+from orderflow.operators.sessions import verdict_quorums
 
 
 def _band(a: Column, b: Column, seconds: int) -> Column:
@@ -108,3 +109,34 @@ def first_failure(failed: DataFrame) -> DataFrame:
         "key",
         *[F.col("_r")[c].alias(c) for c in ["v_partition", "v_offset", "partition", "offset", "order_id", "state", "ts", "analysis"]],
     )
+
+
+def explain_validation(verdicts: DataFrame, accepted: DataFrame, n: int = 3) -> DataFrame:
+    """Per key with a CREATED record: its verdicts, the rules that failed it, and why it was validated or not.
+
+    finding is the first that applies: OVERRULED (validated although a rule failed), VALIDATED, UNJUDGED (no verdicts),
+    REFUSED (too few passes, and a rule failed), INCOMPLETE (too few passes), SCATTERED (enough passes, but in different
+    sessions) and TOO_FAR (no quorum near enough to a CREATED record).
+    """
+    submitted = created_orders(accepted).groupBy("key").agg(F.count(F.lit(1)).alias("submissions"))
+    failed = F.sort_array(F.collect_set(F.when(~F.col("pass"), F.col("analysed_from"))))
+    judged = verdicts.where(F.col("key").isNotNull()).groupBy("key").agg(
+        F.count(F.lit(1)).alias("verdicts"), F.count_if("pass").alias("passes"), failed.alias("failed_rules")
+    )
+    quorums = verdict_quorums(verdicts, n)
+    reached = quorums.select("key", F.lit(True).alias("_reached")).distinct()
+    validated = validate_orders(quorums, accepted).select("key", F.lit(True).alias("_validated")).distinct()
+    joined = submitted.join(judged, "key", "left").join(reached, "key", "left").join(validated, "key", "left")
+    joined = joined.na.fill(0, ["verdicts", "passes"]).na.fill(False, ["_reached", "_validated"])
+    joined = joined.withColumn("failed_rules", F.coalesce("failed_rules", F.array().cast("array<string>")))
+    refused, few = F.size("failed_rules") > 0, F.col("passes") < n
+    finding = (
+        F.when(F.col("_validated") & refused, "OVERRULED")
+        .when(F.col("_validated"), "VALIDATED")
+        .when(F.col("verdicts") == 0, "UNJUDGED")
+        .when(few & refused, "REFUSED")
+        .when(few, "INCOMPLETE")
+        .when(~F.col("_reached"), "SCATTERED")
+        .otherwise("TOO_FAR")
+    )
+    return joined.select("key", "submissions", "verdicts", "passes", "failed_rules", finding.alias("finding"))
