@@ -61,3 +61,9 @@ def test_results_do_not_depend_on_partitioning(spark, sf_odd):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_orders_found_validated_are_the_validated_ones(spark, sf_small):
+    found = jobs.explain_validation(spark, sf_small).where("finding in ('OVERRULED', 'VALIDATED')").select("key")
+    validated = jobs.validate_orders(spark, sf_small).select("key").distinct()
+    assert sorted(found.collect()) == sorted(validated.collect()) != []
