@@ -3,12 +3,11 @@
 Each task counts the keys of its rows in a sketch with one wide row of cells, which it sends as the list of cells hit (a
 cell hit more often in one batch is sent twice, which is enough to be counted as repeated). Cells are merged by segment.
 As different keys may share a cell, a merged count is never below a key's true count, so no repeated key is missed.
-Cells counted twice or more are folded into a bitmap of fixed size that every task can hold.
+Cells counted twice or more are folded into a bitmap, sized by their number, that every task can hold.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -18,8 +17,11 @@ from pyspark.sql import DataFrame
 
 from .words import distinct, mixed
 
-#: Bits that stand for each repeated cell.
-PROBES = 4
+#: Bits that stand for each repeated cell, and the bitmap's size for each: about one other key in 2,000 passes.
+PROBES = 8
+BITS_PER_CELL = 16
+#: The most bits of a filter, enough for 268 million repeated keys.
+FILTER_BITS = 1 << 32
 
 _WIDE = np.uint64(32)
 _LOW = np.uint64(2**32 - 1)
@@ -28,22 +30,16 @@ _LOW = np.uint64(2**32 - 1)
 class RepeatFilter:
     """Answers whether keys may occur more than once; never says no to one that does."""
 
-    def __init__(self, bitmap: np.ndarray, segments: int, slots: int):
-        self.bitmap, self.segments, self.slots = bitmap, segments, slots
-
-    def __getstate__(self) -> tuple[bytes, int, int]:
-        """Every machine keeps a file of what is broadcast; a bitmap with few bits set makes a small one."""
-        return zlib.compress(self.bitmap.tobytes(), 1), self.segments, self.slots
-
-    def __setstate__(self, state: tuple[bytes, int, int]) -> None:
-        bits, self.segments, self.slots = state
-        self.bitmap = np.frombuffer(zlib.decompress(bits), dtype=np.uint8)
+    def __init__(self, bitmap: np.ndarray, starts: np.ndarray):
+        """`starts` holds the first bit of each segment and, last, the end."""
+        self.bitmap, self.starts = bitmap, starts
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
-        base = segment_of(keys, self.segments).astype(np.int64) * self.slots
+        segment = segment_of(keys, len(self.starts) - 1).astype(np.int64)
+        base, slots = self.starts[segment], np.diff(self.starts).astype(np.uint64)[segment]
         maybe = np.arange(len(keys))
         for probe in range(PROBES):
-            place = base[maybe] + slot_of(keys[maybe], self.slots, probe)
+            place = base[maybe] + slot_of(keys[maybe], slots[maybe], probe)
             maybe = maybe[(self.bitmap[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1]
         out = np.zeros(len(keys), dtype=bool)
         out[maybe] = True
@@ -54,20 +50,20 @@ def segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
     return ((keys >> _WIDE) * np.uint64(segments)) >> _WIDE
 
 
-def slot_of(keys: np.ndarray, slots: int, probe: int) -> np.ndarray:
+def slot_of(keys: np.ndarray, slots: np.ndarray | np.uint64, probe: int) -> np.ndarray:
     """One of the bits that stand for a cell, which is the lower half of a key."""
-    return (((mixed(keys & _LOW, probe) >> _WIDE) * np.uint64(slots)) >> _WIDE).astype(np.int64)
+    return (((mixed(keys & _LOW, probe) >> _WIDE) * slots) >> _WIDE).astype(np.int64)
 
 
-def repeat_filter(rows: DataFrame, keys_of: Callable[..., np.ndarray], filter_bits: int = 1 << 28) -> Broadcast:
+def repeat_filter(rows: DataFrame, keys_of: Callable[..., np.ndarray], filter_bits: int = FILTER_BITS) -> Broadcast:
     """The filter for the keys that `keys_of` yields for the columns of each row, as a broadcast `RepeatFilter`.
 
-    A row's repeated keys count once. `filter_bits` bounds what is sent to the driver and to the tasks; with far more
-    repeated keys than bits the filter passes more keys, but still every repeated one.
+    A row's repeated keys count once. The filter grows with the number of repeated keys. `filter_bits` bounds what is sent to
+    the driver and to the tasks; with more repeated keys than fit, the filter passes more keys, but still every repeated one.
     """
     spark = rows.sparkSession
     segments = max(64, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    slots = max(8, filter_bits // segments // 8 * 8)
+    most = max(8, filter_bits // segments // 8 * 8)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,14 +89,16 @@ def repeat_filter(rows: DataFrame, keys_of: Callable[..., np.ndarray], filter_bi
 
     def merge(key: tuple, table: pa.Table) -> pa.Table:
         low = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), dtype=np.uint32) for x in table["cells"]]))
-        repeated = low[1:][low[1:] == low[:-1]].astype(np.uint64)
+        repeated = distinct(low[1:][low[1:] == low[:-1]]).astype(np.uint64)
+        slots = min(most, max(8, len(repeated) * BITS_PER_CELL))
         bits = np.zeros(slots, dtype=bool)
         for probe in range(PROBES):
-            bits[slot_of(repeated, slots, probe)] = True
+            bits[slot_of(repeated, np.uint64(slots), probe)] = True
         return pa.table({"segment": pa.array([key[0].as_py()], pa.int32()), "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
 
     merged = rows.mapInArrow(sketch, "segment int, cells binary").groupBy("segment").applyInArrow(merge, "segment int, bits binary")
-    bitmap = np.zeros(segments * slots // 8, dtype=np.uint8)
+    parts = [b"\0"] * segments
     for segment, bits in merged.toLocalIterator():
-        bitmap[segment * slots // 8 : (segment + 1) * slots // 8] = np.frombuffer(bits, dtype=np.uint8)
-    return spark.sparkContext.broadcast(RepeatFilter(bitmap, segments, slots))
+        parts[segment] = bytes(bits)
+    starts = np.cumsum([0, *(8 * len(part) for part in parts)])
+    return spark.sparkContext.broadcast(RepeatFilter(np.frombuffer(b"".join(parts), dtype=np.uint8), starts))

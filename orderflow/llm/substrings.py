@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .batches import map_rows, texts, values
-from .repeats import repeat_filter
+from .repeats import FILTER_BITS, repeat_filter
 from .words import covered, distinct, spans, to_bytes, window_hashes, word_hashes
 
 WORDS = 13
@@ -32,7 +32,7 @@ def runs_of(flags: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
 
 
-def repeated_windows(docs: DataFrame, size: int = WORDS, filter_bits: int = 1 << 28) -> DataFrame:
+def repeated_windows(docs: DataFrame, size: int = WORDS, filter_bits: int = FILTER_BITS) -> DataFrame:
     """For each document with windows to remove: doc_id, whole (start and end of runs of windows that all occur in an
     earlier document) and keys (hashes of single windows that do, eight bytes each)."""
     docs = texts(docs).where("doc_id is not null")
@@ -96,7 +96,7 @@ def _text() -> Column:
     return F.when(F.col("_cut.n_removed") > 0, F.col("_cut.text").cast("string")).otherwise(F.col("text")).alias("text")
 
 
-def remove_repeats(docs: DataFrame, size: int = WORDS, filter_bits: int = 1 << 28) -> DataFrame:
+def remove_repeats(docs: DataFrame, size: int = WORDS, filter_bits: int = FILTER_BITS) -> DataFrame:
     """`docs`, all columns kept, without the words covered by a window of `size` words that also starts in an earlier
     document.
 
@@ -108,6 +108,6 @@ def remove_repeats(docs: DataFrame, size: int = WORDS, filter_bits: int = 1 << 2
     return _cut(docs, size, filter_bits).select(*[_text() if c == "text" else F.col(c) for c in docs.columns])
 
 
-def count_repeats(docs: DataFrame, size: int = WORDS, filter_bits: int = 1 << 28) -> DataFrame:
+def count_repeats(docs: DataFrame, size: int = WORDS, filter_bits: int = FILTER_BITS) -> DataFrame:
     """For each row of `docs`: doc_id, n_words, n_removed and text, as `remove_repeats` leaves it."""
     return _cut(docs.select("doc_id", "text"), size, filter_bits).select("doc_id", "_cut.n_words", "_cut.n_removed", _text())
