@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..session import run_dir, write_table
 from .batches import free_shuffles, map_rows
-from .repeats import repeat_filter
+from .repeats import FILTER_BITS, repeat_filter
 from .substrings import runs_of
 from .suffix_merge import repeated_intervals
 from .words import covered, mixed, substring_hashes, to_bytes
@@ -80,7 +80,7 @@ def _earlier_strings(table: pa.Table, size: int) -> pa.Table:
     })
 
 
-def repeated_bytes(docs: DataFrame, size: int = BYTES, filter_bits: int = 1 << 28) -> DataFrame:
+def repeated_bytes(docs: DataFrame, size: int = BYTES, filter_bits: int = FILTER_BITS) -> DataFrame:
     """For each text with strings to remove: doc_id, text_key (a hash of the text), and runs (start and number of strings
     that an earlier document has too). `docs` holds doc_id, text_key and text as binary."""
 
@@ -110,8 +110,12 @@ def repeated_bytes(docs: DataFrame, size: int = BYTES, filter_bits: int = 1 << 2
     # Written, as it is read twice and finding the runs costs more than reading them.
     runs = write_table(map_rows(docs.where("doc_id is not null"), candidates, columns), run_dir(docs.sparkSession, "byte-runs"))
     firsts = runs.groupBy("run").agg(F.min("doc_id").alias("first_id"), F.first("bytes", ignorenulls=True).alias("bytes"))
-    joined = runs.drop("bytes").join(firsts, "run")
-    whole = joined.where("doc_id > first_id").select("doc_id", "text_key", "start", "strings")
+    # Bytes stay with a run's first document only; written, so that those shuffled to find it can go before pieces are shuffled.
+    own_bytes = F.when(F.col("doc_id") == F.col("first_id"), F.col("bytes")).alias("bytes")
+    joined = runs.drop("bytes").join(firsts, "run").select("doc_id", "text_key", "start", "strings", own_bytes)
+    joined = write_table(joined, run_dir(docs.sparkSession, "first-runs"))
+    free_shuffles(docs.sparkSession)
+    whole = joined.where("bytes is null").select("doc_id", "text_key", "start", "strings")
 
     def pieces(doc_id: int, text_key: int, start: int, run: bytes):
         own = anchors(run, size)
@@ -120,7 +124,7 @@ def repeated_bytes(docs: DataFrame, size: int = BYTES, filter_bits: int = 1 << 2
             yield doc_id, text_key, start + a, int(own[a].view(np.int64)), run[a : b + size - 1]
 
     groups = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = map_rows(joined.where("doc_id = first_id").select("doc_id", "text_key", "start", "bytes"), pieces, "doc_id long, text_key long, start int, anchor long, piece binary")
+    parts = map_rows(joined.where("bytes is not null").select("doc_id", "text_key", "start", "bytes"), pieces, "doc_id long, text_key long, start int, anchor long, piece binary")
     earlier = parts.groupBy(F.pmod("anchor", F.lit(groups)).alias("group")).applyInArrow(lambda table: _earlier_strings(table, size), "doc_id long, text_key long, start int, strings int")
     found = whole.union(earlier).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "strings")).alias("runs"))
     # Written, so that the bytes shuffled to find them can go before the texts are shuffled.
@@ -129,7 +133,7 @@ def repeated_bytes(docs: DataFrame, size: int = BYTES, filter_bits: int = 1 << 2
     return found
 
 
-def remove_repeated_bytes(docs: DataFrame, size: int = BYTES, filter_bits: int = 1 << 28) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, size: int = BYTES, filter_bits: int = FILTER_BITS) -> DataFrame:
     """Each document without the bytes covered by a string of `size` bytes that also starts in an earlier document.
 
     Texts are their UTF-8 bytes, null ones empty; "earlier" means a smaller doc_id, and strings are judged on the input.
