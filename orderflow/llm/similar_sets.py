@@ -29,7 +29,7 @@ from ..operators.lookup import bounded_broadcast
 from ..session import run_dir, shared_dir, write_table
 from .batches import free_shuffles, map_rows, texts
 from .components import components
-from .repeats import RepeatFilter, repeat_filter
+from .repeats import FILTER_BITS, RepeatFilter, repeat_filter
 from .words import LOWER, distinct, mixed, spans, to_bytes, window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
@@ -154,7 +154,7 @@ def frequent_shingles(docs: DataFrame, size: int = SHINGLE_WORDS, most: int = FR
     return np.sort(np.array([r[0] for r in counts.where(F.col("n") > max(100, total // most)).select("key").toLocalIterator()], dtype=np.int64).view(np.uint64))
 
 
-def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT, filter_bits: int = 1 << 28) -> DataFrame:
+def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT, filter_bits: int = FILTER_BITS) -> DataFrame:
     """Each document with its number of distinct shingles and the smallest doc_id that it is linked with through others.
 
     Words are separated by ASCII white space, and A-Z count as a-z. Documents link when the Jaccard similarity of their
@@ -192,22 +192,27 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
     sets = write_table(sent_sets.join(classes, ["digest", "doc_id"]), run_dir(spark, "similar-classes"))
 
     free_shuffles(spark)
-    filed = sets.select("id", "n", F.explode("signatures").alias("signature")).checkpoint()
+    filed = sets.select("id", F.explode("signatures").alias("signature")).checkpoint()
     # Sets under one signature are all compared with one of them, and then only across the groups that this leaves. The one
     # is that with most company under all its signatures: among edited copies, that is the text they come from.
     shared_by = filed.withColumn("company", F.count("*").over(Window.partitionBy("signature")))
-    company = shared_by.groupBy("id").agg(F.sum("company").alias("company"))
+    company = bounded_broadcast(shared_by.groupBy("id").agg(F.sum("company").alias("company")).checkpoint())
+    free_shuffles(spark)
     central = F.max(F.struct("company", "id")).over(Window.partitionBy("signature"))["id"]
     hubs = filed.join(company, "id").select("id", central.alias("hub")).where("id <> hub")
     tried = hubs.select(F.least("hub", "id").alias("a"), F.greatest("hub", "id").alias("b")).distinct().checkpoint()
+    free_shuffles(spark)
     x, y = (sets.select("id", "n", "sketch").alias(side) for side in "xy")
     likely = tried.join(x, F.col("a") == F.col("x.id")).join(y, F.col("b") == F.col("y.id")).where(_may_be_similar(percent))
     links = _similar(likely.select("a", "b").checkpoint(), sets, members, percent).checkpoint()
     free_shuffles(spark)
     roots = components(links)
-    rooted = filed.join(roots, filed["id"] == roots["node"], "left").select("signature", "id", "n", F.coalesce("root", "id").alias("root"))
-    several = rooted.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("signature")
-    rooted = rooted.join(several, "signature").join(sets.select("id", "sketch"), "id")
+    rooted = filed.join(roots, filed["id"] == roots["node"], "left").select("signature", "id", F.coalesce("root", "id").alias("root"))
+    several = rooted.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("signature").checkpoint()
+    free_shuffles(spark)
+    rooted = rooted.join(several, "signature").checkpoint()
+    free_shuffles(spark)
+    rooted = rooted.join(sets.select("id", "n", "sketch"), "id")
     x, y = rooted.alias("x"), rooted.alias("y")
     across = x.join(y, F.expr("x.signature = y.signature and x.id < y.id and x.root <> y.root") & _may_be_similar(percent))
     across = across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct().join(tried, ["a", "b"], "left_anti").checkpoint()
