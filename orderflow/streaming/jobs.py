@@ -10,12 +10,14 @@ shared folder and return what it wrote; pass ``out_dir`` to resume a run.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from orderflow import schemas as S
-from orderflow.operators import rules, tables
+from orderflow.operators import rules, sessions, tables
 from orderflow.operators.ledger import closing_wallets, opening_balances
 from orderflow.operators.lookup import first_by_name
 from orderflow.plans.outputs import read_if_exists
@@ -42,9 +44,10 @@ def _run(stream: DataFrame, out: str, mode: str = "append") -> None:
     drain(q)
 
 
-def _run_batches(stream: DataFrame, out: str, handler) -> None:
+def _run_batches(stream: DataFrame, out: str, handler, mode: str = "append") -> None:
     q = (
         stream.writeStream.foreachBatch(handler)
+        .outputMode(mode)
         .option("checkpointLocation", f"{out}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -179,60 +182,60 @@ def compact_current_tables(spark: SparkSession, out: str) -> None:
 # ------------------------------------------------------ sessions & quorums
 
 
-def _keyed_verdicts(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFrame:
+def _run_keyed_verdicts(spark: SparkSession, data_dir: str, out: str, max_files: int | None, found: Callable[[DataFrame, int], DataFrame]) -> None:
+    """Append what ``found`` makes, per micro-batch, of all verdicts so far of the keys that have new ones, however late."""
     raw = log_stream(spark, table_path(data_dir, "verdict_log"), max_files)
-    decoded = logs.decode_verdicts(raw.where(F.col("key").isNotNull()))
-    return decoded.dropDuplicates(["partition", "offset"]).where(F.col("reject_reason").isNull())
+    readable = F.when(F.col("reject_reason").isNull(), F.struct("partition", "offset", "ts", "pass"))
+    held = logs.decode_verdicts(raw.where(F.col("key").isNotNull())).groupBy("key").agg(F.collect_set(readable).alias("held"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        verdicts = batch.select("key", F.inline("held")).dropDuplicates(["key", "partition", "offset"])
+        _write_batch(found(verdicts, batch_id), f"{out}/data", batch_id)
+
+    _run_batches(held, out, handle, "update")
 
 
 def session_pass_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Passing verdicts per key and 5-minute session.  Open sessions count too: a
     key's sessions are written anew whenever it has new verdicts, however late."""
     out = _start(spark, "session_pass_counts_stream", out_dir)
-    verdicts = _keyed_verdicts(spark, data_dir, max_files).select("key", F.unix_micros("ts").alias("ts_us"), "pass")
-    held = "revision bigint, starts array<bigint>, ends array<bigint>, verdicts array<bigint>, passes array<bigint>"
-    sessions = verdicts.groupBy("key").applyInPandasWithState(stateful.session_state, stateful.SESSION_SCHEMA, held, "append", GroupStateTimeout.NoTimeout)
-    _run(sessions, out)
+    _run_keyed_verdicts(spark, data_dir, out, max_files, lambda verdicts, _: sessions.session_pass_counts(verdicts))
     return current_sessions(spark, out)
 
 
 def current_sessions(spark: SparkSession, out: str) -> DataFrame:
-    """Each key's sessions by its last revision."""
-    rows = spark.read.parquet(f"{out}/data").withColumn("last", F.max("revision").over(Window.partitionBy("key"))).where("revision = last")
-    return rows.select("key", F.timestamp_micros("start_us").alias("session_start"), F.timestamp_micros("end_us").alias("session_end"), "verdicts", "passes")
+    """Each key's sessions by its last micro-batch."""
+    rows = spark.read.parquet(f"{out}/data").withColumn("last", F.max("batch_id").over(Window.partitionBy("key"))).where("batch_id = last")
+    return rows.select("key", "session_start", "session_end", "verdicts", "passes")
 
 
-QUORUM_SCHEMA = "key string, session_start_us bigint, quorum_ts_us bigint, passes_at_quorum bigint"
-QUORUM_STATE = "times array<bigint>, passes array<boolean>, emitted array<bigint>"
+def _run_quorums(spark: SparkSession, data_dir: str, out: str, max_files: int | None) -> DataFrame:
+    """Append the quorums of sessions that hold none of an earlier micro-batch: late verdicts
+    can move a session's third pass or join two sessions."""
 
+    def new(verdicts: DataFrame, batch_id: int) -> DataFrame:
+        quorums = sessions.verdict_quorums(verdicts)
+        if batch_id and (before := read_if_exists(spark, f"{out}/data")) is not None:
+            before = before.where(F.col("batch_id") < batch_id).select(F.col("key").alias("_key"), F.col("quorum_ts").alias("_at"))
+            quorums = quorums.join(before, F.expr("key = _key and _at between session_start and session_end"), "left_anti")
+        return quorums.select("key", "session_start", "quorum_ts", F.col("passes").alias("passes_at_quorum"))
 
-def _quorum_stream(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFrame:
-    v = _keyed_verdicts(spark, data_dir, max_files).select("key", "ts", F.unix_micros("ts").alias("ts_us"), "pass")
-    q = v.groupBy("key").applyInPandasWithState(
-        stateful.quorum_state, QUORUM_SCHEMA, QUORUM_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return q.select(
-        "key",
-        F.timestamp_micros("session_start_us").alias("session_start"),
-        F.timestamp_micros("quorum_ts_us").alias("quorum_ts"),
-        "passes_at_quorum",
-    )
+    _run_keyed_verdicts(spark, data_dir, out, max_files, new)
+    return spark.read.parquet(f"{out}/data").drop("batch_id")
 
 
 def verdict_quorums_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Each session quorum, emitted in the micro-batch where its third pass arrives."""
-    out = _start(spark, "verdict_quorums_stream", out_dir)
-    _run(_quorum_stream(spark, data_dir, max_files), out)
-    return spark.read.parquet(f"{out}/data")
+    return _run_quorums(spark, data_dir, _start(spark, "verdict_quorums_stream", out_dir), max_files)
 
 
 def validate_orders_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Quorums (written by the quorum stream) joined with the CREATED order
     stream within five minutes; VALIDATED orders are appended."""
     out = _start(spark, "validate_orders_stream", out_dir)
-    _run(_quorum_stream(spark, data_dir, max_files), f"{out}/quorums")
+    found = _run_quorums(spark, data_dir, f"{out}/quorums", max_files)
     quorums = (
-        spark.readStream.schema(spark.read.parquet(f"{out}/quorums/data").schema)
+        spark.readStream.schema(found.schema)
         .parquet(f"{out}/quorums/data")
         .select(F.col("key").alias("_qkey"), "session_start", "quorum_ts")
     )

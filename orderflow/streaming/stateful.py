@@ -130,74 +130,3 @@ def serial_state(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) ->
             "amount": pd.array(amounts, dtype="Int64"),
         }
     )
-
-
-def quorum_state(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState, n: int = 3, gap_us: int = 300_000_000) -> Iterator[pd.DataFrame]:
-    """Emit a key's session quorum as soon as its n-th pass arrives.
-
-    The state keeps the key's verdict times and outcomes (a handful per
-    order) and the quorum times already emitted.  Late verdicts can move a
-    session's third pass or join two sessions: a session that holds an emitted
-    quorum time is not emitted again.
-    """
-    new = [p for p in pdfs if len(p)]
-    if state.exists:
-        times, passes, emitted = (list(x) for x in state.get)
-    else:
-        times, passes, emitted = [], [], []
-    for p in new:
-        times.extend(int(t) for t in p["ts_us"])
-        passes.extend(bool(x) for x in p["pass"])
-    order = sorted(range(len(times)), key=lambda i: times[i])
-    out = []
-    start, count, last, quorum = None, 0, None, None
-    for i in order + [None]:
-        t = times[i] if i is not None else None
-        if i is None or (last is not None and t - last > gap_us):
-            if quorum is not None and not any(start <= e <= last for e in emitted):
-                out.append((start, quorum, count))
-                emitted.append(quorum)
-            if i is None:
-                break
-            start, count, quorum = t, 0, None
-        if start is None:
-            start = t
-        if passes[i]:
-            count += 1
-            if count == n:
-                quorum = t
-        last = t
-    state.update((times, passes, emitted))
-    if out:
-        yield pd.DataFrame(
-            {
-                "key": [key[0]] * len(out),
-                "session_start_us": [o[0] for o in out],
-                "quorum_ts_us": [o[1] for o in out],
-                "passes_at_quorum": [o[2] for o in out],
-            }
-        )
-
-
-SESSION_SCHEMA = "key string, revision bigint, start_us bigint, end_us bigint, verdicts bigint, passes bigint"
-
-
-def session_state(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState, gap_us: int = 300_000_000) -> Iterator[pd.DataFrame]:
-    """All sessions of a key so far, whenever it has new verdicts; each revision replaces the one before.
-
-    The state is the sessions themselves, so it doesn't grow with the verdicts of a session.
-    """
-    revision, *held = state.get if state.exists else (0, [], [], [], [])
-    sessions = list(zip(*held))
-    for frame in pdfs:
-        sessions += zip(frame["ts_us"].tolist(), frame["ts_us"].tolist(), [1] * len(frame), frame["pass"].astype(int).tolist())
-    merged: list[list[int]] = []
-    for start, end, verdicts, passes in sorted(sessions):
-        if merged and start - merged[-1][1] <= gap_us:
-            last = merged[-1]
-            last[1:] = max(last[1], end), last[2] + verdicts, last[3] + passes
-        else:
-            merged.append([start, end, verdicts, passes])
-    state.update((revision + 1, *map(list, zip(*merged))))
-    rows = [(key[0], revision + 1, *session) for session in merged]
-    yield pd.DataFrame(rows, columns=["key", "revision", "start_us", "end_us", "verdicts", "passes"])
