@@ -12,6 +12,7 @@ import pytest
 from orderflow import jobs
 from orderflow.streaming import jobs as streaming
 
+from .helpers import raw_log, verdict
 from .oracle import _norm
 
 SIDE_TABLES = ["product_catalog", "wallet_balances"]
@@ -121,3 +122,14 @@ def test_streamed_sessions_equal_the_batch_ones(spark, sf_small, tmp_path):
     got = streaming.session_pass_counts_stream(spark, str(tmp_path), max_files=1)
     want = jobs.session_pass_counts(spark, sf_small)
     assert _rows(got, want.columns) == _rows(want, want.columns)
+
+
+def test_late_verdicts_neither_repeat_nor_lose_a_quorum(spark, tmp_path):
+    """Made-up verdicts of one key: three passes, then late ones within their session, then a second session."""
+    log = str(tmp_path / "verdict_log.parquet")
+    for batch, times in enumerate(((0, 10, 20), (5, 15), (1000, 1010), (1005,))):
+        rows = [("k", verdict("R"), at, 0, 10 * batch + i) for i, at in enumerate(times)]
+        raw_log(spark, rows + rows[:1]).coalesce(1).write.mode("append").parquet(log)
+        found = streaming.verdict_quorums_stream(spark, str(tmp_path), out_dir=str(tmp_path / "out")).collect()
+        assert len(found) == (1 if batch < 3 else 2)
+    assert sorted(r.passes_at_quorum for r in found) == [3, 3]
