@@ -133,3 +133,10 @@ def test_late_verdicts_neither_repeat_nor_lose_a_quorum(spark, tmp_path):
         found = streaming.verdict_quorums_stream(spark, str(tmp_path), out_dir=str(tmp_path / "out")).collect()
         assert len(found) == (1 if batch < 3 else 2)
     assert sorted(r.passes_at_quorum for r in found) == [3, 3]
+
+
+def test_streamed_validation_equals_the_batch_one(spark, sf_small):
+    got = streaming.validate_orders_stream(spark, sf_small)
+    want = jobs.validate_orders(spark, sf_small)
+    place = ["key", "partition", "offset"]
+    assert _rows(got, place) == _rows(want, place)
