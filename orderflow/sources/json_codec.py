@@ -118,7 +118,7 @@ def _present(v: Column, kind: Any, path: str, plan: _Plan | None) -> tuple[Colum
     if isinstance(kind, Scalar):
         return _scalar(v, kind, path)
     if isinstance(kind, Obj):
-        is_obj = F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
+        is_obj = F.try_variant_get(v, "$", "struct<>").isNotNull()
         values, errors = [], []
         for f in kind.fields:
             if plan is not None:
