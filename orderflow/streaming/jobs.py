@@ -184,7 +184,7 @@ def compact_current_tables(spark: SparkSession, out: str) -> None:
 
 def _run_keyed_verdicts(spark: SparkSession, data_dir: str, out: str, max_files: int | None, found: Callable[[DataFrame, int], DataFrame]) -> None:
     """Append what ``found`` makes, per micro-batch, of all verdicts so far of the keys that have new ones, however late."""
-    raw = log_stream(spark, table_path(data_dir, "verdict_log"), max_files)
+    raw = log_stream(spark, table_path(data_dir, "verdict_log"), max_files, clustered=False)
     readable = F.when(F.col("reject_reason").isNull(), F.struct("partition", "offset", "ts", "pass"))
     held = logs.decode_verdicts(raw.where(F.col("key").isNotNull())).groupBy("key").agg(F.collect_set(readable).alias("held"))
 

@@ -82,3 +82,26 @@ def test_encoded_verdicts_read_back_unchanged(spark, sf_small):
     accepted = logs.accepted_verdicts(raw)
     back = logs.accepted_verdicts(sinks.as_raw_log(sinks.encode_verdicts(accepted)))
     assert _rows(back, accepted.columns) == _rows(accepted, accepted.columns)
+
+
+def test_a_document_decodes_alike_however_it_is_written(spark):
+    # made-up documents for the test, some of them deliberately malformed
+    plain = '{"id":1,"analysedFrom":"FraudService","orderId":7,"pass":true}'
+    same = [plain, plain.replace(",", ", "), '{"pass":true,"orderId":7,"analysedFrom":"FraudService","id":1}', plain.replace("Fraud", "\\u0046raud")]
+    bad = [
+        plain + "x",
+        plain + plain,
+        f"[{plain}]",
+        plain.replace('"FraudService"', "5"),
+        plain.replace('"FraudService"', "null"),
+        plain.replace("7", '"7"'),
+        plain.replace("7", "7.0"),
+        plain.replace("true", "null"),
+        plain.replace('"pass"', '"id":2,"pass"'),
+    ]
+    null_named = plain.replace("FraudService", "null")
+    texts = [*same, null_named, *bad]
+    got = sorted(logs.ingest_verdicts(raw_log(spark, [("k", text, 0, 0, i) for i, text in enumerate(texts)])).collect(), key=lambda r: r.offset)
+    assert {(r.verdict_id, r.analysed_from, r.order_id, r["pass"], r.reject_reason) for r in got[:4]} == {(1, "FraudService", 7, True, None)}
+    assert got[4].analysed_from == "null" and got[4].reject_reason is None
+    assert all(r.reject_reason is not None and r.verdict_id is None for r in got[5:])
