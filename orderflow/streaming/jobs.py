@@ -231,21 +231,30 @@ def verdict_quorums_stream(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def validate_orders_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Quorums (written by the quorum stream) joined with the CREATED order
-    stream within five minutes; VALIDATED orders are appended."""
+    stream within five minutes; VALIDATED orders are appended.
+
+    Each key's orders and quorums are held together, so that either may come first, however late."""
     out = _start(spark, "validate_orders_stream", out_dir)
     found = _run_quorums(spark, data_dir, f"{out}/quorums", max_files)
-    quorums = (
-        spark.readStream.schema(found.schema)
-        .parquet(f"{out}/quorums/data")
-        .select(F.col("key").alias("_qkey"), "session_start", "quorum_ts")
-    )
-    orders = (
-        _decoded_orders(spark, table_path(data_dir, "order_log"), max_files)
-        .where(F.col("reject_reason").isNull() & (F.col("state") == F.lit(S.CREATED)))
-    )
+    quorums = spark.readStream.schema(found.schema).parquet(f"{out}/quorums/data").select("key", F.struct("session_start", "quorum_ts").alias("quorum"))
+    orders = logs.decode_orders(log_stream(spark, table_path(data_dir, "order_log"), max_files, clustered=False))
+    created = F.col("reject_reason").isNull() & (F.col("state") == F.lit(S.CREATED))
+    orders = orders.select("key", F.when(created, F.struct("partition", "offset", "ts", "order_id")).alias("order"))
+    both = orders.unionByName(quorums, allowMissingColumns=True)
+    held = both.groupBy("key").agg(F.collect_set("order").alias("orders"), F.collect_set("quorum").alias("quorums"))
     band = F.expr("ts BETWEEN quorum_ts - INTERVAL 5 MINUTES AND quorum_ts + INTERVAL 5 MINUTES")
-    joined = orders.join(quorums, (orders["key"] == quorums["_qkey"]) & band, "inner")
-    validated = joined.select(
+    pair = ["key", "session_start", "quorum_ts", "partition", "offset"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        reached = batch.where(F.col("key").isNotNull() & (F.size("quorums") > 0))
+        pairs = reached.select("key", "orders", F.inline("quorums")).select("key", "session_start", "quorum_ts", F.inline("orders"))
+        pairs = pairs.where(band).dropDuplicates(pair)
+        if batch_id and (before := read_if_exists(spark, f"{out}/validated/data")) is not None:
+            pairs = pairs.join(before.where(F.col("batch_id") < batch_id).select(*pair), pair, "left_anti")
+        _write_batch(pairs, f"{out}/validated/data", batch_id)
+
+    _run_batches(held, f"{out}/validated", handle, "update")
+    return spark.read.parquet(f"{out}/validated/data").select(
         "key",
         "session_start",
         "partition",
@@ -254,8 +263,6 @@ def validate_orders_stream(spark: SparkSession, data_dir: str, out_dir: str | No
         F.lit(S.VALIDATED).alias("state"),
         F.greatest("ts", "quorum_ts").alias("ts"),
     )
-    _run(validated, f"{out}/validated")
-    return spark.read.parquet(f"{out}/validated/data")
 
 
 # ------------------------------------------------------------- the ledger
