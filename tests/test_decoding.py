@@ -105,3 +105,9 @@ def test_a_document_decodes_alike_however_it_is_written(spark):
     assert {(r.verdict_id, r.analysed_from, r.order_id, r["pass"], r.reject_reason) for r in got[:4]} == {(1, "FraudService", 7, True, None)}
     assert got[4].analysed_from == "null" and got[4].reject_reason is None
     assert all(r.reject_reason is not None and r.verdict_id is None for r in got[5:])
+
+
+def test_larger_verdict_logs_are_dealt_over_more_tasks(spark):
+    rows = [(f"k{i}", verdict("FraudService"), 0, 0, i) for i in range(40)]
+    keyed = logs.keyed_verdicts(raw_log(spark, rows), rows_per_task=4)
+    assert keyed.rdd.getNumPartitions() == 10 and keyed.count() == 40
