@@ -111,3 +111,9 @@ def test_larger_verdict_logs_are_dealt_over_more_tasks(spark):
     rows = [(f"k{i}", verdict("FraudService"), 0, 0, i) for i in range(40)]
     keyed = logs.keyed_verdicts(raw_log(spark, rows), rows_per_task=4)
     assert keyed.rdd.getNumPartitions() == 10 and keyed.count() == 40
+
+
+def test_larger_order_logs_are_dealt_over_more_tasks(spark):
+    rows = [(f"k{i % 30}", order(), 0, 0, i % 30) for i in range(40)]
+    orders = logs.ingest_orders(raw_log(spark, rows), rows_per_task=4)
+    assert orders.rdd.getNumPartitions() == 10 and orders.count() == 30
