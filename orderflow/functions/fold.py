@@ -23,7 +23,7 @@ def closing_value(value: int, needs: np.ndarray, takes: np.ndarray) -> int:
     """The value after events in order, each of which takes its amount if the value is at least its need."""
     if not len(takes):
         return value
-    if abs(value) < 1 << 61 and np.abs(takes.astype(float)).sum() < 1 << 61:
+    if len(takes) > 32 and abs(value) < 1 << 61 and np.abs(takes.astype(float)).sum() < 1 << 61:
         taken = np.cumsum(takes)
         if (value - taken + takes >= needs).all():
             return value - int(taken[-1])
@@ -36,15 +36,17 @@ def closing_value(value: int, needs: np.ndarray, takes: np.ndarray) -> int:
 
 
 def _chunk_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    group, value = None, None
+    group, value = object(), None
     for batch in batches:
         starts = []
-        for row in range(len(batch)):
-            if (own := batch["_group"][row]) != group:
-                group, value = own, batch["_start"][row].as_py()
+        needs, takes = (batch[x].values.to_numpy() for x in ("_needs", "_takes"))
+        ends = batch["_takes"].offsets.to_pylist()
+        for own, start, first, end in zip(batch["_group"].to_pylist(), batch["_start"].to_pylist(), ends, ends[1:]):
+            if own != group:
+                group, value = own, start
             starts.append(value)
             if value is not None:
-                value = closing_value(value, *(batch[x][row].values.to_numpy() for x in ("_needs", "_takes")))
+                value = closing_value(value, needs[first:end], takes[first:end])
         yield pa.RecordBatch.from_arrays([batch["_group"], batch["_chunk"], pa.array(starts, pa.int64())], ["_group", "_chunk", "_start"])
 
 
@@ -59,23 +61,19 @@ def guarded_fold(
     never decreases along it.
     """
     columns = events.columns
-    keyed = events.select(
-        "*",
-        F.col(group).alias("_group"),
-        chunk.cast("bigint").alias("_chunk"),
-        start.cast("bigint").alias("_start"),
-        F.coalesce(need.cast("bigint"), F.lit(LEAST)).alias("_need"),
-        take.cast("bigint").alias("_take"),
-    )
+    amounts = [F.coalesce(need.cast("bigint"), F.lit(LEAST)).alias("_need"), take.cast("bigint").alias("_take")]
+    placed = events.withColumn("_chunk", chunk.cast("bigint"))
+    keyed = placed.select("*", F.col(group).alias("_group"), start.cast("bigint").alias("_start"), *amounts)
     moves = F.sort_array(F.collect_list(F.when(F.col("_take").isNotNull(), F.struct(*order, "_need", "_take")))).alias("_moves")
     packed = keyed.groupBy("_group", "_chunk").agg(F.first("_start").alias("_start"), moves)
     packed = packed.select("_group", "_chunk", "_start", F.col("_moves._need").alias("_needs"), F.col("_moves._take").alias("_takes"))
     packed = packed.repartition("_group").sortWithinPartitions("_group", "_chunk")
     starts = packed.mapInArrow(_chunk_starts, "_group string, _chunk bigint, _start bigint")
 
-    # A chunk's start precedes its events.
-    rows = keyed.withColumn("_head", F.lit(False)).unionByName(starts.withColumn("_head", F.lit(True)), allowMissingColumns=True)
-    clustered = rows.repartition("_group", "_chunk").sortWithinPartitions("_group", "_chunk", F.desc("_head"), *order)
+    # A chunk's start precedes its events, whose amounts are worked out after the shuffle.
+    heads = starts.withColumnRenamed("_group", group).withColumn("_head", F.lit(True))
+    rows = placed.withColumn("_head", F.lit(False)).unionByName(heads, allowMissingColumns=True)
+    clustered = rows.repartition(group, "_chunk").sortWithinPartitions(group, "_chunk", F.desc("_head"), *order).select("*", *amounts)
     added = T.StructType.fromDDL("before bigint, applied boolean, after bigint")
     schema = T.StructType([*events.schema.fields, *added.fields])
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import time
 
+import pyarrow as pa
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from orderflow.functions.fold import guarded_fold
+from orderflow.functions.fold import _chunk_starts, guarded_fold
 from orderflow.functions.prefix import dense_number, running, time_chunk
 from orderflow.operators import ledger
 from orderflow.plans import pipeline
@@ -79,3 +81,14 @@ def test_guarded_fold_matches_one_event_at_a_time(spark):
         folded = guarded_fold(df, "g", ["ts", "o"], time_chunk("ts", seconds), F.col("start"), F.col("need"), F.col("take"))
         assert {r.o: (r.before, r.applied, r.after) for r in folded.collect()} == expected
         assert folded.columns[:-3] == df.columns
+
+
+def test_a_group_of_many_short_chunks_is_passed_over_quickly():
+    """50,000 minutes of one order each: the time is for work on each order, not for building arrays of one."""
+    n = 50_000
+    ones = pa.array([[1]] * n, pa.list_(pa.int64()))
+    columns = {"_group": pa.array(["U"] * n), "_chunk": pa.array(range(n)), "_start": pa.array([100] * n), "_needs": ones, "_takes": ones}
+    began = time.process_time()
+    starts = [v for b in _chunk_starts(iter([pa.RecordBatch.from_pydict(columns)])) for v in b["_start"].to_pylist()]
+    assert time.process_time() - began < 2
+    assert starts == [max(0, 100 - i) for i in range(n)]
