@@ -31,9 +31,11 @@ PAYLOAD = [
 def last_per(df: DataFrame, by: str | Sequence[str], columns: Sequence[str], order: Sequence[str | Column] = LOG_ORDER) -> DataFrame:
     """One row per ``by``: ``columns`` of the row greatest in ``order``."""
     by = [by] if isinstance(by, str) else list(by)
-    ordering = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
-    picked = F.max_by(F.struct(*[F.col(c) for c in columns]), ordering)
-    return df.groupBy(*by).agg(picked.alias("_r")).select(*by, *[F.col("_r")[c].alias(c) for c in columns])
+    # The greatest row itself, led by its order, so that no column is shuffled twice.
+    names = [c if isinstance(c, str) else f"_order{i}" for i, c in enumerate(order)]
+    ordering = [F.col(c) if isinstance(c, str) else c.alias(name) for c, name in zip(order, names)]
+    greatest = F.max(F.struct(*ordering, *[F.col(c) for c in columns if c not in names]))
+    return df.groupBy(*by).agg(greatest.alias("_r")).select(*by, *[F.col("_r")[c].alias(c) for c in columns])
 
 
 def latest_by_key(accepted: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -28,6 +28,7 @@ from orderflow.operators import ledger, rules, sessions, tables, validation
 from orderflow.plans import replays
 
 STAGE_INPUT, STAGE_VALIDATED, STAGE_FINISHED, STAGE_FAILED = 0, 1, 2, 3
+DEBIT_COLUMNS = ["partition", "offset", "stage", "ts", "order_id", "user_name", "product_price", "quantity"]
 
 
 @dataclass
@@ -79,20 +80,35 @@ def order_replay(
     input_validated = _staged(accepted.where(F.col("state") == F.lit(S.VALIDATED)), STAGE_INPUT)
     to_finish = derived_validated.unionByName(input_validated)
     finished = to_finish.withColumn("stage", F.lit(STAGE_FINISHED)).withColumn("state", F.lit(S.FINISHED))
-    debit = ledger.debit_ledger(to_finish, wallets)
-    transitions = derived_validated.unionByName(finished)
-    failed = None
-    if failures:
-        failed = _failures(verdicts, validated, accepted)
-        transitions = transitions.unionByName(failed)
-    transitions = materialize(transitions, "transitions")
-    log = _staged(accepted, STAGE_INPUT).unionByName(transitions)
+    debit = ledger.debit_ledger(to_finish.select(*DEBIT_COLUMNS), wallets)
+    failed = _failures(verdicts, validated, accepted) if failures else None
+    transitions = materialize(_transitions(to_finish.unionByName(failed) if failures else to_finish), "transitions")
+    # A VALIDATED row is never the last of its record, as a FINISHED one follows it.
+    unfinished = accepted.where(~F.col("state").eqNullSafe(S.VALIDATED))
+    log = _staged(unfinished, STAGE_INPUT).unionByName(transitions.where(F.col("stage") != STAGE_VALIDATED))
     order = ("partition", "offset", "stage")
     current = tables.last_per(log, "key", ["partition", "offset", "stage", "order_id", "state"], order=order)
-    current_by_id = tables.last_per(log, "order_id", ["key", "partition", "offset", "stage", "state"], order=order)
+    # Ranges of ids are grouped where they are, and so come out in order without another shuffle.
+    by_id = log.repartitionByRange("order_id")
+    current_by_id = tables.last_per(by_id, "order_id", ["key", "partition", "offset", "stage", "state"], order=order)
     return Replay(verdicts, quorums, validated, finished, debit, transitions, current, current_by_id, failed)
 
 
+def _transitions(moved: DataFrame) -> DataFrame:
+    """The output orders log, in log order: VALIDATED rows, each followed by its FINISHED one, the FINISHED rows of input
+    records, and FAILED rows.  An order is shuffled once, before its rows are told apart."""
+    own = F.struct("stage", "state")
+    finish = F.struct(F.lit(STAGE_FINISHED).alias("stage"), F.lit(S.FINISHED).alias("state"))
+    moves = (
+        F.when(F.col("stage") == STAGE_VALIDATED, F.array(own, finish))
+        .when(F.col("stage") == STAGE_INPUT, F.array(finish))
+        .otherwise(F.array(own))
+    )
+    placed = moved.repartitionByRange("partition", "offset")
+    unfolded = placed.select(*[c for c in moved.columns if c not in ("stage", "state")], F.inline(moves))
+    return unfolded.select(*moved.columns).sortWithinPartitions("partition", "offset", "stage")
+
+
 def _failures(verdicts: DataFrame, validated: DataFrame, accepted: DataFrame) -> DataFrame:
     """FAILED rows for keys without a VALIDATED row: the first failing verdict
     in (ts, partition, offset, stage) order names the rule; the row is placed

@@ -56,8 +56,10 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet and return the table read back, so that later
-    stages start from the written files instead of recomputing the lineage."""
-    writer = df.write.mode(mode)
+    stages start from the written files instead of recomputing the lineage.
+
+    Logs and tables repeat names, keys and documents, which zstd stores in about half the room of the default codec."""
+    writer = df.write.mode(mode).option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

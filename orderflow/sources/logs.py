@@ -129,6 +129,17 @@ def ingest_orders(raw: DataFrame, default_user_name: str = S.DEFAULT_USER_NAME,
     return distinct_records(decoded).drop("_record_key")
 
 
+def ingest_whole_orders(raw: DataFrame, default_user_name: str = S.DEFAULT_USER_NAME, rows_per_task: int = 500_000) -> DataFrame:
+    """As :func:`ingest_orders`, for jobs that keep every column of the orders.
+
+    Copies are removed before decoding: a document takes less room in the shuffle than the decoded order.
+    """
+    tasks = _tasks(raw, rows_per_task)
+    if tasks > int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        raw = raw.repartition(tasks, "partition", "offset")
+    return decode_orders(distinct_records(raw), default_user_name).drop("_record_key")
+
+
 def accepted_orders(raw: DataFrame, default_user_name: str = S.DEFAULT_USER_NAME) -> DataFrame:
     """Readable orders only, one row per distinct record."""
     return ingest_orders(raw, default_user_name).where(F.col("reject_reason").isNull()).drop("reject_reason")

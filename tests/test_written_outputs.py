@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderflow import jobs
 from orderflow.operators import ledger
+from orderflow.plans import pipeline
 from orderflow.session import read_table, run_dir
 from orderflow.sources import logs, versions, views
 from orderflow.streaming import jobs as streaming
@@ -124,3 +125,20 @@ def test_balances_beyond_64_bits_are_null(spark):
     table = spark.createDataFrame([(0, "U", 10_000, 0), (1, "V", 5, 1)], "id bigint, name string, balance bigint, pos bigint")
     debits = spark.createDataFrame([("U", True, 92 * 10**17)] * 2 + [("V", True, 7)], "user_name string, applied boolean, amount bigint")
     assert {r.name: r.balance for r in ledger.closing_wallets(table, debits).collect()} == {"U": None, "V": -2}
+
+
+def test_closing_wallets_decode_the_log_once(spark, sf_small, monkeypatch):
+    calls, decode = [], logs.decode_orders
+    monkeypatch.setattr(logs, "decode_orders", lambda *args: calls.append(1) or decode(*args))
+    jobs.wallet_closing_balances(spark, sf_small)
+    assert len(calls) == 1
+
+
+def test_replay_logs_each_finish_after_its_validation(spark):
+    rows = [(None, order(oid=i, state=state), 0, 0, i) for i, state in enumerate(["CREATED", "VALIDATED", "CREATED"])]
+    products = spark.createDataFrame([(0, "sapato", 11, 50, 0)], "id bigint, name string, price int, stock bigint, pos bigint")
+    wallets = spark.createDataFrame([], "id bigint, name string, balance bigint, pos bigint")
+    replay = pipeline.order_replay(logs.accepted_orders(raw_log(spark, rows)), products, wallets)
+    found = [(r.offset, r.stage, r.state) for r in replay.transitions.collect()]
+    assert found == [(0, 1, "VALIDATED"), (0, 2, "FINISHED"), (1, 2, "FINISHED"), (2, 1, "VALIDATED"), (2, 2, "FINISHED")]
+    assert {r.order_id: (r.stage, r.state) for r in replay.current_by_id.collect()} == {i: (2, "FINISHED") for i in range(3)}
